@@ -1,0 +1,5 @@
+"""DuckDB SQL stating what the jobs return, over the input tables registered as views."""
+
+
+def oracle_queries() -> dict[str, str]:
+    return {}
