@@ -147,9 +147,8 @@ def feature_group_clicks(events: DataFrame, members: DataFrame, segments: DataFr
     in both, because the sum runs over list entries rather than distinct ids.
     """
     entries = dimension_table(groups).select("feature_group", "feature_id")
-    totals = segment_item_totals(events, members, "feature_id",
-                                 entries.select("feature_id").distinct(), segments, start, end,
-                                 by_day)
+    totals = segment_item_totals(events, members, "feature_id", entries.select("feature_id"),
+                                 segments, start, end, by_day)
     day = ["day"] if by_day else []
     per_group = (totals.join(entries, "feature_id", "inner")
                  .groupBy("segment_id", "feature_group", *day).agg(F.sum("n").alias("n")))

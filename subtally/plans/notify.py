@@ -22,6 +22,7 @@ from subtally.functions.dates import day_lit
 from subtally.operators.metrics import METRIC_COLUMNS, document_rows, parse_documents
 from subtally.operators.report import active_user_summary, report_message
 from subtally.operators.usage import usage_summary
+from subtally.session import shared_dir
 from subtally.sources.sinks import (QUARANTINE_SCHEMA, RECEIVED_METRICS_SCHEMA,
                                     USAGE_SUMMARY_SCHEMA, read_partitions, read_report,
                                     write_partitions, write_report)
@@ -47,34 +48,40 @@ def quarantine_payloads(parsed: DataFrame, store_dir: str) -> None:
 
 
 def upsert_documents(spark: SparkSession, payloads: DataFrame, store_dir: str) -> DataFrame:
-    """Merge received payloads into ``received_metrics``; return the report dates they won.
+    """Merge received payloads into ``received_metrics``; return the report dates they cover.
 
     Per report date the document received last wins (ties to the larger
     ``payload_id``), whether it arrived in this call or an earlier one, and
     it replaces every key of its date. Only dates whose winner arrives in this
     call are rewritten. Running the same payloads again changes nothing, so
     the merge can be replayed after a stop and fed in batches of any size.
+    Payloads that fail a check are stored in ``quarantine`` with the reason.
     """
+    shared_dir(spark)
     path = os.path.join(store_dir, "received_metrics")
-    parsed = parse_documents(payloads)
-    quarantine_payloads(parsed, store_dir)
-    valid = parsed.where(F.col("reason").isNull())
-    order = F.struct("received_at", "payload_id")
-    incoming = valid.groupBy("report_date").agg(F.max(order).alias("w"))
-    stored = (_stored_or_empty(spark, path, RECEIVED_METRICS_SCHEMA)
-              .join(incoming.select("report_date"), "report_date", "left_semi")
-              .groupBy("report_date").agg(F.max(order).alias("s")))
-    # The dates to rewrite are materialised in the shared checkpoint folder,
-    # so the write below does not read the table it replaces.
-    winners = (incoming.join(stored, "report_date", "left")
-               .where(F.col("s").isNull() | (F.col("w") > F.col("s")))
-               .select("report_date", F.col("w.payload_id").alias("payload_id"))
-               .checkpoint())
-    rows = document_rows(valid.join(winners, ["report_date", "payload_id"], "left_semi"),
-                         keep=("payload_id", "received_at"))
-    write_partitions(rows.select("key", "value_long", "value_double", "payload_id", "received_at",
-                                 "report_date"), path, "report_date")
-    return incoming.select("report_date")
+    # Parsed once: the checks, the winners and the rows all read this result.
+    parsed = parse_documents(payloads).persist()
+    try:
+        quarantine_payloads(parsed, store_dir)
+        valid = parsed.where(F.col("reason").isNull())
+        order = F.struct("received_at", "payload_id")
+        incoming = valid.groupBy("report_date").agg(F.max(order).alias("w"))
+        stored = (_stored_or_empty(spark, path, RECEIVED_METRICS_SCHEMA)
+                  .join(incoming.select("report_date"), "report_date", "left_semi")
+                  .groupBy("report_date").agg(F.max(order).alias("s")))
+        # One row per covered date, materialised in the shared checkpoint
+        # folder, so the write below does not read the table it replaces.
+        decided = incoming.join(stored, "report_date", "left").select(
+            "report_date", F.col("w.payload_id").alias("payload_id"),
+            (F.col("s").isNull() | (F.col("w") > F.col("s"))).alias("rewrite")).checkpoint()
+        winners = decided.where("rewrite").select("report_date", "payload_id")
+        rows = document_rows(valid.join(winners, ["report_date", "payload_id"], "left_semi"),
+                             keep=("payload_id", "received_at"))
+        write_partitions(rows.select("key", "value_long", "value_double", "payload_id",
+                                     "received_at", "report_date"), path, "report_date")
+    finally:
+        parsed.unpersist()
+    return decided.select("report_date")
 
 
 def received_metrics(spark: SparkSession, store_dir: str) -> DataFrame:

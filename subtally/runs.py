@@ -24,7 +24,7 @@ from subtally.operators import signups as signup_ops
 from subtally.operators import snapshot as snapshot_ops
 from subtally.operators import usage as usage_ops
 from subtally.plans import extract, notify
-from subtally.session import fresh_dir, shared_dir
+from subtally.session import fresh_dir
 from subtally.sources import sinks
 from subtally.sources.tables import SUBSCRIPTION_TABLES, read_table, read_tables
 from subtally.streaming import incremental, jobs as stream_jobs
@@ -61,7 +61,6 @@ def daily_metrics_extract(spark: SparkSession, tables_dir: str, as_of: dt.date =
 def daily_report_notify(spark: SparkSession, tables_dir: str, start: dt.date = USAGE_START,
                         end: dt.date = USAGE_END, store_dir: str | None = None) -> DataFrame:
     store = _store(spark, "report-notify", store_dir)
-    shared_dir(spark)
     return notify.daily_report_notify(spark, tables_dir, start, end, store)
 
 
@@ -80,7 +79,6 @@ def metrics_backfill(spark: SparkSession, tables_dir: str, first: dt.date = HIST
 def metrics_document_upsert(spark: SparkSession, tables_dir: str,
                             store_dir: str | None = None) -> DataFrame:
     store = _store(spark, "document-upsert", store_dir)
-    shared_dir(spark)
     notify.upsert_documents(spark, read_table(spark, tables_dir, "metric_payloads"), store)
     return notify.received_metrics(spark, store)
 

@@ -21,10 +21,15 @@ METRICS_SCHEMA = T.StructType([
 
 def write_partitions(df: DataFrame, path: str, partition_cols: str | list[str],
                      fmt: str = "parquet") -> None:
-    """Replace the partitions that ``df`` holds; keep all others."""
+    """Replace the partitions that ``df`` holds; keep all others.
+
+    The ``rebalance`` hint clusters rows by partition before writing, so a
+    date is written by few tasks into few files, while adaptive execution
+    still splits a date that holds far more rows than the others.
+    """
     cols = [partition_cols] if isinstance(partition_cols, str) else list(partition_cols)
-    (df.write.format(fmt).mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*cols).save(path))
+    (df.hint("rebalance", *cols).write.format(fmt).mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*cols).save(path))
 
 
 def read_partitions(spark: SparkSession, path: str, schema: T.StructType | str,

@@ -56,7 +56,7 @@ def feature_group_clicks_stream(spark: SparkSession, feature_events: DataFrame,
     """Clicks per configured segment and feature group from streamed feature events."""
     entries = dimension_table(groups).select("feature_group", "feature_id")
     store_partials(feature_events,
-                   _cell_partial(members, segments, entries.select("feature_id").distinct(),
+                   _cell_partial(members, segments, entries.select("feature_id"),
                                  "feature_id", start, end),
                    state_dir)
     totals = _cell_totals(spark, state_dir).withColumnRenamed("item", "feature_id")
