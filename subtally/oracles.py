@@ -64,6 +64,8 @@ JOB_STATEMENTS = {
     "join_dimension_grid": "segment_page_grid",
     "sum_events": "segment_page_totals",
     "date_epoch_ms": "event_day_epochs",
+    "signups_by_coupon_history": "signup_period_history",
+    "metrics_document_upsert_stream": "latest_document_metrics",
 }
 
 

@@ -160,6 +160,12 @@ def signups_by_coupon_period(spark: SparkSession, tables_dir: str,
     return signup_ops.signups_by_coupon_period(read_table(spark, tables_dir, "trial_signups"), as_of)
 
 
+def signups_by_coupon_history(spark: SparkSession, tables_dir: str, first: dt.date = HISTORY_FIRST,
+                              last: dt.date = HISTORY_LAST) -> DataFrame:
+    return signup_ops.signups_by_coupon_history(read_table(spark, tables_dir, "trial_signups"),
+                                                first, last)
+
+
 def signups_by_coupon_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return signup_ops.signups_by_coupon_daily(read_table(spark, tables_dir, "trial_signups"))
 
@@ -346,3 +352,9 @@ def signups_by_coupon_stream(spark: SparkSession, tables_dir: str, as_of: dt.dat
                              state_dir: str | None = None) -> DataFrame:
     signups = incremental.read_stream(spark, tables_dir, "trial_signups", "trial_signups.parquet", 1)
     return stream_jobs.signups_stream(spark, signups, as_of, _store(spark, "signups-stream", state_dir))
+
+
+def metrics_document_upsert_stream(spark: SparkSession, tables_dir: str,
+                                   store_dir: str | None = None) -> DataFrame:
+    payloads = incremental.read_stream(spark, tables_dir, "metric_payloads", "metric_payloads.parquet", 1)
+    return stream_jobs.upsert_stream(spark, payloads, _store(spark, "document-upsert-stream", store_dir))
