@@ -175,7 +175,13 @@ def churn_deltas(churn: DataFrame, statuses: Sequence[tuple[str, str]] = COUNTED
     return per_measure.select(F.inline(events))
 
 
+def churn_history_from_deltas(deltas: DataFrame, first: dt.date | str, last: dt.date | str,
+                              statuses: Sequence[tuple[str, str]] = COUNTED_STATUSES) -> DataFrame:
+    """Churn counts per run date from the output of ``churn_deltas``."""
+    return running_totals(deltas, first, last, churn_columns(statuses))
+
+
 def churn_by_period_history(churn: DataFrame, first: dt.date | str, last: dt.date | str,
                             statuses: Sequence[tuple[str, str]] = COUNTED_STATUSES) -> DataFrame:
     """``churn_by_period`` for every run date from ``first`` to ``last``, one row per ``as_of``."""
-    return running_totals(churn_deltas(churn, statuses), first, last, churn_columns(statuses))
+    return churn_history_from_deltas(churn_deltas(churn, statuses), first, last, statuses)

@@ -72,12 +72,13 @@ def metrics_flatten(snapshot_keys: DataFrame, churn: DataFrame, conversion: Data
 
 
 def metrics_flatten_range(snapshot_keys: DataFrame, churn_history: DataFrame,
-                          conversion: DataFrame, period_history: DataFrame,
+                          coupon_keys: DataFrame, period_history: DataFrame,
                           first: dt.date | str, last: dt.date | str) -> DataFrame:
     """``metrics_flatten`` for every run date from ``first`` to ``last`` in one job.
 
-    ``churn_history`` and ``period_history`` carry an ``as_of`` column. The
-    snapshot and coupon inputs carry no date, so their keys repeat unchanged
+    ``churn_history`` and ``period_history`` carry an ``as_of`` column;
+    ``coupon_keys`` is ``flatten_coupon_keys`` output. The snapshot and
+    coupon inputs carry no date, so their keys repeat unchanged
     on every date; they are laid over the run dates by generating the dates
     from the two bounds.
     """
@@ -90,7 +91,7 @@ def metrics_flatten_range(snapshot_keys: DataFrame, churn_history: DataFrame,
 
     periods = flatten_period_keys(period_history, ids=("as_of",))
     return merge_metric_sources(repeated(snapshot_keys), dated(churn_keys(churn_history, ("as_of",))),
-                                repeated(flatten_coupon_keys(conversion)), dated(periods))
+                                repeated(coupon_keys), dated(periods))
 
 
 def metric_value(value_long: Column, value_double: Column) -> Column:

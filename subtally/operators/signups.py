@@ -92,21 +92,22 @@ def flatten_period_keys(periods: DataFrame, ids: tuple[str, ...] = ()) -> DataFr
                        F.col("value_long").cast("long"))
 
 
-def signups_by_coupon_history(signups: DataFrame, first: dt.date | str,
-                              last: dt.date | str) -> DataFrame:
-    """``signups_by_coupon_period`` for every run date from ``first`` to ``last``.
+_SPLITS = ("w", "c", "t")
+
+
+def signup_deltas(signups: DataFrame) -> DataFrame:
+    """Interval deltas ``(name, at, delta)`` whose running sums give the period splits per run date.
 
     Signups are first reduced to one row per day; a day d counts for run
     dates from d + 1 on (``all``), ``d+1 .. d+7`` (``last_week``) and
-    ``d+1 .. last_run_in_month(d)`` (``last_month``). Returns ``as_of`` and
-    the three period rows' columns.
+    ``d+1 .. last_run_in_month(d)`` (``last_month``).
     """
     daily = signups_by_coupon_daily(signups)
     d = F.col("signup_day")
     start = F.date_add(d, 1)
     ends = {"all": None, "last_week": F.date_add(d, 8),
             "last_month": F.date_add(last_run_in_month(d), 1)}
-    parts = {"w": F.col("without_coupon"), "c": F.col("with_coupon"), "t": F.col("total")}
+    parts = dict(zip(_SPLITS, (F.col("without_coupon"), F.col("with_coupon"), F.col("total"))))
     events = []
     for p in SIGNUP_PERIODS:
         for tag, amount in parts.items():
@@ -115,9 +116,23 @@ def signups_by_coupon_history(signups: DataFrame, first: dt.date | str,
             if ends[p] is not None:
                 events.append(F.struct(name.alias("name"), ends[p].alias("at"),
                                        (-amount).alias("delta")))
-    deltas = daily.select(F.inline(F.array(*events)))
-    names = [f"{p}_{tag}" for p in SIGNUP_PERIODS for tag in parts]
+    return daily.select(F.inline(F.array(*events)))
+
+
+def signup_history_from_deltas(deltas: DataFrame, first: dt.date | str,
+                               last: dt.date | str) -> DataFrame:
+    """Per run date the three period rows, from the output of ``signup_deltas``."""
+    names = [f"{p}_{tag}" for p in SIGNUP_PERIODS for tag in _SPLITS]
     totals = running_totals(deltas, first, last, names)
     rows = F.array(*[period_row(p, F.col(f"{p}_w"), F.col(f"{p}_c"), F.col(f"{p}_t"))
                      for p in SIGNUP_PERIODS])
     return totals.select("as_of", F.inline(rows))
+
+
+def signups_by_coupon_history(signups: DataFrame, first: dt.date | str,
+                              last: dt.date | str) -> DataFrame:
+    """``signups_by_coupon_period`` for every run date from ``first`` to ``last``.
+
+    Returns ``as_of`` and the three period rows' columns.
+    """
+    return signup_history_from_deltas(signup_deltas(signups), first, last)

@@ -56,11 +56,16 @@ def filter_entity_range(events: DataFrame, pages: DataFrame, start: dt.date | st
 
 
 def members_of(members: DataFrame, segments: DataFrame | None = None) -> DataFrame:
-    """Distinct ``(segment_id, visitor_id)`` pairs, optionally only for the given segments."""
+    """Distinct ``(segment_id, visitor_id)`` pairs, optionally only for the given segments.
+
+    Pairs are shuffled once by ``visitor_id`` and de-duplicated within each
+    partition, so a join on ``visitor_id`` reuses that partitioning instead of
+    shuffling membership a second time.
+    """
     pairs = members.select("segment_id", "visitor_id")
     if segments is not None:
         pairs = pairs.join(segments.select("segment_id"), "segment_id", "left_semi")
-    return pairs.distinct()
+    return pairs.repartition("visitor_id").dropDuplicates(["segment_id", "visitor_id"])
 
 
 def join_segment_members(events: DataFrame, members: DataFrame, start: dt.date | str,

@@ -19,10 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subtally.functions.dates import day_lit, report_date, to_date
-from subtally.operators.churn import churn_by_period, churn_by_period_history
-from subtally.operators.coupons import coupon_conversion
+from subtally.operators.churn import churn_by_period, churn_deltas, churn_history_from_deltas
+from subtally.operators.coupons import coupon_conversion, flatten_coupon_keys
 from subtally.operators.metrics import metrics_flatten, metrics_flatten_range, metrics_to_documents
-from subtally.operators.signups import signups_by_coupon_history, signups_by_coupon_period
+from subtally.operators.signups import (signup_deltas, signup_history_from_deltas,
+                                        signups_by_coupon_period)
+from subtally.session import shared_dir
 from subtally.operators.snapshot import daily_snapshot, unpivot_row
 from subtally.sources.sinks import (read_metrics, stored_dates, write_metrics,
                                     write_metrics_json)
@@ -39,15 +41,37 @@ def metrics_at(tables: dict[str, DataFrame], as_of: dt.date | str) -> DataFrame:
         as_of)
 
 
+class RangeInputs:
+    """What the metrics of many run dates are computed from, prepared once.
+
+    The snapshot and coupon keys carry no date and the interval deltas cover
+    every run date, so they are computed and checkpointed once; each range
+    of run dates then only sums deltas and lays the constant keys over its
+    dates.
+    """
+
+    def __init__(self, tables: dict[str, DataFrame], as_of: dt.date | str,
+                 materialise: bool = False):
+        def keep(df: DataFrame) -> DataFrame:
+            return df.checkpoint() if materialise else df
+
+        self.snapshot_keys = keep(unpivot_row(daily_snapshot(tables["stats_daily"], as_of)))
+        self.coupon_keys = keep(flatten_coupon_keys(
+            coupon_conversion(tables["coupon_activity"], tables["coupon_rates"])))
+        self.churn_deltas = keep(churn_deltas(tables["signup_churn"]))
+        self.signup_deltas = keep(signup_deltas(tables["trial_signups"]))
+
+    def metrics_between(self, first: dt.date | str, last: dt.date | str) -> DataFrame:
+        return metrics_flatten_range(
+            self.snapshot_keys, churn_history_from_deltas(self.churn_deltas, first, last),
+            self.coupon_keys, signup_history_from_deltas(self.signup_deltas, first, last),
+            first, last)
+
+
 def metrics_between(tables: dict[str, DataFrame], first: dt.date | str,
                     last: dt.date | str) -> DataFrame:
     """The metrics of every run date from ``first`` to ``last``, computed in one job."""
-    return metrics_flatten_range(
-        unpivot_row(daily_snapshot(tables["stats_daily"], first)),
-        churn_by_period_history(tables["signup_churn"], first, last),
-        coupon_conversion(tables["coupon_activity"], tables["coupon_rates"]),
-        signups_by_coupon_history(tables["trial_signups"], first, last),
-        first, last)
+    return RangeInputs(tables, first).metrics_between(first, last)
 
 
 def daily_metrics_extract(spark: SparkSession, tables_dir: str, as_of: dt.date | str,
@@ -94,9 +118,12 @@ def metrics_backfill(spark: SparkSession, tables_dir: str, first: dt.date | str,
     done = stored_dates(spark, metrics_path)
     wanted = [lo + dt.timedelta(days=i) for i in range((hi - lo).days + 1)]
     todo = [d for d in wanted if d - dt.timedelta(days=1) not in done]
-    tables = read_tables(spark, tables_dir, *SUBSCRIPTION_TABLES)
-    for run_first, run_last in _runs(todo, days_per_job):
-        write_metrics(metrics_between(tables, run_first, run_last), metrics_path)
+    if todo:
+        shared_dir(spark)
+        inputs = RangeInputs(read_tables(spark, tables_dir, *SUBSCRIPTION_TABLES), lo,
+                             materialise=True)
+        for run_first, run_last in _runs(todo, days_per_job):
+            write_metrics(inputs.metrics_between(run_first, run_last), metrics_path)
     return read_metrics(spark, metrics_path).where(
         F.col("report_date").between(day_lit(lo - dt.timedelta(days=1)),
                                      day_lit(hi - dt.timedelta(days=1))))
