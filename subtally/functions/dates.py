@@ -70,6 +70,11 @@ def parse_report_label(text: Column) -> Column:
     return F.when(shaped, F.try_to_date(text, "MM/dd/yyyy"))
 
 
+def parse_config_date(text: Column) -> Column:
+    """A configured ``YYYY-M-D`` date, with or without zero padding; NULL when it is not a date."""
+    return F.try_to_date(text, "yyyy-M-d")
+
+
 def epoch_ms(day: Column) -> Column:
     """Milliseconds from 1970-01-01T00:00:00Z to 00:00 UTC of ``day``."""
     return F.unix_date(day).cast("long") * F.lit(MS_PER_DAY)

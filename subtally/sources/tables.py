@@ -56,9 +56,40 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one input table with its declared schema, every stored row as stored."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+def read_table(spark: SparkSession, tables_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """Read one input table with its declared schema, every stored row as stored.
+
+    ``fmt`` is any file source Spark reads with a schema (``parquet``,
+    ``json`` for JSON Lines exports, ``orc``); the table is then
+    ``<tables_dir>/<name>.<fmt>``.
+    """
+    path = os.path.join(tables_dir, f"{name}.{fmt}")
+    return spark.read.format(fmt).schema(SCHEMAS[name]).load(path)
+
+
+def read_warehouse_table(spark: SparkSession, url: str, name: str, relation: str,
+                         partition_column: str | None = None, lower_bound: int | None = None,
+                         upper_bound: int | None = None, num_partitions: int = 1,
+                         properties: dict[str, str] | None = None) -> DataFrame:
+    """Read table ``name`` from a JDBC warehouse relation, typed by its declared schema.
+
+    With ``partition_column`` and bounds the read is split into
+    ``num_partitions`` range queries that executors run in parallel; the
+    declared schema is applied with ``customSchema`` and then selected, so a
+    job sees the same columns and types as from files.
+    """
+    schema = SCHEMAS[name]
+    reader = (spark.read.format("jdbc").option("url", url).option("dbtable", relation)
+              .option("customSchema", ", ".join(f"{f.name} {f.dataType.simpleString()}"
+                                                for f in schema.fields)))
+    for key, value in (properties or {}).items():
+        reader = reader.option(key, value)
+    if partition_column is not None:
+        reader = (reader.option("partitionColumn", partition_column)
+                  .option("lowerBound", str(lower_bound)).option("upperBound", str(upper_bound))
+                  .option("numPartitions", str(num_partitions)))
+    table = reader.load()
+    return table.select(*[table[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def read_tables(spark: SparkSession, tables_dir: str, *names: str) -> dict[str, DataFrame]:

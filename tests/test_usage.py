@@ -102,3 +102,19 @@ def test_events_are_reduced_before_membership_join(tables):
                                              START, END))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert plan.count("HashAggregate") >= 4
+
+
+def test_config_dates_and_json_exports(spark, scratch):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from subtally.functions.dates import epoch_ms, parse_config_date
+    from subtally.sources.tables import read_table
+    got = spark.createDataFrame([("2024-2-12",), ("2024-02-12",), ("2024-2-30",)], "t string").select(
+        epoch_ms(parse_config_date(F.col("t"))).alias("ms")).collect()
+    assert [r["ms"] for r in got] == [1707696000000, 1707696000000, None]
+    rows = [(1, "p0", d("2024-02-12"), 3, 1, None, None, None)]
+    frame(spark, "page_events", rows).write.json(os.path.join(scratch, "page_events.json"))
+    back = read_table(spark, scratch, "page_events", fmt="json").collect()
+    assert [(r["visitor_id"], r["page_id"], r["day"], r["num_events"]) for r in back] == [(1, "p0", d("2024-02-12"), 3)]
