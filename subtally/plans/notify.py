@@ -23,7 +23,7 @@ from subtally.operators.metrics import METRIC_COLUMNS, document_rows, parse_docu
 from subtally.operators.report import active_user_summary, report_message
 from subtally.operators.usage import usage_summary
 from subtally.session import shared_dir
-from subtally.sources.sinks import (QUARANTINE_SCHEMA, RECEIVED_METRICS_SCHEMA,
+from subtally.sources.sinks import (RECEIVED_METRICS_SCHEMA,
                                     USAGE_SUMMARY_SCHEMA, read_partitions, read_report,
                                     write_partitions, write_report)
 from subtally.sources.tables import read_table, read_tables
