@@ -23,9 +23,9 @@ from subtally.operators.metrics import METRIC_COLUMNS, document_rows, parse_docu
 from subtally.operators.report import active_user_summary, report_message
 from subtally.operators.usage import usage_summary
 from subtally.session import shared_dir
-from subtally.sources.sinks import (RECEIVED_METRICS_SCHEMA,
-                                    USAGE_SUMMARY_SCHEMA, read_partitions, read_report,
-                                    write_partitions, write_report)
+from subtally.sources.sinks import (QUARANTINE_SCHEMA, RECEIVED_METRICS_SCHEMA,
+                                    USAGE_SUMMARY_SCHEMA, merge_partitions, read_partitions,
+                                    read_report, write_partitions, write_report)
 from subtally.sources.tables import read_table, read_tables
 
 USAGE_TABLES = ("page_events", "feature_events", "segment_members", "audience_segments",
@@ -39,12 +39,17 @@ def _stored_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-def quarantine_payloads(parsed: DataFrame, store_dir: str) -> None:
-    """Keep the payloads that fail a check aside, with the reason, by day received."""
+def quarantine_payloads(spark: SparkSession, parsed: DataFrame, store_dir: str) -> None:
+    """Keep the payloads that fail a check aside, with the reason, by day received.
+
+    Rows are merged by ``payload_id`` into the days they touch, so payloads
+    that arrive in several batches of one day are all kept, once each.
+    """
     bad = parsed.where(F.col("reason").isNotNull()).select(
         "payload_id", "received_at", "reason",
         F.col("received_at").cast("date").alias("received_day"))
-    write_partitions(bad, os.path.join(store_dir, "quarantine"), "received_day")
+    merge_partitions(spark, bad, os.path.join(store_dir, "quarantine"), QUARANTINE_SCHEMA,
+                     "received_day", ["payload_id"])
 
 
 def upsert_documents(spark: SparkSession, payloads: DataFrame, store_dir: str) -> DataFrame:
@@ -62,7 +67,7 @@ def upsert_documents(spark: SparkSession, payloads: DataFrame, store_dir: str) -
     # Parsed once: the checks, the winners and the rows all read this result.
     parsed = parse_documents(payloads).persist()
     try:
-        quarantine_payloads(parsed, store_dir)
+        quarantine_payloads(spark, parsed, store_dir)
         valid = parsed.where(F.col("reason").isNull())
         order = F.struct("received_at", "payload_id")
         incoming = valid.groupBy("report_date").agg(F.max(order).alias("w"))

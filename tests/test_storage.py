@@ -79,6 +79,9 @@ def test_upsert_in_batches_equals_one_merge(spark, sf001, scratch):
         notify.upsert_documents(spark, spark.createDataFrame(ordered[i:i + 5], payloads.schema), store)
     notify.upsert_documents(spark, spark.createDataFrame(ordered[:7], payloads.schema), store)
     assert as_multiset(notify.received_metrics(spark, store).collect()) == expected
+    quarantined = sinks.read_partitions(spark, os.path.join(store, "quarantine"), sinks.QUARANTINE_SCHEMA)
+    assert as_multiset(quarantined.select("payload_id", "received_at", "reason").collect()) == as_multiset(
+        M.payload_quarantine(payloads).collect())
 
 
 def split_into_files(spark, sf, table, folder, parts):
