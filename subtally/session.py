@@ -45,8 +45,10 @@ def shared_dir(spark: SparkSession) -> str:
     is not visible to every executor.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir")
+    current = sc.getConf().get("spark.checkpoint.dir") or sc.getCheckpointDir()
     if current:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(current)
         return current.rstrip("/")
     if not sc.master.startswith("local"):
         raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
