@@ -78,3 +78,19 @@ def flatten_coupon_keys(conversion: DataFrame) -> DataFrame:
         key(CONVERSIONS_SUFFIX, F.col("total_conversions"), none),
         key(RATE_SUFFIX, none, F.col("percent_converted")))
     return best_rate_per_code(conversion).select(F.inline(rows))
+
+
+def coupon_rate_check(rates: DataFrame) -> DataFrame:
+    """Each rate row with ``agrees``: whether its stored percentage matches its own counts.
+
+    The stored ``percent_converted`` agrees when it is within half a hundredth
+    of ``100 * total_conversions / total_trials``, tested exactly in integers
+    as ``2 * |100 * percent * trials - 10000 * conversions| <= trials``.
+    ``agrees`` is NULL when a figure is missing or there are no trials.
+    """
+    trials, conversions = F.col("total_trials"), F.col("total_conversions")
+    hundredths = (F.col("percent_converted") * 100).cast("long")
+    gap = F.abs(hundredths * trials - conversions * 10000)
+    agrees = F.when(trials > 0, gap * 2 <= trials)
+    return rates.select("coupon_code", "total_trials", "total_conversions", "percent_converted",
+                        agrees.alias("agrees"))

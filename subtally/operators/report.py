@@ -20,7 +20,7 @@ role, so one shuffle of the metrics table answers every lookup.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from subtally.functions.dates import report_label
@@ -119,3 +119,19 @@ def report_message(summary: DataFrame) -> DataFrame:
                  _shown(F.col("trials_with_coupon"))),
     ]
     return summary.select("report_date", F.concat_ws("\n", *lines).alias("message"))
+
+
+def metrics_day_over_day(metrics: DataFrame) -> DataFrame:
+    """Each metric beside its value on the previous report date that has the same key.
+
+    ``change_long`` and ``change_double`` are the differences (NULL on a key's
+    first date or when either value is NULL). The window is per key, so it
+    holds one row per report date of that key.
+    """
+    w = Window.partitionBy("key").orderBy("report_date")
+    prev_long, prev_double = F.lag("value_long").over(w), F.lag("value_double").over(w)
+    return metrics.select(
+        "report_date", "key", "value_long", "value_double",
+        F.lag("report_date").over(w).alias("previous_report_date"),
+        (F.col("value_long") - prev_long).alias("change_long"),
+        (F.col("value_double") - prev_double).alias("change_double"))

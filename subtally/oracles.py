@@ -66,6 +66,8 @@ JOB_STATEMENTS = {
     "date_epoch_ms": "event_day_epochs",
     "signups_by_coupon_history": "signup_period_history",
     "metrics_document_upsert_stream": "latest_document_metrics",
+    "coupon_rate_check": "coupon_rate_agreement",
+    "metrics_day_over_day": "metric_changes",
 }
 
 

@@ -358,3 +358,11 @@ def metrics_document_upsert_stream(spark: SparkSession, tables_dir: str,
                                    store_dir: str | None = None) -> DataFrame:
     payloads = incremental.read_stream(spark, tables_dir, "metric_payloads", "metric_payloads.parquet", 1)
     return stream_jobs.upsert_stream(spark, payloads, _store(spark, "document-upsert-stream", store_dir))
+
+
+def coupon_rate_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return coupon_ops.coupon_rate_check(read_table(spark, tables_dir, "coupon_rates"))
+
+
+def metrics_day_over_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return report_ops.metrics_day_over_day(_upserted(spark, tables_dir))

@@ -168,3 +168,25 @@ def test_payload_members_and_latest_document(spark):
     latest = {(r["report_date"], r["key"]): r["value_long"] for r in rows_of(M.metrics_document_upsert(payloads))}
     assert latest == {(d("2024-03-30"), "total"): 7, (d("2024-03-29"), "ÉTÉ20_total_trials"): 3,
                       (d("2024-03-29"), "a_conversion_rate"): None}
+
+
+def test_rate_check_uses_exact_halves(spark):
+    rates = frame(spark, "coupon_rates", [("A", 10, 4, dec("40.00")), ("B", 3, 1, dec("33.33")),
+                                          ("C", 3, 1, dec("33.34")), ("D", 0, 0, dec("0.00")),
+                                          ("E", 5, 1, None), ("F", 8, 1, dec("12.50")),
+                                          ("G", 200, 1, dec("0.51"))])
+    got = {r["coupon_code"]: r["agrees"] for r in rows_of(CP.coupon_rate_check(rates))}
+    assert got == {"A": True, "B": True, "C": False, "D": None, "E": None, "F": True, "G": False}
+
+
+def test_day_over_day_changes(spark):
+    rows = [(d("2024-03-28"), "total", 10, None), (d("2024-03-30"), "total", 15, None),
+            (d("2024-03-30"), "x_conversion_rate", None, 2.5), (d("2024-03-31"), "x_conversion_rate", None, 4.0),
+            (d("2024-03-31"), "total", None, None)]
+    metrics = spark.createDataFrame(rows, "report_date date, key string, value_long bigint, value_double double")
+    got = {(r["report_date"], r["key"]): (r["previous_report_date"], r["change_long"], r["change_double"])
+           for r in rows_of(R.metrics_day_over_day(metrics))}
+    assert got[(d("2024-03-28"), "total")] == (None, None, None)
+    assert got[(d("2024-03-30"), "total")] == (d("2024-03-28"), 5, None)
+    assert got[(d("2024-03-31"), "total")] == (d("2024-03-30"), None, None)
+    assert got[(d("2024-03-31"), "x_conversion_rate")] == (d("2024-03-30"), None, 1.5)
