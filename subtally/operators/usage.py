@@ -69,15 +69,33 @@ def members_of(members: DataFrame, segments: DataFrame | None = None) -> DataFra
 
 
 def join_segment_members(events: DataFrame, members: DataFrame, start: dt.date | str,
-                         end: dt.date | str) -> DataFrame:
+                         end: dt.date | str, spread: int = 64) -> DataFrame:
     """One row per page event in the range and distinct segment listing its visitor.
 
-    Rows are not reduced here, so the join relies on adaptive execution to
-    split a partition made large by one busy visitor.
+    Rows cannot be reduced before this join, so visitors holding a large
+    share of the events are split explicitly. A visitor is hot when it holds
+    more than ``1/spread`` of the range's events, so at most ``spread``
+    visitors are hot and that list is safe to broadcast. A hot visitor's
+    events are spread over up to ``spread`` buckets by a hash of the row, and
+    its membership rows are repeated once per bucket, so no single task
+    receives all of its events. Other visitors join on ``visitor_id`` alone.
     """
-    return (events.where(_in_range(start, end))
-            .select("visitor_id", "page_id", "day", "num_events")
-            .join(members_of(members), "visitor_id", "inner")
+    in_range = events.where(_in_range(start, end))
+    # Bucket by a hash of the whole exported row, so retries place rows identically.
+    row_hash = F.xxhash64(*[F.col(c) for c in in_range.columns])
+    scoped = in_range.select("visitor_id", "page_id", "day", "num_events", row_hash.alias("row_hash"))
+    total = scoped.count()
+    per_visitor = scoped.groupBy("visitor_id").agg(F.count(F.lit(1)).alias("n"))
+    hot = per_visitor.where(F.col("n") * spread > F.lit(total)).select(
+        "visitor_id", F.ceil(F.col("n") * spread / F.lit(max(total, 1))).cast("int").alias("buckets"))
+    hot = F.broadcast(hot)
+    buckets = F.coalesce(F.col("buckets"), F.lit(1))
+    salted_events = scoped.join(hot, "visitor_id", "left").withColumn(
+        "bucket", F.pmod(F.col("row_hash"), buckets))
+    salted_members = members_of(members).join(hot, "visitor_id", "left").withColumn(
+        "bucket", F.explode(F.sequence(F.lit(0).cast("long"), (buckets - 1).cast("long"))))
+    return (salted_events.join(salted_members.select("segment_id", "visitor_id", "bucket"),
+                               ["visitor_id", "bucket"], "inner")
             .select("segment_id", "visitor_id", "page_id", "day", "num_events"))
 
 

@@ -118,3 +118,15 @@ def test_config_dates_and_json_exports(spark, scratch):
     frame(spark, "page_events", rows).write.json(os.path.join(scratch, "page_events.json"))
     back = read_table(spark, scratch, "page_events", fmt="json").collect()
     assert [(r["visitor_id"], r["page_id"], r["day"], r["num_events"]) for r in back] == [(1, "p0", d("2024-02-12"), 3)]
+
+
+def test_member_join_splits_a_busy_visitor(spark):
+    # Made-up events: visitor 7 holds most rows, visitor 8 a few, visitor 9 is in no segment.
+    rows = [(7, f"p{i % 3}", d("2024-03-01"), i % 5 + 1) for i in range(300)]
+    rows += [(8, "p0", d("2024-03-02"), 2), (8, "p1", d("2024-03-02"), 2), (9, "p0", d("2024-03-02"), 1)]
+    events = frame(spark, "page_events", rows, ["visitor_id", "page_id", "day", "num_events"])
+    members = frame(spark, "segment_members", [("s1", 7), ("s2", 7), ("s2", 7), ("s1", 8)])
+    got = sorted(map(tuple, U.join_segment_members(events, members, START, END, spread=16).collect()))
+    expected = sorted((seg, v, p, day, n) for v, p, day, n in rows
+                      for seg in {"s1": [7, 8], "s2": [7]} if v in {"s1": [7, 8], "s2": [7]}[seg])
+    assert got == expected
