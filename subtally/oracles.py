@@ -17,7 +17,7 @@ SQL_PACKAGE = "subtally.operators.sql"
 # Job name -> the statement that states its result.
 JOB_STATEMENTS = {
     "daily_metrics_extract": "daily_metrics",
-    "daily_report_notify": "report_lines",
+    "daily_report_notify": "covered_report_lines",
     "usage_summary_extract": "usage_summary_rows",
     "metrics_backfill": "metrics_history",
     "metrics_document_upsert": "latest_document_metrics",

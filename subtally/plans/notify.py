@@ -80,10 +80,17 @@ def upsert_documents(spark: SparkSession, payloads: DataFrame, store_dir: str) -
             "report_date", F.col("w.payload_id").alias("payload_id"),
             (F.col("s").isNull() | (F.col("w") > F.col("s"))).alias("rewrite")).checkpoint()
         winners = decided.where("rewrite").select("report_date", "payload_id")
-        rows = document_rows(valid.join(winners, ["report_date", "payload_id"], "left_semi"),
-                             keep=("payload_id", "received_at"))
-        write_partitions(rows.select("key", "value_long", "value_double", "payload_id",
-                                     "received_at", "report_date"), path, "report_date")
+        won = valid.join(winners, ["report_date", "payload_id"], "left_semi")
+        rows = document_rows(won, keep=("payload_id", "received_at"))
+        # One marker row (NULL key) per winning document, so a document with no
+        # metric members still replaces its date and records the winner.
+        markers = won.select("payload_id", "received_at", "report_date",
+                             F.lit(None).cast("string").alias("key"),
+                             F.lit(None).cast("long").alias("value_long"),
+                             F.lit(None).cast("double").alias("value_double"))
+        write_partitions(rows.unionByName(markers).select(
+            "key", "value_long", "value_double", "payload_id", "received_at", "report_date"),
+            path, "report_date")
     finally:
         parsed.unpersist()
     return decided.select("report_date")
@@ -91,8 +98,8 @@ def upsert_documents(spark: SparkSession, payloads: DataFrame, store_dir: str) -
 
 def received_metrics(spark: SparkSession, store_dir: str) -> DataFrame:
     """The stored metrics of the winning document of every report date."""
-    return _stored_or_empty(spark, os.path.join(store_dir, "received_metrics"),
-                            RECEIVED_METRICS_SCHEMA).select(*METRIC_COLUMNS)
+    return (_stored_or_empty(spark, os.path.join(store_dir, "received_metrics"), RECEIVED_METRICS_SCHEMA)
+            .where(F.col("key").isNotNull()).select(*METRIC_COLUMNS))
 
 
 def usage_summary_extract(spark: SparkSession, tables_dir: str, start: dt.date | str,
@@ -121,7 +128,13 @@ def daily_report_notify(spark: SparkSession, tables_dir: str, start: dt.date | s
     covered = upsert_documents(spark, read_table(spark, tables_dir, "metric_payloads"), store_dir)
     usage_summary_extract(spark, tables_dir, start, end, store_dir)
     metrics = received_metrics(spark, store_dir).join(covered, "report_date", "left_semi")
+    # A covered date whose document holds no metrics still gets a report, all figures 0.
+    found = active_user_summary(metrics).withColumn("found", F.lit(True))
+    summary = covered.join(found, "report_date", "left").select(
+        "report_date", *[F.when(F.col("found").isNull(), F.lit(0)).otherwise(F.col(c)).cast("long").alias(c)
+                         for c in ("total", "total_active_users", "trials_without_coupon",
+                                   "trials_with_coupon")])
     reports_path = os.path.join(store_dir, "reports")
-    write_report(report_message(active_user_summary(metrics)), reports_path)
+    write_report(report_message(summary), reports_path)
     return (read_report(spark, reports_path).join(covered, "report_date", "left_semi")
             .select("report_date", F.get_json_object("payload", "$.text").alias("message")))

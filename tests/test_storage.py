@@ -133,3 +133,39 @@ def test_notify_rerun_replaces_only_covered_dates(spark, sf001, scratch):
     assert sorted(first, key=str) == sorted(again, key=str)
     quarantined = sinks.read_partitions(spark, os.path.join(scratch, "quarantine"), sinks.QUARANTINE_SCHEMA)
     assert quarantined.count() == runs.payload_quarantine(spark, sf001).count()
+
+
+def test_empty_document_replaces_its_date_and_still_reports(spark, scratch):
+    from helpers import frame, ts
+
+    # Made-up payloads: a full document, then a newer one for the same date with no metrics.
+    first = frame(spark, "metric_payloads", [
+        (1, ts("2024-04-01 01:00:00"), '{"report_date": "03/30/2024", "total": 5, "total_x": null}')])
+    newer = frame(spark, "metric_payloads", [(2, ts("2024-04-01 02:00:00"), '{"report_date": "03/30/2024"}')])
+    older = frame(spark, "metric_payloads", [
+        (3, ts("2024-03-31 23:00:00"), '{"report_date": "03/30/2024", "total": 9}')])
+    notify.upsert_documents(spark, first, scratch)
+    assert notify.received_metrics(spark, scratch).count() == 2
+    notify.upsert_documents(spark, newer, scratch)
+    assert notify.received_metrics(spark, scratch).count() == 0
+    notify.upsert_documents(spark, older, scratch)
+    assert notify.received_metrics(spark, scratch).count() == 0
+
+
+def test_notify_reports_null_total_and_empty_documents(spark, scratch):
+    from helpers import frame, ts
+
+    tables = os.path.join(scratch, "tables")
+    for name in notify.USAGE_TABLES:
+        read_table(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), name).write.parquet(
+            os.path.join(tables, f"{name}.parquet"))
+    # Made-up payloads: a null total on one date, a document without metrics on another.
+    frame(spark, "metric_payloads", [
+        (1, ts("2024-04-01 01:00:00"), '{"report_date": "03/30/2024", "total": null}'),
+        (2, ts("2024-04-02 01:00:00"), '{"report_date": "03/31/2024"}')]).write.parquet(
+        os.path.join(tables, "metric_payloads.parquet"))
+    got = {r["report_date"]: r["message"].split("\n")[1] for r in
+           rows_of(notify.daily_report_notify(spark, tables, runs.USAGE_START, runs.USAGE_END,
+                                              os.path.join(scratch, "store")))}
+    assert got == {dt.date(2024, 3, 30): "•  Lifetime user total: None",
+                   dt.date(2024, 3, 31): "•  Lifetime user total: 0"}
