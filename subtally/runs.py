@@ -54,47 +54,55 @@ def _upserted(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_metrics_extract(spark: SparkSession, tables_dir: str, as_of: dt.date = RUN_DATE,
                           store_dir: str | None = None) -> DataFrame:
+    """Store run date ``as_of``'s metrics and JSON document; return the stored metrics rows."""
     return extract.daily_metrics_extract(spark, tables_dir, as_of,
                                          _store(spark, "metrics-extract", store_dir))
 
 
 def daily_report_notify(spark: SparkSession, tables_dir: str, start: dt.date = USAGE_START,
                         end: dt.date = USAGE_END, store_dir: str | None = None) -> DataFrame:
+    """Import received documents and store usage summary and reports; return each covered date's message."""
     store = _store(spark, "report-notify", store_dir)
     return notify.daily_report_notify(spark, tables_dir, start, end, store)
 
 
 def usage_summary_extract(spark: SparkSession, tables_dir: str, start: dt.date = USAGE_START,
                           end: dt.date = USAGE_END, store_dir: str | None = None) -> DataFrame:
+    """Store and return views per segment and page plus clicks per segment and feature group."""
     return notify.usage_summary_extract(spark, tables_dir, start, end,
                                         _store(spark, "usage-summary", store_dir))
 
 
 def metrics_backfill(spark: SparkSession, tables_dir: str, first: dt.date = HISTORY_FIRST,
                      last: dt.date = HISTORY_LAST, store_dir: str | None = None) -> DataFrame:
+    """Store the metrics of every run date from ``first`` to ``last``, skipping dates already stored."""
     return extract.metrics_backfill(spark, tables_dir, first, last,
                                     _store(spark, "metrics-backfill", store_dir))
 
 
 def metrics_document_upsert(spark: SparkSession, tables_dir: str,
                             store_dir: str | None = None) -> DataFrame:
+    """Merge received documents into the stored metrics; return the latest document's metrics per date."""
     store = _store(spark, "document-upsert", store_dir)
     notify.upsert_documents(spark, read_table(spark, tables_dir, "metric_payloads"), store)
     return notify.received_metrics(spark, store)
 
 
 def payload_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Received documents that cannot be imported, with the first check each fails."""
     return metric_ops.payload_quarantine(read_table(spark, tables_dir, "metric_payloads"))
 
 
 # --- sources and sinks -------------------------------------------------------------
 
 def scan_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Status records as stored, read with the declared schema."""
     return read_table(spark, tables_dir, "signup_churn")
 
 
 def write_metrics_json(spark: SparkSession, tables_dir: str, as_of: dt.date = RUN_DATE,
                        store_dir: str | None = None) -> DataFrame:
+    """Store run date ``as_of``'s metric document as JSON Lines by report date; return what is read back."""
     path = os.path.join(_store(spark, "metrics-json", store_dir), "documents")
     tables = read_tables(spark, tables_dir, *SUBSCRIPTION_TABLES)
     sinks.write_metrics_json(metric_ops.metrics_to_documents(extract.metrics_at(tables, as_of)), path)
@@ -102,10 +110,12 @@ def write_metrics_json(spark: SparkSession, tables_dir: str, as_of: dt.date = RU
 
 
 def read_metrics_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per received document: importable or not, its report date and number of metric keys."""
     return metric_ops.read_metrics_json(read_table(spark, tables_dir, "metric_payloads"))
 
 
 def write_report(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Store each report date's message as a chat payload; return what is read back."""
     path = os.path.join(_store(spark, "report", store_dir), "reports")
     summary = report_ops.active_user_summary(_upserted(spark, tables_dir))
     sinks.write_report(report_ops.report_message(summary), path)
@@ -114,6 +124,7 @@ def write_report(spark: SparkSession, tables_dir: str, store_dir: str | None = N
 
 def scan_usage_events(spark: SparkSession, tables_dir: str,
                       store_dir: str | None = None) -> DataFrame:
+    """Store page and feature events as one usage fact partitioned by day; return what is read back."""
     path = os.path.join(_store(spark, "usage-fact", store_dir), "usage_fact")
     fact = usage_ops.usage_fact(read_table(spark, tables_dir, "page_events"),
                                 read_table(spark, tables_dir, "feature_events"))
@@ -125,129 +136,157 @@ def scan_usage_events(spark: SparkSession, tables_dir: str,
 # --- subscription jobs -------------------------------------------------------------
 
 def daily_snapshot(spark: SparkSession, tables_dir: str, as_of: dt.date = RUN_DATE) -> DataFrame:
+    """The precomputed lifetime totals labelled with the report date (the day before ``as_of``)."""
     return snapshot_ops.daily_snapshot(read_table(spark, tables_dir, "stats_daily"), as_of)
 
 
 def churn_by_period(spark: SparkSession, tables_dir: str, as_of: dt.date = RUN_DATE) -> DataFrame:
+    """Distinct emails per status and recency over all time, the last week and the last month."""
     return churn_ops.churn_by_period(read_table(spark, tables_dir, "signup_churn"), as_of)
 
 
 def churn_by_period_approx(spark: SparkSession, tables_dir: str, as_of: dt.date = RUN_DATE,
                            lg_config_k: int = SKETCH_LG_K) -> DataFrame:
+    """The churn counts from HyperLogLog sketches, for very large histories."""
     return churn_ops.churn_by_period_approx(read_table(spark, tables_dir, "signup_churn"), as_of,
                                             lg_config_k)
 
 
 def churn_by_period_history(spark: SparkSession, tables_dir: str, first: dt.date = HISTORY_FIRST,
                             last: dt.date = HISTORY_LAST) -> DataFrame:
+    """The churn counts for every run date from ``first`` to ``last``."""
     return churn_ops.churn_by_period_history(read_table(spark, tables_dir, "signup_churn"),
                                              first, last)
 
 
 def coupon_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct active emails per coupon code beside every rate row of that code."""
     return coupon_ops.coupon_conversion(read_table(spark, tables_dir, "coupon_activity"),
                                         read_table(spark, tables_dir, "coupon_rates"))
 
 
 def coupon_active_approx(spark: SparkSession, tables_dir: str,
                          lg_config_k: int = SKETCH_LG_K) -> DataFrame:
+    """Active emails per coupon code from HyperLogLog sketches."""
     return coupon_ops.coupon_active_approx(read_table(spark, tables_dir, "coupon_activity"),
                                            lg_config_k)
 
 
 def signups_by_coupon_period(spark: SparkSession, tables_dir: str,
                              as_of: dt.date = RUN_DATE) -> DataFrame:
+    """Signups without and with a coupon through yesterday, last week and last month."""
     return signup_ops.signups_by_coupon_period(read_table(spark, tables_dir, "trial_signups"), as_of)
 
 
 def signups_by_coupon_history(spark: SparkSession, tables_dir: str, first: dt.date = HISTORY_FIRST,
                               last: dt.date = HISTORY_LAST) -> DataFrame:
+    """The signup splits for every run date from ``first`` to ``last``."""
     return signup_ops.signups_by_coupon_history(read_table(spark, tables_dir, "trial_signups"),
                                                 first, last)
 
 
 def signups_by_coupon_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Signups per calendar day, without and with a coupon."""
     return signup_ops.signups_by_coupon_daily(read_table(spark, tables_dir, "trial_signups"))
 
 
 def metrics_flatten(spark: SparkSession, tables_dir: str, as_of: dt.date = RUN_DATE) -> DataFrame:
+    """Run date ``as_of``'s snapshot, churn, coupon and signup figures as one key/value set."""
     return extract.metrics_at(read_tables(spark, tables_dir, *SUBSCRIPTION_TABLES), as_of)
 
 
 def metrics_to_documents(spark: SparkSession, tables_dir: str, as_of: dt.date = RUN_DATE) -> DataFrame:
+    """Run date ``as_of``'s metrics as one flat JSON document per report date."""
     return metric_ops.metrics_to_documents(metrics_flatten(spark, tables_dir, as_of))
 
 
 def metrics_from_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Members of every importable received document, typed as longs or rate doubles."""
     return metric_ops.metrics_from_documents(read_table(spark, tables_dir, "metric_payloads"))
 
 
 def metrics_json_roundtrip(spark: SparkSession, tables_dir: str, as_of: dt.date = RUN_DATE) -> DataFrame:
+    """Run date ``as_of``'s metrics exported as documents and imported back."""
     return metric_ops.documents_to_metrics(metrics_to_documents(spark, tables_dir, as_of))
 
 
 # --- report jobs -------------------------------------------------------------------
 
 def active_user_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per report date: lifetime total, active users over coupons, trials without and with a coupon."""
     return report_ops.active_user_summary(_upserted(spark, tables_dir))
 
 
 def report_message(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The six-line report text per report date."""
     return report_ops.report_message(active_user_summary(spark, tables_dir))
 
 
 def filter_key_suffix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coupon keys of each report date with the coupon code they name."""
     return report_ops.filter_key_suffix(_upserted(spark, tables_dir))
 
 
 def join_key_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each coupon key, whether its trial key exists and its value."""
     return report_ops.join_key_lookup(_upserted(spark, tables_dir))
 
 
 def first_matching_coupon(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per report date, the no-coupon spelling that counts and its trial figure."""
     return report_ops.first_matching_coupon(_upserted(spark, tables_dir))
 
 
 # --- building blocks ---------------------------------------------------------------
 
 def filter_known_identity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Status records that carry an email."""
     return churn_ops.filter_known_identity(read_table(spark, tables_dir, "signup_churn"))
 
 
 def filter_trailing_period(spark: SparkSession, tables_dir: str, as_of: dt.date = RUN_DATE) -> DataFrame:
+    """Status records tagged with each trailing period before ``as_of`` they fall in."""
     return churn_ops.filter_trailing_period(read_table(spark, tables_dir, "signup_churn"), as_of)
 
 
 def case_status_recency(spark: SparkSession, tables_dir: str, as_of: dt.date = RUN_DATE) -> DataFrame:
+    """Per status record, the email under each counted status and under recent activity."""
     return churn_ops.case_status_recency(read_table(spark, tables_dir, "signup_churn"), as_of)
 
 
 def filter_through_yesterday(spark: SparkSession, tables_dir: str,
                              as_of: dt.date = RUN_DATE) -> DataFrame:
+    """Signups dated on or before the day before ``as_of``."""
     return signup_ops.filter_through_yesterday(read_table(spark, tables_dir, "trial_signups"), as_of)
 
 
 def classify_coupon(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every signup with whether it used a coupon."""
     return signup_ops.classify_coupon(read_table(spark, tables_dir, "trial_signups"))
 
 
 def count_distinct_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct non-NULL emails per coupon code."""
     return coupon_ops.count_distinct_by_key(read_table(spark, tables_dir, "coupon_activity"))
 
 
 def flatten_coupon_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Four metric keys per coupon code from its greatest rate row."""
     return coupon_ops.flatten_coupon_keys(coupon_conversion(spark, tables_dir))
 
 
 def flatten_period_keys(spark: SparkSession, tables_dir: str, as_of: dt.date = RUN_DATE) -> DataFrame:
+    """The nine signup metric keys at ``as_of``."""
     return signup_ops.flatten_period_keys(signups_by_coupon_period(spark, tables_dir, as_of))
 
 
 def unpivot_row(spark: SparkSession, tables_dir: str, as_of: dt.date = RUN_DATE) -> DataFrame:
+    """The snapshot row as one key/value row per metric."""
     return snapshot_ops.unpivot_row(daily_snapshot(spark, tables_dir, as_of))
 
 
 def date_report_label(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct status date with its MM/DD/YYYY label."""
     days = read_table(spark, tables_dir, "signup_churn").select("status_date").where(
         F.col("status_date").isNotNull()).distinct()
     return days.select("status_date", report_label(F.col("status_date")).alias("label"))
@@ -257,6 +296,7 @@ def date_report_label(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def page_views_by_segment(spark: SparkSession, tables_dir: str, start: dt.date = USAGE_START,
                           end: dt.date = USAGE_END) -> DataFrame:
+    """Views per configured segment and page from ``start`` to ``end``, zero-filled."""
     t = _usage(spark, tables_dir)
     return usage_ops.page_views_by_segment(t["page_events"], t["segment_members"],
                                            t["audience_segments"], t["app_pages"], start, end)
@@ -264,6 +304,7 @@ def page_views_by_segment(spark: SparkSession, tables_dir: str, start: dt.date =
 
 def page_views_by_segment_daily(spark: SparkSession, tables_dir: str, start: dt.date = USAGE_START,
                                 end: dt.date = USAGE_END) -> DataFrame:
+    """Views per configured segment, page and day, zero-filled."""
     t = _usage(spark, tables_dir)
     return usage_ops.page_views_by_segment(t["page_events"], t["segment_members"],
                                            t["audience_segments"], t["app_pages"], start, end,
@@ -272,6 +313,7 @@ def page_views_by_segment_daily(spark: SparkSession, tables_dir: str, start: dt.
 
 def feature_clicks_by_segment(spark: SparkSession, tables_dir: str, start: dt.date = USAGE_START,
                               end: dt.date = USAGE_END) -> DataFrame:
+    """Clicks per configured segment and each feature id named in a group, zero-filled."""
     t = _usage(spark, tables_dir)
     return usage_ops.feature_clicks_by_segment(t["feature_events"], t["segment_members"],
                                                t["audience_segments"], t["feature_groups"], start, end)
@@ -279,6 +321,7 @@ def feature_clicks_by_segment(spark: SparkSession, tables_dir: str, start: dt.da
 
 def feature_group_clicks(spark: SparkSession, tables_dir: str, start: dt.date = USAGE_START,
                          end: dt.date = USAGE_END) -> DataFrame:
+    """Clicks per configured segment and feature group, summed over the group's entries."""
     t = _usage(spark, tables_dir)
     return usage_ops.feature_group_clicks(t["feature_events"], t["segment_members"],
                                           t["audience_segments"], t["feature_groups"], start, end)
@@ -286,6 +329,7 @@ def feature_group_clicks(spark: SparkSession, tables_dir: str, start: dt.date =
 
 def feature_group_clicks_daily(spark: SparkSession, tables_dir: str, start: dt.date = USAGE_START,
                                end: dt.date = USAGE_END) -> DataFrame:
+    """Clicks per configured segment, feature group and day, zero-filled."""
     t = _usage(spark, tables_dir)
     return usage_ops.feature_group_clicks(t["feature_events"], t["segment_members"],
                                           t["audience_segments"], t["feature_groups"], start, end,
@@ -293,32 +337,38 @@ def feature_group_clicks_daily(spark: SparkSession, tables_dir: str, start: dt.d
 
 
 def dimension_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per entry of each feature group's list, with its position."""
     return usage_ops.dimension_table(read_table(spark, tables_dir, "feature_groups"))
 
 
 def filter_entity_range(spark: SparkSession, tables_dir: str, start: dt.date = USAGE_START,
                         end: dt.date = USAGE_END) -> DataFrame:
+    """Page events of configured pages from ``start`` to ``end``."""
     return usage_ops.filter_entity_range(read_table(spark, tables_dir, "page_events"),
                                          read_table(spark, tables_dir, "app_pages"), start, end)
 
 
 def join_segment_members(spark: SparkSession, tables_dir: str, start: dt.date = USAGE_START,
                          end: dt.date = USAGE_END) -> DataFrame:
+    """Page events from ``start`` to ``end``, one row per segment listing the visitor."""
     return usage_ops.join_segment_members(read_table(spark, tables_dir, "page_events"),
                                           read_table(spark, tables_dir, "segment_members"), start, end)
 
 
 def join_dimension_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every configured segment with every configured page."""
     return usage_ops.join_dimension_grid(read_table(spark, tables_dir, "audience_segments"),
                                          read_table(spark, tables_dir, "app_pages"))
 
 
 def sum_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Views per segment id and page id over all days."""
     return usage_ops.sum_events(read_table(spark, tables_dir, "page_events"),
                                 read_table(spark, tables_dir, "segment_members"))
 
 
 def date_epoch_ms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct page-event day with its UTC midnight in epoch milliseconds."""
     return usage_ops.date_epoch_ms(read_table(spark, tables_dir, "page_events"))
 
 
@@ -326,6 +376,7 @@ def date_epoch_ms(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def page_views_by_segment_stream(spark: SparkSession, tables_dir: str, start: dt.date = USAGE_START,
                                  end: dt.date = USAGE_END, state_dir: str | None = None) -> DataFrame:
+    """Page views per segment and page, kept current from streamed page events."""
     t = _usage(spark, tables_dir)
     events = incremental.read_stream(spark, tables_dir, "page_events", "page_events.parquet", 1)
     return stream_jobs.page_views_stream(spark, events, t["segment_members"], t["audience_segments"],
@@ -335,6 +386,7 @@ def page_views_by_segment_stream(spark: SparkSession, tables_dir: str, start: dt
 
 def feature_group_clicks_stream(spark: SparkSession, tables_dir: str, start: dt.date = USAGE_START,
                                 end: dt.date = USAGE_END, state_dir: str | None = None) -> DataFrame:
+    """Clicks per segment and feature group, kept current from streamed feature events."""
     t = _usage(spark, tables_dir)
     events = incremental.read_stream(spark, tables_dir, "feature_events", "feature_events.parquet", 1)
     return stream_jobs.feature_group_clicks_stream(
@@ -344,25 +396,30 @@ def feature_group_clicks_stream(spark: SparkSession, tables_dir: str, start: dt.
 
 def churn_by_period_stream(spark: SparkSession, tables_dir: str, as_of: dt.date = RUN_DATE,
                            state_dir: str | None = None) -> DataFrame:
+    """The churn counts, kept current from streamed status records."""
     records = incremental.read_stream(spark, tables_dir, "signup_churn", "signup_churn.parquet", 1)
     return stream_jobs.churn_stream(spark, records, as_of, _store(spark, "churn-stream", state_dir))
 
 
 def signups_by_coupon_stream(spark: SparkSession, tables_dir: str, as_of: dt.date = RUN_DATE,
                              state_dir: str | None = None) -> DataFrame:
+    """The signup splits, kept current from streamed signups."""
     signups = incremental.read_stream(spark, tables_dir, "trial_signups", "trial_signups.parquet", 1)
     return stream_jobs.signups_stream(spark, signups, as_of, _store(spark, "signups-stream", state_dir))
 
 
 def metrics_document_upsert_stream(spark: SparkSession, tables_dir: str,
                                    store_dir: str | None = None) -> DataFrame:
+    """Received documents merged batch by batch from a stream; returns the stored metrics."""
     payloads = incremental.read_stream(spark, tables_dir, "metric_payloads", "metric_payloads.parquet", 1)
     return stream_jobs.upsert_stream(spark, payloads, _store(spark, "document-upsert-stream", store_dir))
 
 
 def coupon_rate_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each coupon rate row with whether its stored percentage agrees with its counts."""
     return coupon_ops.coupon_rate_check(read_table(spark, tables_dir, "coupon_rates"))
 
 
 def metrics_day_over_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each received metric beside its previous report date's value and the change."""
     return report_ops.metrics_day_over_day(_upserted(spark, tables_dir))
