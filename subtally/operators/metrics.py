@@ -18,10 +18,11 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from subtally.functions.dates import day_lit, parse_report_label, report_date, report_label, run_dates
+from subtally.functions.dates import (day_lit, parse_report_label, report_date, report_label,
+                                      run_dates)
 from subtally.functions.keys import RATE_SUFFIX
-from subtally.operators.coupons import flatten_coupon_keys
 from subtally.operators.churn import churn_columns
+from subtally.operators.coupons import flatten_coupon_keys
 from subtally.operators.signups import flatten_period_keys
 
 METRIC_COLUMNS = ("report_date", "key", "value_long", "value_double")

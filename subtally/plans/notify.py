@@ -4,7 +4,8 @@ Stored layout under ``store_dir``:
 
 * ``quarantine/received_day=<day>/`` - payloads that cannot be imported, with the reason.
 * ``received_metrics/report_date=<date>/`` - the metrics of the winning document of
-  each date (the one received last), with its ``payload_id`` and ``received_at``.
+  each date (the one received last), with its ``payload_id`` and ``received_at``, plus
+  one row with a NULL key that records the winner even when it holds no metrics.
 * ``usage_summary/range_start=<day>/range_end=<day>/`` - the usage summary of a range.
 * ``reports/report_date=<date>/`` - the chat payload ``{"text": message}``.
 """
@@ -98,8 +99,9 @@ def upsert_documents(spark: SparkSession, payloads: DataFrame, store_dir: str) -
 
 def received_metrics(spark: SparkSession, store_dir: str) -> DataFrame:
     """The stored metrics of the winning document of every report date."""
-    return (_stored_or_empty(spark, os.path.join(store_dir, "received_metrics"), RECEIVED_METRICS_SCHEMA)
-            .where(F.col("key").isNotNull()).select(*METRIC_COLUMNS))
+    stored = _stored_or_empty(spark, os.path.join(store_dir, "received_metrics"),
+                              RECEIVED_METRICS_SCHEMA)
+    return stored.where(F.col("key").isNotNull()).select(*METRIC_COLUMNS)
 
 
 def usage_summary_extract(spark: SparkSession, tables_dir: str, start: dt.date | str,
