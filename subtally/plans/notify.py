@@ -81,6 +81,8 @@ def upsert_documents(spark: SparkSession, payloads: DataFrame, store_dir: str) -
             "report_date", F.col("w.payload_id").alias("payload_id"),
             (F.col("s").isNull() | (F.col("w") > F.col("s"))).alias("rewrite")).checkpoint()
         winners = decided.where("rewrite").select("report_date", "payload_id")
+        if winners.isEmpty():
+            return decided.select("report_date")
         won = valid.join(winners, ["report_date", "payload_id"], "left_semi")
         rows = document_rows(won, keep=("payload_id", "received_at"))
         # One marker row (NULL key) per winning document, so a document with no

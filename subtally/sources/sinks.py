@@ -39,8 +39,10 @@ def merge_partitions(spark: SparkSession, rows: DataFrame, path: str, schema: T.
     A stored row with the same ``key_cols`` is replaced, so merging the same
     rows twice changes nothing. The merged partitions are checkpointed into
     the shared folder before they replace the stored ones, so the write never
-    reads the files it overwrites.
+    reads the files it overwrites. Nothing is read or written when ``rows`` is empty.
     """
+    if rows.isEmpty():
+        return
     try:
         stored = read_partitions(spark, path, schema)
     except AnalysisException:
