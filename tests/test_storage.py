@@ -169,3 +169,25 @@ def test_notify_reports_null_total_and_empty_documents(spark, scratch):
                                               os.path.join(scratch, "store")))}
     assert got == {dt.date(2024, 3, 30): "•  Lifetime user total: None",
                    dt.date(2024, 3, 31): "•  Lifetime user total: 0"}
+
+
+def test_streamed_merge_restarts_without_loss(spark, sf001, scratch):
+    source = os.path.join(scratch, "payloads")
+    os.makedirs(source)
+    split_into_files(spark, sf001, "metric_payloads", os.path.join(scratch, "split"), 4)
+    files = sorted(f for f in os.listdir(os.path.join(scratch, "split")) if f.endswith(".parquet"))
+    for name in files[:2]:
+        os.replace(os.path.join(scratch, "split", name), os.path.join(source, name))
+    store = os.path.join(scratch, "store")
+    stream = incremental.read_stream(spark, source, "metric_payloads", "*.parquet", 1)
+    jobs.upsert_stream(spark, stream, store)
+    # The remaining files arrive; the restarted stream resumes from its checkpoint.
+    for name in files[2:]:
+        os.replace(os.path.join(scratch, "split", name), os.path.join(source, name))
+    got = jobs.upsert_stream(spark, incremental.read_stream(spark, source, "metric_payloads", "*.parquet", 1),
+                             store)
+    payloads = read_table(spark, sf001, "metric_payloads")
+    assert as_multiset(got.collect()) == as_multiset(M.metrics_document_upsert(payloads).collect())
+    quarantined = sinks.read_partitions(spark, os.path.join(store, "quarantine"), sinks.QUARANTINE_SCHEMA)
+    assert as_multiset(quarantined.select("payload_id", "received_at", "reason").collect()) == as_multiset(
+        M.payload_quarantine(payloads).collect())
