@@ -188,7 +188,10 @@ def document_rows(parsed: DataFrame, keep: tuple[str, ...] = ("payload_id",)) ->
 
 
 def metrics_from_documents(payloads: DataFrame) -> DataFrame:
-    """Members of every importable payload: ``payload_id, report_date, key, value_long, value_double``."""
+    """Members of every importable payload.
+
+    Columns: ``payload_id``, ``report_date``, ``key``, ``value_long``, ``value_double``.
+    """
     return document_rows(parse_documents(payloads))
 
 

@@ -83,7 +83,10 @@ def first_matching_coupon(metrics: DataFrame) -> DataFrame:
 
 
 def active_user_summary(metrics: DataFrame) -> DataFrame:
-    """One row per report date: ``total, total_active_users, trials_without_coupon, trials_with_coupon``."""
+    """One row per report date with the four report figures.
+
+    Columns: ``total``, ``total_active_users``, ``trials_without_coupon``, ``trials_with_coupon``.
+    """
     per_code = _per_code(metrics)
     code, is_coupon = F.col("coupon_code"), F.col("is_coupon")
     with_coupon = is_coupon & ~F.coalesce(is_no_coupon_spelling(code), F.lit(True))

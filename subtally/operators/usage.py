@@ -33,7 +33,10 @@ def _in_range(start: dt.date | str, end: dt.date | str) -> Column:
 
 
 def dimension_table(groups: DataFrame) -> DataFrame:
-    """One row per entry of each group's list: ``feature_group, list_position`` (from 1), ``feature_id``."""
+    """One row per entry of each group's list.
+
+    Columns: ``feature_group``, ``list_position`` (from 1) and ``feature_id``.
+    """
     return groups.select("feature_group", F.posexplode("feature_ids").alias("pos", "feature_id")).select(
         "feature_group", (F.col("pos") + 1).cast("int").alias("list_position"), "feature_id")
 

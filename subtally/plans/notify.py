@@ -134,10 +134,11 @@ def daily_report_notify(spark: SparkSession, tables_dir: str, start: dt.date | s
     metrics = received_metrics(spark, store_dir).join(covered, "report_date", "left_semi")
     # A covered date whose document holds no metrics still gets a report, all figures 0.
     found = active_user_summary(metrics).withColumn("found", F.lit(True))
+    figures = ("total", "total_active_users", "trials_without_coupon", "trials_with_coupon")
+    missing = F.col("found").isNull()
     summary = covered.join(found, "report_date", "left").select(
-        "report_date", *[F.when(F.col("found").isNull(), F.lit(0)).otherwise(F.col(c)).cast("long").alias(c)
-                         for c in ("total", "total_active_users", "trials_without_coupon",
-                                   "trials_with_coupon")])
+        "report_date",
+        *[F.when(missing, F.lit(0)).otherwise(F.col(c)).cast("long").alias(c) for c in figures])
     reports_path = os.path.join(store_dir, "reports")
     write_report(report_message(summary), reports_path)
     return (read_report(spark, reports_path).join(covered, "report_date", "left_semi")

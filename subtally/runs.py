@@ -61,7 +61,7 @@ def daily_metrics_extract(spark: SparkSession, tables_dir: str, as_of: dt.date =
 
 def daily_report_notify(spark: SparkSession, tables_dir: str, start: dt.date = USAGE_START,
                         end: dt.date = USAGE_END, store_dir: str | None = None) -> DataFrame:
-    """Import received documents and store usage summary and reports; return each covered date's message."""
+    """Import received documents, store usage summary and reports; return each covered date's message."""
     store = _store(spark, "report-notify", store_dir)
     return notify.daily_report_notify(spark, tables_dir, start, end, store)
 
@@ -82,7 +82,7 @@ def metrics_backfill(spark: SparkSession, tables_dir: str, first: dt.date = HIST
 
 def metrics_document_upsert(spark: SparkSession, tables_dir: str,
                             store_dir: str | None = None) -> DataFrame:
-    """Merge received documents into the stored metrics; return the latest document's metrics per date."""
+    """Merge received documents into stored metrics; return the latest document's metrics per date."""
     store = _store(spark, "document-upsert", store_dir)
     notify.upsert_documents(spark, read_table(spark, tables_dir, "metric_payloads"), store)
     return notify.received_metrics(spark, store)
@@ -102,7 +102,7 @@ def scan_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_metrics_json(spark: SparkSession, tables_dir: str, as_of: dt.date = RUN_DATE,
                        store_dir: str | None = None) -> DataFrame:
-    """Store run date ``as_of``'s metric document as JSON Lines by report date; return what is read back."""
+    """Store run date ``as_of``'s metric document as JSON Lines; return what is read back."""
     path = os.path.join(_store(spark, "metrics-json", store_dir), "documents")
     tables = read_tables(spark, tables_dir, *SUBSCRIPTION_TABLES)
     sinks.write_metrics_json(metric_ops.metrics_to_documents(extract.metrics_at(tables, as_of)), path)
@@ -411,7 +411,8 @@ def signups_by_coupon_stream(spark: SparkSession, tables_dir: str, as_of: dt.dat
 def metrics_document_upsert_stream(spark: SparkSession, tables_dir: str,
                                    store_dir: str | None = None) -> DataFrame:
     """Received documents merged batch by batch from a stream; returns the stored metrics."""
-    payloads = incremental.read_stream(spark, tables_dir, "metric_payloads", "metric_payloads.parquet", 1)
+    payloads = incremental.read_stream(spark, tables_dir, "metric_payloads",
+                                       "metric_payloads.parquet", 1)
     return stream_jobs.upsert_stream(spark, payloads, _store(spark, "document-upsert-stream", store_dir))
 
 
