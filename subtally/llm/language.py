@@ -23,7 +23,8 @@ SAMPLE_CHARS = 400
 PASSAGE_BYTES = 4096
 MIN_MARGIN = 0.02
 UNDETERMINED = "und"
-_LEVEL = 1
+# Short matches count, as texts are short and words recur in parts.
+_SEARCH = {"min_match": 4, "strategy": zstandard.STRATEGY_LAZY, "search_log": 4, "hash_log": 17, "chain_log": 17, "window_log": 19}
 
 
 def train(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> dict[str, bytes]:
@@ -78,8 +79,9 @@ def identify(docs: DataFrame, dictionaries: dict[str, bytes], min_margin: float
 @lru_cache(maxsize=256)
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     raw = zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    raw.precompute_compress(level=_LEVEL)
-    return zstandard.ZstdCompressor(level=_LEVEL, dict_data=raw, write_content_size=False)
+    settings = zstandard.ZstdCompressionParameters(write_content_size=False, **_SEARCH)
+    raw.precompute_compress(compression_params=settings)
+    return zstandard.ZstdCompressor(dict_data=raw, compression_params=settings)
 
 
 def _sizes(text: bytes, compressors: list[zstandard.ZstdCompressor]) -> np.ndarray:

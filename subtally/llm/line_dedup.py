@@ -52,16 +52,21 @@ def dedup_lines(docs: DataFrame, threshold: float = THRESHOLD, min_words: int =
 def similar_lines(lines: DataFrame, threshold: float) -> DataFrame:
     """Pairs ``a < b`` of the ``key`` of different lines whose ``words`` are similar."""
     ordered = lines.select("key", _rare_first(F.col("words"), _frequencies(lines)).alias("tokens"))
+    ordered = ordered.withColumn("bits", F.aggregate("tokens", F.lit(0).cast("long"), lambda bits, token: bits.bitwiseOR(
+        F.call_function("shiftleft", F.lit(1).cast("long"), (token % 64).cast("int")))))
     size, place = F.size("tokens"), F.col("place")
-    prefix = ordered.select("key", size.alias("size"), F.posexplode(F.slice(
+    prefix = ordered.select("key", "bits", size.alias("size"), F.posexplode(F.slice(
         "tokens", 1, size - F.ceil(size * F.lit(threshold)).cast("int") + 1)).alias("place", "token"))
-    prefix = prefix.groupBy("token", "key").agg(F.any_value("size").alias("size"), F.any_value(place).alias("place"))
-    a, b = (prefix.select("token", *[F.col(c).alias(f"{c}_{side}") for c in ("key", "size", "place")]) for side in "ab")
+    prefix = prefix.groupBy("token", "key").agg(
+        F.any_value("size").alias("size"), F.any_value(place).alias("place"), F.any_value("bits").alias("bits"))
+    a, b = (prefix.select("token", *[F.col(c).alias(f"{c}_{side}") for c in ("key", "size", "place", "bits")]) for side in "ab")
     shared = F.least(F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b"))  # from this word on
+    sizes = F.col("size_a") + F.col("size_b")
     pairs = a.join(b, "token").where(
         (F.col("key_a") < F.col("key_b"))
         & (F.least("size_a", "size_b") >= F.greatest("size_a", "size_b") * threshold)
-        & (shared * (1 + threshold) >= (F.col("size_a") + F.col("size_b")) * threshold - 1e-9))
+        & (shared * (1 + threshold) >= sizes * threshold - 1e-9)
+        & (F.bit_count(F.col("bits_a").bitwiseXOR(F.col("bits_b"))) * (1 + threshold) <= sizes * (1 - threshold) + 1e-9))
     pairs = stored(pairs.select("key_a", "key_b").distinct(), "pairs")
     wanted = pairs.select(F.explode(F.array("key_a", "key_b")).alias("key")).distinct()
     words = stored(lines.select("key", "words").join(wanted, "key", "left_semi").groupBy("key").agg(
