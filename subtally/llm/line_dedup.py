@@ -30,9 +30,7 @@ def dedup_lines(docs: DataFrame, threshold: float = THRESHOLD, min_words: int =
     text stays null. Rows without a ``doc_id`` are left as they are, and rows
     that share one lose the lines at the same places.
     """
-    lines = docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
-    lines = lines.withColumn("words", F.array_distinct(F.split("content", " "))).where(F.size("words") >= min_words)
-    lines = lines.withColumn("key", F.xxhash64("content", F.length("content")))
+    lines = _lines(docs).where(F.size("words") >= min_words)
     places = stored(lines.select("doc_id", "line", "key"), "lines")
     first = places.groupBy("key").agg(F.min(F.struct("doc_id", "line")).alias("first"))
     similar = stored(similar_lines(lines, threshold), "similar")
@@ -51,35 +49,47 @@ def dedup_lines(docs: DataFrame, threshold: float = THRESHOLD, min_words: int =
 
 def similar_lines(lines: DataFrame, threshold: float) -> DataFrame:
     """Pairs ``a < b`` of the ``key`` of different lines whose ``words`` are similar."""
-    ordered = lines.select("key", _rare_first(F.col("words"), _frequencies(lines)).alias("tokens"))
-    ordered = ordered.withColumn("bits", F.aggregate("tokens", F.lit(0).cast("long"), lambda bits, token: bits.bitwiseOR(
-        F.call_function("shiftleft", F.lit(1).cast("long"), (token % 64).cast("int")))))
+    ordered = lines.select("key", _bits(F.col("words")).alias("bits"), _rare_first(F.col("words"), _frequencies(lines)).alias("tokens"))
     size, place = F.size("tokens"), F.col("place")
     prefix = ordered.select("key", "bits", size.alias("size"), F.posexplode(F.slice(
         "tokens", 1, size - F.ceil(size * F.lit(threshold)).cast("int") + 1)).alias("place", "token"))
     prefix = prefix.groupBy("token", "key").agg(
         F.any_value("size").alias("size"), F.any_value(place).alias("place"), F.any_value("bits").alias("bits"))
     a, b = (prefix.select("token", *[F.col(c).alias(f"{c}_{side}") for c in ("key", "size", "place", "bits")]) for side in "ab")
-    shared = F.least(F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b"))  # from this word on
     sizes = F.col("size_a") + F.col("size_b")
+    shared = F.least(F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b"))  # from this word on
+    differing = F.bit_count(F.col("bits_a").bitwiseXOR(F.col("bits_b")))
     pairs = a.join(b, "token").where(
         (F.col("key_a") < F.col("key_b"))
         & (F.least("size_a", "size_b") >= F.greatest("size_a", "size_b") * threshold)
         & (shared * (1 + threshold) >= sizes * threshold - 1e-9)
-        & (F.bit_count(F.col("bits_a").bitwiseXOR(F.col("bits_b"))) * (1 + threshold) <= sizes * (1 - threshold) + 1e-9))
+        & (differing * (1 + threshold) <= sizes * (1 - threshold) + 1e-9))
     pairs = stored(pairs.select("key_a", "key_b").distinct(), "pairs")
     wanted = pairs.select(F.explode(F.array("key_a", "key_b")).alias("key")).distinct()
-    words = stored(lines.select("key", "words").join(wanted, "key", "left_semi").groupBy("key").agg(
-        F.any_value("words").alias("words")), "words")
+    words = stored(lines.select("key", "words").join(wanted, "key", "left_semi").dropDuplicates(["key"]), "words")
     both = F.size(F.array_intersect("words_a", "words_b"))
     return pairs.join(words.toDF("key_a", "words_a"), "key_a").join(words.toDF("key_b", "words_b"), "key_b").where(
         both >= (F.size("words_a") + F.size("words_b") - both) * threshold).select(
         F.col("key_a").alias("a"), F.col("key_b").alias("b"))
 
 
+def _lines(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``line`` (its place), ``words`` (hashes of its different words) and ``key`` (a hash of its text) of every line."""
+    lines = docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
+    words = F.array_distinct(F.transform(F.split("content", " "), lambda word: F.xxhash64(word)))
+    return lines.select("doc_id", "line", words.alias("words"), F.xxhash64("content").alias("key"))
+
+
+def _bits(words: Column) -> Column:
+    """A map with a bit set for each word: lines differ in at least as many words as their maps in bits."""
+    bit = F.lit(1).cast("long")
+    return F.aggregate(words, F.lit(0).cast("long"), lambda bits, word: bits.bitwiseOR(
+        F.call_function("shiftleft", bit, F.pmod(word, F.lit(64)).cast("int"))))
+
+
 def _frequencies(lines: DataFrame) -> Column:
     """How many lines hold a word, by hash slot: a constant array of ``_SLOTS`` numbers whatever the corpus."""
-    slot = F.pmod(F.xxhash64("word"), F.lit(_SLOTS))
+    slot = F.pmod("word", F.lit(_SLOTS))
     counts = dict(lines.select(F.explode("words").alias("word")).groupBy(slot.alias("slot")).count().collect())
     return F.split(F.lit(",".join(str(counts.get(k, 0)) for k in range(_SLOTS))), ",").cast("array<long>")
 
@@ -87,7 +97,6 @@ def _frequencies(lines: DataFrame) -> Column:
 def _rare_first(words: Column, frequencies: Column) -> Column:
     """A number for each word, in ascending order; frequent words have the larger numbers."""
     def number(word: Column) -> Column:
-        code = F.xxhash64(word)
-        frequency = F.get(frequencies, F.pmod(code, F.lit(_SLOTS)).cast("int"))
-        return F.shiftleft(F.least(frequency, F.lit((1 << 27) - 1)), 36).bitwiseOR(F.shiftrightunsigned(code, 28))
+        frequency = F.get(frequencies, F.pmod(word, F.lit(_SLOTS)).cast("int"))
+        return F.shiftleft(F.least(frequency, F.lit((1 << 27) - 1)), 36).bitwiseOR(F.shiftrightunsigned(word, 28))
     return F.sort_array(F.transform(words, number))

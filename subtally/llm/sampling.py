@@ -15,13 +15,13 @@ taken for one another.
 
 from __future__ import annotations
 
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 
 from subtally.llm.hashing import mix
 
-TERM_SLOTS = 1 << 16
+TERM_SLOTS = 1 << 15
 _ROWS_AT_ONCE = 2048
 
 
@@ -33,7 +33,11 @@ class WeightedSampler:
         self._r = draws.standard_gamma(2.0, shape, np.float32) + np.float32(1e-6)
         self._log_c = np.log(draws.standard_gamma(2.0, shape, np.float32) + np.float32(1e-30))
         self._b = draws.random(shape, np.float32)
-        self._unit = self._log_c - self._r * (1 - self._b)  # the key at weight 1, whose level is 0
+
+    @cached_property
+    def _unit(self) -> np.ndarray:
+        """The keys at weight 1, whose level is 0."""
+        return self._log_c - self._r * (1 - self._b)
 
     def sample(self, terms: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
         """One 64-bit value per sample for distinct ``terms`` in ascending order; ``weights`` are 1 if left out."""

@@ -8,9 +8,11 @@ whole-text encoding in the tests.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from functools import lru_cache
 
-KEPT_WORDS = 1 << 19
+KEPT_WORDS = 400_000
+_TEXT_CHARS = 1 << 20
 _CUT = "\0"
 
 
@@ -26,22 +28,31 @@ class TextEncoder:
         self._drops_space = drops_space
         self._ids: dict[str, bytes | None] = {}
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
+    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; null is an empty text."""
-        pieces = [self._pieces(text or "") for text in texts]
+        at = 0
+        while at < len(texts):  # some texts at a time, as their words take far more memory than they do
+            end, size = at, 0
+            while end < len(texts) and size < _TEXT_CHARS:
+                size += len(texts[end] or "")
+                end += 1
+            yield from self._encode([text or "" for text in texts[at:end]])
+            at = end
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        pieces = [self._pieces(text) for text in texts]
         known = self._ids
         missing = list({piece for text in pieces for piece in text if piece not in known})
-        new = dict(zip(missing, self._encoded(missing), strict=True))
+        known.update(zip(missing, self._encoded(missing), strict=True))
         if not self._drops_space:
-            new.update({piece: None for piece in missing if _joins_space(piece)})
-        if len(known) + len(new) <= KEPT_WORDS:
-            known.update(new)
-        else:  # the words met first are the frequent ones and stay
-            known = known | new
+            known.update({piece: None for piece in missing if _joins_space(piece)})
         out = []
         for text, parts in zip(texts, pieces, strict=True):
             ids = [known[part] for part in parts]
-            out.append(self._encoded([text or ""])[0] if None in ids else b"".join(ids))
+            out.append(self._encoded([text])[0] if None in ids else b"".join(ids))
+        if len(known) > KEPT_WORDS:  # the words met first are the frequent ones and stay
+            for piece in missing:
+                del known[piece]
         return out
 
     def _pieces(self, text: str) -> list[str]:
