@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from subtally.llm.hashing import windows, words
+from subtally.llm.hashing import small, windows, words
 
 ERROR_RATE = 0.1
 MIN_ITEM_WORDS = 8
@@ -143,7 +143,7 @@ class _Finder:
 def _matches(block: list[tuple[int, np.ndarray]], error_rate: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         finder = _Finder(block, error_rate)
-        for batch in batches:
+        for batch in small(batches):
             doc_ids = batch["doc_id"].to_pylist()
             yield pa.RecordBatch.from_pylist(
                 [{"doc_id": doc_ids[doc], "item_id": item_id, "start_word": start, "n_words": size, "errors": errors}
@@ -156,7 +156,7 @@ def _matches(block: list[tuple[int, np.ndarray]], error_rate: float) -> Callable
 def _clean(block: list[tuple[int, np.ndarray]], error_rate: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         finder = _Finder(block, error_rate)
-        for batch in batches:
+        for batch in small(batches):
             kept = np.ones(len(batch), bool)
             kept[[doc for doc, _ in finder.find(batch["text"])]] = False
             yield batch.filter(pa.array(kept))

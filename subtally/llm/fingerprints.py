@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from subtally.llm.hashing import windows, words
+from subtally.llm.hashing import small, windows, words
 from subtally.llm.sampling import sampler
 
 SAMPLES = 128
@@ -45,7 +45,7 @@ def add_fingerprints(docs: DataFrame, columns: dict[str, str]) -> DataFrame:
     schema = ", ".join([f"`{name}` {kind}" for name, kind in docs.select(*kept).dtypes] + [f"{new} string" for new in columns.values()])
 
     def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches, next(iter(columns))):
             yield pa.RecordBatch.from_arrays(
                 [batch[name] for name in kept] + [fingerprints(batch[name]) for name in columns], kept + list(columns.values()))
     return docs.mapInArrow(added, schema)

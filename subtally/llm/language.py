@@ -18,6 +18,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from subtally.llm.hashing import small
+
 SAMPLE_ROWS = 400
 SAMPLE_CHARS = 400
 PASSAGE_BYTES = 4096
@@ -57,7 +59,7 @@ def identify(docs: DataFrame, dictionaries: dict[str, bytes], min_margin: float
     def identified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         langs = list(dictionaries)
         compressors = [_compressor(dictionaries[lang]) for lang in langs]
-        for batch in batches:
+        for batch in small(batches):
             found, margins = [], []
             for text in batch["text"].to_pylist():
                 if not langs or not text or not any(map(str.isalpha, text)):

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from subtally.llm.hashing import mix, windows, words
+from subtally.llm.hashing import mix, small, windows, words
 from subtally.llm.sampling import sampler
 from subtally.llm.storage import stored
 
@@ -79,7 +79,7 @@ def word_rarity(docs: DataFrame) -> np.ndarray:
 
 def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(WORD_SLOTS + 1, np.int64)
-    for batch in batches:
+    for batch in small(batches):
         codes, at = words(batch["text"])
         slots = (codes & np.uint64(WORD_SLOTS - 1)).astype(np.int64)
         for k in range(len(batch)):
@@ -109,7 +109,7 @@ def _sketch(rarity: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         samples = sampler(BANDS * SAMPLES_PER_BAND)
         band = np.arange(BANDS, dtype=np.uint64)
-        for batch in batches:
+        for batch in small(batches):
             bands = []
             for terms, weights in _shingles(batch["text"], rarity):
                 if len(terms):
@@ -128,7 +128,7 @@ def _sketch(rarity: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator
 
 def _vectors(rarity: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches):
             found = list(_shingles(batch["text"], rarity))
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array([t.tobytes() for t, _ in found], pa.binary()),

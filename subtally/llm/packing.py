@@ -20,6 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from subtally.llm.hashing import small
 from subtally.llm.storage import stored
 from subtally.llm.tokens import encoder
 
@@ -104,7 +105,7 @@ def _pieces(tokenizer: str, end_id: int, capacity: int) -> Callable[[Iterator[pa
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, ranks = TaskContext.get().partitionId(), defaultdict(int)
         end = np.array([end_id], "<u4").tobytes()
-        for batch in batches:
+        for batch in small(batches):
             rows = []
             encoded = encoder(tokenizer, True).encode(batch["text"].to_pylist())
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded, strict=True):
@@ -123,7 +124,7 @@ def _pieces(tokenizer: str, end_id: int, capacity: int) -> Callable[[Iterator[pa
 
 def _placed(places: dict[int, np.ndarray]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches):
             length, rank = batch["length"].to_numpy(), batch["rank"].to_numpy()
             sequence, offset = np.zeros(len(batch), np.int64), np.zeros(len(batch), np.int64)
             order = np.argsort(length, kind="stable")

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from subtally.llm.hashing import mix, windows, words
+from subtally.llm.hashing import mix, small, windows, words
 from subtally.llm.storage import stored
 
 LABELLED_ROWS = 20_000
@@ -73,7 +73,7 @@ def fit(docs: DataFrame, labels: DataFrame, labelled_rows: int = LABELLED_ROWS)
 def select(docs: DataFrame, model: Resampler) -> DataFrame:
     """The rows of ``docs`` that the sample holds, with all their columns. A null or empty text has weight 0."""
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches):
             noisy = model.weights(batch["text"]) + gumbel(batch["doc_id"])
             yield batch.filter(pa.array(noisy >= model.smallest))
     return docs.mapInArrow(kept, docs.schema)
@@ -132,7 +132,7 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     raw, target = np.zeros(_SLOTS + 1, np.int64), np.zeros(_SLOTS + 1, np.int64)
-    for batch in batches:
+    for batch in small(batches):
         slots, at = _terms(batch["text"])
         good = (batch["quality"].fill_null(0).to_numpy() == 1) & batch["fitted"].fill_null(False).to_numpy(zero_copy_only=False)
         raw += np.bincount(slots, minlength=_SLOTS + 1)
@@ -143,7 +143,7 @@ def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _weighed(model: Resampler) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def weighed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches):
             weight = model.weights(batch["text"])
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], batch["quality"], batch["fitted"], pa.array(weight), pa.array(weight + gumbel(batch["doc_id"]))],

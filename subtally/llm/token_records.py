@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subtally.llm.files import opened, read_files
+from subtally.llm.hashing import small
 from subtally.llm.tokens import encoder
 
 _DATA, _DATA_BYTES = "<qB", 9
@@ -116,7 +117,7 @@ def _written(path: str, tokenizer: str, end_id: int) -> Callable[[Iterator[pa.Re
         part, offset, target = TaskContext.get().partitionId(), 0, None
         file = f"{path}/data/part-{part:05d}-{uuid.uuid4().hex}.records"
         end = np.array([end_id], "<u4").tobytes()
-        for batch in batches:
+        for batch in small(batches):
             if target is None:
                 target = opened(file, write=True)
             offsets, lengths = [], []

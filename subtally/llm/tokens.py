@@ -11,7 +11,7 @@ import os
 from collections.abc import Iterator
 from functools import lru_cache
 
-KEPT_WORDS = 400_000
+KEPT_WORDS = 300_000
 _TEXT_CHARS = 1 << 20
 _CUT = "\0"
 

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from subtally.llm.hashing import subwords
+from subtally.llm.hashing import small, subwords
 
 TRAINING_ROWS = 3000
 TRAINING_CHARS = 8000
@@ -112,7 +112,7 @@ def fit(texts: pa.Array, toxic: np.ndarray) -> Classifier:
 def score(docs: DataFrame, model: Classifier) -> DataFrame:
     """``doc_id`` and ``toxicity`` (0 to 1) of every row of ``docs``; a null or empty text has the lowest score."""
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches):
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(model.scores(batch["text"]))], ["doc_id", "toxicity"])
     return docs.select("doc_id", "text").mapInArrow(scored, "doc_id long, toxicity double")
 
