@@ -56,7 +56,8 @@ def small(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[p
         part = np.cumsum(lengths, dtype=np.int64) // BATCH_BYTES
         edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(batch)]
         for lo, hi in zip(edges[:-1], edges[1:], strict=True):
-            yield batch.slice(lo, hi - lo)
+            if hi > lo:
+                yield batch.slice(lo, hi - lo)
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
