@@ -66,7 +66,8 @@ def similar_lines(lines: DataFrame, threshold: float) -> DataFrame:
         & (differing * (1 + threshold) <= sizes * (1 - threshold) + 1e-9))
     pairs = stored(pairs.select("key_a", "key_b").distinct(), "pairs")
     wanted = pairs.select(F.explode(F.array("key_a", "key_b")).alias("key")).distinct()
-    words = stored(lines.select("key", "words").join(wanted, "key", "left_semi").dropDuplicates(["key"]), "words")
+    codes = F.transform("words", lambda word: F.shiftright(word, 32).cast("int"))  # enough to tell the words of two lines apart
+    words = stored(lines.select("key", codes.alias("words")).join(wanted, "key", "left_semi").dropDuplicates(["key"]), "words")
     both = F.size(F.array_intersect("words_a", "words_b"))
     return pairs.join(words.toDF("key_a", "words_a"), "key_a").join(words.toDF("key_b", "words_b"), "key_b").where(
         both >= (F.size("words_a") + F.size("words_b") - both) * threshold).select(
