@@ -65,8 +65,8 @@ def report_label(d: Column) -> Column:
 
 
 def parse_report_label(text: Column) -> Column:
-    """Inverse of ``report_label``: NULL unless the text is exactly MM/DD/YYYY naming a real date."""
-    shaped = text.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$")
+    """Inverse of ``report_label``: NULL unless the text is exactly MM/DD/YYYY naming a real date (year 1 or later)."""
+    shaped = text.rlike(r"^[0-9]{2}/[0-9]{2}/(?!0000)[0-9]{4}$")
     return F.when(shaped, F.try_to_date(text, "MM/dd/yyyy"))
 
 

@@ -74,7 +74,8 @@ def filter_trailing_period(churn: DataFrame, as_of: dt.date | str) -> DataFrame:
     d = F.col("status_date")
     tags = F.array(F.when(in_period(d, week_start(run), run), F.lit("week")),
                    F.when(in_period(d, month_start(run), run), F.lit("month")))
-    return churn.select(F.explode(F.filter(tags, lambda t: t.isNotNull())).alias("period"),
+    in_reach = churn.where((d >= F.least(week_start(run), month_start(run))) & (d < run))
+    return in_reach.select(F.explode(F.filter(tags, lambda t: t.isNotNull())).alias("period"),
                         "email", "status", "status_date")
 
 

@@ -153,13 +153,15 @@ def parse_documents(payloads: DataFrame, body_col: str = "body") -> DataFrame:
     * ``bad_value`` - another member is neither a number nor null, or is not a
       64-bit integer under a key that does not end in ``_conversion_rate``.
 
-    The body is parsed with a trailing ``,0`` inside a JSON array, so text
-    after the object (which a lenient parser would skip) makes it malformed.
+    The body is parsed with a trailing ``,0`` inside a JSON array, and again
+    inside an object. Text after the body, which a lenient parser would skip,
+    breaks one of the two.
     """
     body = F.col(body_col)
     wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit(",0]")))
     items = F.try_variant_get(wrapped, "$", "array<variant>")
-    members = F.when(F.size(items) == 2, F.try_variant_get(F.get(items, 0), "$", "map<string,variant>"))
+    enclosed = F.try_parse_json(F.concat(F.lit('{"body":'), body, F.lit(',"end":0}')))
+    members = F.when((F.size(items) == 2) & enclosed.isNotNull(), F.try_variant_get(F.get(items, 0), "$", "map<string,variant>"))
     parsed = payloads.withColumn("members", members)
     rd_value = F.col("members")[REPORT_DATE_MEMBER]
     rd_text = F.when(F.schema_of_variant(rd_value) == "STRING",

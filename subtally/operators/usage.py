@@ -84,11 +84,11 @@ def join_segment_members(events: DataFrame, members: DataFrame, start: dt.date |
     receives all of its events. Other visitors join on ``visitor_id`` alone.
     """
     in_range = events.where(_in_range(start, end))
-    # Bucket by a hash of the whole exported row, so retries place rows identically.
-    row_hash = F.xxhash64(*[F.col(c) for c in in_range.columns])
+    # Bucket by a hash of the exported row's own values, so retries place rows identically.
+    row_hash = F.xxhash64(*[c for c in ("page_id", "day", "num_events", "loaded_at") if c in events.columns])
     scoped = in_range.select("visitor_id", "page_id", "day", "num_events", row_hash.alias("row_hash"))
-    total = scoped.count()
     per_visitor = scoped.groupBy("visitor_id").agg(F.count(F.lit(1)).alias("n"))
+    total = per_visitor.agg(F.sum("n")).first()[0] or 0
     hot = per_visitor.where(F.col("n") * spread > F.lit(total)).select(
         "visitor_id", F.ceil(F.col("n") * spread / F.lit(max(total, 1))).cast("int").alias("buckets"))
     hot = F.broadcast(hot)

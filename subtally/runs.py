@@ -375,44 +375,48 @@ def date_epoch_ms(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- streaming jobs ----------------------------------------------------------------
 
 def page_views_by_segment_stream(spark: SparkSession, tables_dir: str, start: dt.date = USAGE_START,
-                                 end: dt.date = USAGE_END, state_dir: str | None = None) -> DataFrame:
+                                 end: dt.date = USAGE_END, state_dir: str | None = None,
+                                 files_per_batch: int | None = None) -> DataFrame:
     """Page views per segment and page, kept current from streamed page events."""
     t = _usage(spark, tables_dir)
-    events = incremental.read_stream(spark, tables_dir, "page_events", "page_events.parquet", 1)
+    events = incremental.stream_table(spark, tables_dir, "page_events", files_per_batch)
     return stream_jobs.page_views_stream(spark, events, t["segment_members"], t["audience_segments"],
                                          t["app_pages"], start, end,
                                          _store(spark, "page-views-stream", state_dir))
 
 
 def feature_group_clicks_stream(spark: SparkSession, tables_dir: str, start: dt.date = USAGE_START,
-                                end: dt.date = USAGE_END, state_dir: str | None = None) -> DataFrame:
+                                end: dt.date = USAGE_END, state_dir: str | None = None,
+                                files_per_batch: int | None = None) -> DataFrame:
     """Clicks per segment and feature group, kept current from streamed feature events."""
     t = _usage(spark, tables_dir)
-    events = incremental.read_stream(spark, tables_dir, "feature_events", "feature_events.parquet", 1)
+    events = incremental.stream_table(spark, tables_dir, "feature_events", files_per_batch)
     return stream_jobs.feature_group_clicks_stream(
         spark, events, t["segment_members"], t["audience_segments"], t["feature_groups"], start, end,
         _store(spark, "group-clicks-stream", state_dir))
 
 
 def churn_by_period_stream(spark: SparkSession, tables_dir: str, as_of: dt.date = RUN_DATE,
-                           state_dir: str | None = None) -> DataFrame:
+                           state_dir: str | None = None,
+                           files_per_batch: int | None = None) -> DataFrame:
     """The churn counts, kept current from streamed status records."""
-    records = incremental.read_stream(spark, tables_dir, "signup_churn", "signup_churn.parquet", 1)
+    records = incremental.stream_table(spark, tables_dir, "signup_churn", files_per_batch)
     return stream_jobs.churn_stream(spark, records, as_of, _store(spark, "churn-stream", state_dir))
 
 
 def signups_by_coupon_stream(spark: SparkSession, tables_dir: str, as_of: dt.date = RUN_DATE,
-                             state_dir: str | None = None) -> DataFrame:
+                             state_dir: str | None = None,
+                             files_per_batch: int | None = None) -> DataFrame:
     """The signup splits, kept current from streamed signups."""
-    signups = incremental.read_stream(spark, tables_dir, "trial_signups", "trial_signups.parquet", 1)
+    signups = incremental.stream_table(spark, tables_dir, "trial_signups", files_per_batch)
     return stream_jobs.signups_stream(spark, signups, as_of, _store(spark, "signups-stream", state_dir))
 
 
 def metrics_document_upsert_stream(spark: SparkSession, tables_dir: str,
-                                   store_dir: str | None = None) -> DataFrame:
+                                   store_dir: str | None = None,
+                                   files_per_batch: int | None = None) -> DataFrame:
     """Received documents merged batch by batch from a stream; returns the stored metrics."""
-    payloads = incremental.read_stream(spark, tables_dir, "metric_payloads",
-                                       "metric_payloads.parquet", 1)
+    payloads = incremental.stream_table(spark, tables_dir, "metric_payloads", files_per_batch)
     return stream_jobs.upsert_stream(spark, payloads, _store(spark, "document-upsert-stream", store_dir))
 
 

@@ -1,7 +1,7 @@
 """Exactly-once incremental aggregation with ``foreachBatch``.
 
-Each micro-batch is reduced to a small partial result (per segment and item,
-per email, or per period) and stored under ``batch_id=<n>`` with dynamic
+Each micro-batch is reduced to a small partial result (per segment, item and
+day, per distinct record, or per day) and stored under ``batch_id=<n>`` with dynamic
 partition overwrite. The stream's checkpoint records which input files make up
 each batch, so a batch replayed after a stop is the same input and simply
 rewrites its own partition: nothing is lost and nothing counts twice. The
@@ -41,6 +41,14 @@ def read_stream(spark: SparkSession, source_dir: str, name: str, file_glob: str
     return reader.parquet(source_dir)
 
 
+def stream_table(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream table ``name`` of ``tables_dir``, whether ``<name>.parquet`` is a folder of files or one file."""
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(f"{tables_dir}/{name}.parquet")
+
+
 def store_partials(stream: DataFrame, partial: Callable[[DataFrame], DataFrame], state_dir: str,
                    until_caught_up: bool = True) -> None:
     """Run ``stream`` and store ``partial(batch)`` of every micro-batch under ``state_dir``.

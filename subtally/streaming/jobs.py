@@ -1,7 +1,8 @@
 """Streaming jobs whose final results equal the batch jobs over the same rows.
 
 Each job has a ``partial`` function for one micro-batch and a ``merge``
-function over the stored partials; ``store_partials`` runs them.
+function over the stored partials; ``store_partials`` runs them. Partials hold
+days, not periods, so one state folder answers for any run date or date range.
 """
 
 from __future__ import annotations
@@ -13,27 +14,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from subtally.operators.churn import (COUNTED_STATUSES, churn_conditions, churn_columns,
-                                      filter_known_identity)
-from subtally.operators.signups import SIGNUP_PERIODS, period_conditions, period_row
+from subtally.functions.dates import day_lit
+from subtally.operators.churn import churn_by_period, filter_known_identity
+from subtally.operators.signups import (SIGNUP_PERIODS, period_conditions, period_row,
+                                        signups_by_coupon_daily)
 from subtally.operators.usage import (dimension_table, join_dimension_grid, segment_item_totals)
-from subtally.functions.keys import without_coupon
+from subtally.sources.tables import SCHEMAS
 from subtally.streaming.incremental import read_partials, store_partials
 
 _CELL = T.StructType([T.StructField("segment_id", T.StringType()),
-                      T.StructField("item", T.StringType()), T.StructField("n", T.LongType())])
+                      T.StructField("item", T.StringType()), T.StructField("day", T.DateType()),
+                      T.StructField("n", T.LongType())])
 
 
-def _cell_partial(members: DataFrame, segments: DataFrame, items: DataFrame, item_col: str,
-                  start: dt.date | str, end: dt.date | str):
+def _cell_partial(members: DataFrame, segments: DataFrame, items: DataFrame, item_col: str):
     def partial(batch: DataFrame) -> DataFrame:
-        totals = segment_item_totals(batch, members, item_col, items, segments, start, end)
-        return totals.select("segment_id", F.col(item_col).alias("item"), F.col("n").cast("long"))
+        totals = segment_item_totals(batch, members, item_col, items, segments, by_day=True)
+        return totals.select("segment_id", F.col(item_col).alias("item"), "day", F.col("n").cast("long"))
     return partial
 
 
-def _cell_totals(spark: SparkSession, state_dir: str) -> DataFrame:
-    return read_partials(spark, state_dir, _CELL).groupBy("segment_id", "item").agg(
+def _cell_totals(spark: SparkSession, state_dir: str, start: dt.date | str, end: dt.date | str) -> DataFrame:
+    in_range = F.col("day").between(day_lit(start), day_lit(end))
+    return read_partials(spark, state_dir, _CELL).where(in_range).groupBy("segment_id", "item").agg(
         F.sum("n").alias("n"))
 
 
@@ -42,9 +45,9 @@ def page_views_stream(spark: SparkSession, page_events: DataFrame, members: Data
                       end: dt.date | str, state_dir: str) -> DataFrame:
     """Page views per configured segment and page from streamed page events, zero-filled."""
     store_partials(page_events,
-                   _cell_partial(members, segments, pages.select("page_id"), "page_id", start, end),
+                   _cell_partial(members, segments, pages.select("page_id"), "page_id"),
                    state_dir)
-    totals = _cell_totals(spark, state_dir).withColumnRenamed("item", "page_id")
+    totals = _cell_totals(spark, state_dir, start, end).withColumnRenamed("item", "page_id")
     return (join_dimension_grid(segments, pages).join(totals, ["segment_id", "page_id"], "left")
             .select("segment", "page", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("views")))
 
@@ -57,9 +60,9 @@ def feature_group_clicks_stream(spark: SparkSession, feature_events: DataFrame,
     entries = dimension_table(groups).select("feature_group", "feature_id")
     store_partials(feature_events,
                    _cell_partial(members, segments, entries.select("feature_id"),
-                                 "feature_id", start, end),
+                                 "feature_id"),
                    state_dir)
-    totals = _cell_totals(spark, state_dir).withColumnRenamed("item", "feature_id")
+    totals = _cell_totals(spark, state_dir, start, end).withColumnRenamed("item", "feature_id")
     per_group = (totals.join(entries, "feature_id", "inner")
                  .groupBy("segment_id", "feature_group").agg(F.sum("n").alias("n")))
     grid = segments.select("segment", "segment_id").crossJoin(groups.select("feature_group"))
@@ -72,45 +75,27 @@ def churn_stream(spark: SparkSession, status_records: DataFrame, as_of: dt.date
                  state_dir: str) -> DataFrame:
     """Exact churn counts from streamed status records.
 
-    A batch stores one row of flags per email it contains; the merge ORs an
-    email's flags over all batches before counting, so an email seen in many
-    batches, or a record repeated later, counts once per column.
+    A batch stores its distinct records, so a record repeated in later batches
+    still counts once.
     """
-    names = churn_columns()
-    conds = churn_conditions(as_of, COUNTED_STATUSES)
-    schema = T.StructType([T.StructField("email", T.StringType())]
-                          + [T.StructField(n, T.BooleanType()) for n in names])
-
     def partial(batch: DataFrame) -> DataFrame:
-        return filter_known_identity(batch).groupBy("email").agg(
-            *[F.bool_or(conds[n]).alias(n) for n in names])
+        return filter_known_identity(batch).select("email", "status", "status_date").distinct()
 
     store_partials(status_records, partial, state_dir)
-    flags = read_partials(spark, state_dir, schema).groupBy("email").agg(
-        *[F.bool_or(n).alias(n) for n in names])
-    return flags.agg(*[F.count_if(F.col(n)).alias(n) for n in names])
+    return churn_by_period(read_partials(spark, state_dir, SCHEMAS["signup_churn"]), as_of)
 
 
 def signups_stream(spark: SparkSession, signups: DataFrame, as_of: dt.date | str,
                    state_dir: str) -> DataFrame:
     """Signup counts by coupon and period from streamed trial signups; every row counts."""
-    conds = period_conditions(as_of)
-    without = without_coupon(F.col("coupon_code"))
-    names = [f"{p}_{tag}" for p in SIGNUP_PERIODS for tag in ("w", "c", "t")]
-    schema = T.StructType([T.StructField(n, T.LongType()) for n in names])
-
-    def partial(batch: DataFrame) -> DataFrame:
-        sums = []
-        for p in SIGNUP_PERIODS:
-            c = F.coalesce(conds[p], F.lit(False))
-            sums += [F.count_if(c & without).alias(f"{p}_w"),
-                     F.count_if(c & ~without).alias(f"{p}_c"), F.count_if(c).alias(f"{p}_t")]
-        return batch.agg(*sums)
-
-    store_partials(signups, partial, state_dir)
-    totals = read_partials(spark, state_dir, schema).agg(
-        *[F.coalesce(F.sum(n), F.lit(0)).cast("long").alias(n) for n in names])
-    rows = F.array(*[period_row(p, F.col(f"{p}_w"), F.col(f"{p}_c"), F.col(f"{p}_t"))
+    schema = T.StructType([T.StructField("signup_day", T.DateType())] + [
+        T.StructField(n, T.LongType()) for n in ("without_coupon", "with_coupon", "total")])
+    store_partials(signups, signups_by_coupon_daily, state_dir)
+    days = read_partials(spark, state_dir, schema).withColumnRenamed("signup_day", "signup_date")
+    sums = {(p, n): F.coalesce(F.sum(F.when(inside, F.col(n))), F.lit(0)).cast("long")
+            for p, inside in period_conditions(as_of).items() for n in ("without_coupon", "with_coupon", "total")}
+    totals = days.agg(*[total.alias(f"{p}_{n}") for (p, n), total in sums.items()])
+    rows = F.array(*[period_row(p, F.col(f"{p}_without_coupon"), F.col(f"{p}_with_coupon"), F.col(f"{p}_total"))
                      for p in SIGNUP_PERIODS])
     return totals.select(F.inline(rows))
 

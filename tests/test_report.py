@@ -190,3 +190,12 @@ def test_day_over_day_changes(spark):
     assert got[(d("2024-03-30"), "total")] == (d("2024-03-28"), 5, None)
     assert got[(d("2024-03-31"), "total")] == (d("2024-03-30"), None, None)
     assert got[(d("2024-03-31"), "x_conversion_rate")] == (d("2024-03-30"), None, 1.5)
+
+
+def test_text_after_a_document_and_year_zero_are_rejected(spark):
+    """The bodies are made up for the test."""
+    bodies = ['{"report_date":"03/30/2024","total":1}', '{"report_date":"03/30/2024","total":1},0] junk',
+              '{"report_date":"12/31/0000","total":1}', '{"report_date":"03/30/2024","total":1},"end":0} junk']
+    rows = spark.createDataFrame(list(enumerate(bodies)), "payload_id long, body string")
+    reasons = {r["payload_id"]: r["reason"] for r in M.parse_documents(rows).collect()}
+    assert reasons == {0: None, 1: "malformed", 2: "bad_report_date", 3: "malformed"}

@@ -127,6 +127,26 @@ def test_churn_and_signup_streams_equal_batch(spark, sf0001, scratch):
         assert as_multiset(got.collect()) == as_multiset(batch(spark, sf0001).collect())
 
 
+def test_streams_read_tables_stored_as_folders(spark, sf0001, scratch):
+    """Each table lies in several files; one state folder answers for two run dates or ranges."""
+    for table in ("page_events", "feature_events", "signup_churn", "trial_signups", "metric_payloads",
+                  "segment_members", "audience_segments", "app_pages", "feature_groups"):
+        read_table(spark, sf0001, table).repartition(3).write.parquet(os.path.join(scratch, f"{table}.parquet"))
+    for job, batch, options in [
+            (runs.page_views_by_segment_stream, runs.page_views_by_segment,
+             [{}, {"start": dt.date(2025, 11, 1), "end": dt.date(2025, 11, 30)}]),
+            (runs.feature_group_clicks_stream, runs.feature_group_clicks,
+             [{}, {"start": dt.date(2025, 11, 1), "end": dt.date(2025, 11, 30)}]),
+            (runs.churn_by_period_stream, runs.churn_by_period, [{}, {"as_of": dt.date(2025, 12, 31)}]),
+            (runs.signups_by_coupon_stream, runs.signups_by_coupon_period, [{}, {"as_of": dt.date(2025, 12, 31)}])]:
+        state = os.path.join(scratch, job.__name__)
+        for chosen in options:
+            got = job(spark, scratch, **chosen, state_dir=state, files_per_batch=1)
+            assert as_multiset(got.collect()) == as_multiset(batch(spark, sf0001, **chosen).collect()), job.__name__
+    got = runs.metrics_document_upsert_stream(spark, scratch, files_per_batch=2)
+    assert as_multiset(got.collect()) == as_multiset(runs.metrics_document_upsert(spark, sf0001).collect())
+
+
 def test_notify_rerun_replaces_only_covered_dates(spark, sf001, scratch):
     first = rows_of(runs.daily_report_notify(spark, sf001, store_dir=scratch))
     again = rows_of(runs.daily_report_notify(spark, sf001, store_dir=scratch))
