@@ -17,7 +17,7 @@ from subtally.llm.storage import stored
 
 THRESHOLD = 0.8
 MIN_WORDS = 5
-_SLOTS = 1 << 16
+_SLOTS = 1 << 18
 
 
 def dedup_lines(docs: DataFrame, threshold: float = THRESHOLD, min_words: int = MIN_WORDS) -> DataFrame:
@@ -82,17 +82,20 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def _bits(words: Column) -> Column:
-    """A map with a bit set for each word: lines differ in at least as many words as their maps in bits."""
+    """A map in which each word flips one bit: lines differ in at least as many words as their maps in bits."""
     bit = F.lit(1).cast("long")
-    return F.aggregate(words, F.lit(0).cast("long"), lambda bits, word: bits.bitwiseOR(
+    return F.aggregate(words, F.lit(0).cast("long"), lambda bits, word: bits.bitwiseXOR(
         F.call_function("shiftleft", bit, F.pmod(word, F.lit(64)).cast("int"))))
 
 
 def _frequencies(lines: DataFrame) -> Column:
     """How many lines hold a word, by hash slot: a constant array of ``_SLOTS`` numbers whatever the corpus."""
     slot = F.pmod("word", F.lit(_SLOTS))
-    counts = dict(lines.select(F.explode("words").alias("word")).groupBy(slot.alias("slot")).count().collect())
-    return F.split(F.lit(",".join(str(counts.get(k, 0)) for k in range(_SLOTS))), ",").cast("array<long>")
+    found = lines.select(F.explode("words").alias("word")).groupBy(slot.alias("slot")).count().toArrow()
+    counts = [0] * _SLOTS
+    for at, count in zip(found["slot"].to_pylist(), found["count"].to_pylist(), strict=True):
+        counts[at] = count
+    return F.split(F.lit(",".join(map(str, counts))), ",").cast("array<long>")
 
 
 def _rare_first(words: Column, frequencies: Column) -> Column:
