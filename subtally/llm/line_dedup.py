@@ -30,14 +30,16 @@ def dedup_lines(docs: DataFrame, threshold: float = THRESHOLD, min_words: int =
     text stays null. Rows without a ``doc_id`` are left as they are, and rows
     that share one lose the lines at the same places.
     """
-    lines = _lines(docs).where(F.size("words") >= min_words)
-    places = stored(lines.select("doc_id", "line", "key"), "lines")
-    first = places.groupBy("key").agg(F.min(F.struct("doc_id", "line")).alias("first"))
+    places = docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content")).withColumn(
+        "key", F.xxhash64("content"))
+    lines = places.groupBy("key").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.any_value("content").alias("content"))
+    lines = stored(lines.where(F.size(F.array_distinct(F.split("content", " "))) >= min_words), "lines")
+    first = lines.select("key", "first")
     similar = stored(similar_lines(lines, threshold), "similar")
     later = similar.join(first.toDF("a", "first_a"), "a").join(first.toDF("b", "first_b"), "b").select(
         F.when(F.col("first_a") < F.col("first_b"), F.col("b")).otherwise(F.col("a")).alias("key")).distinct()
     first = stored(first.join(later.withColumn("near", F.lit(True)), "key", "left"), "first")
-    removed = places.join(first, "key").where(
+    removed = places.select("doc_id", "line", "key").join(first, "key").where(
         F.col("near").isNotNull() | (F.struct("doc_id", "line") != F.col("first"))).groupBy("doc_id").agg(
         F.collect_set("line").alias("_removed"))
     kept = F.filter(F.split("text", "\n"), lambda _, at: ~F.array_contains("_removed", at))
@@ -48,13 +50,12 @@ def dedup_lines(docs: DataFrame, threshold: float = THRESHOLD, min_words: int =
 
 
 def similar_lines(lines: DataFrame, threshold: float) -> DataFrame:
-    """Pairs ``a < b`` of the ``key`` of different lines whose ``words`` are similar."""
-    ordered = lines.select("key", _bits(F.col("words")).alias("bits"), _rare_first(F.col("words"), _frequencies(lines)).alias("tokens"))
-    size, place = F.size("tokens"), F.col("place")
+    """Pairs ``a < b`` of the ``key`` of lines, each there once, whose words in ``content`` are similar."""
+    words = lines.select("key", _words().alias("words"))
+    ordered = words.select("key", _bits(F.col("words")).alias("bits"), _rare_first(F.col("words"), _frequencies(lines)).alias("tokens"))
+    size = F.size("tokens")
     prefix = ordered.select("key", "bits", size.alias("size"), F.posexplode(F.slice(
         "tokens", 1, size - F.ceil(size * F.lit(threshold)).cast("int") + 1)).alias("place", "token"))
-    prefix = prefix.groupBy("token", "key").agg(
-        F.any_value("size").alias("size"), F.any_value(place).alias("place"), F.any_value("bits").alias("bits"))
     a, b = (prefix.select("token", *[F.col(c).alias(f"{c}_{side}") for c in ("key", "size", "place", "bits")]) for side in "ab")
     sizes = F.col("size_a") + F.col("size_b")
     shared = F.least(F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b"))  # from this word on
@@ -67,40 +68,38 @@ def similar_lines(lines: DataFrame, threshold: float) -> DataFrame:
     pairs = stored(pairs.select("key_a", "key_b").distinct(), "pairs")
     wanted = pairs.select(F.explode(F.array("key_a", "key_b")).alias("key")).distinct()
     codes = F.transform("words", lambda word: F.shiftright(word, 32).cast("int"))  # enough to tell the words of two lines apart
-    words = stored(lines.select("key", codes.alias("words")).join(wanted, "key", "left_semi").dropDuplicates(["key"]), "words")
+    words = stored(words.select("key", codes.alias("words")).join(wanted, "key", "left_semi"), "words")
     both = F.size(F.array_intersect("words_a", "words_b"))
     return pairs.join(words.toDF("key_a", "words_a"), "key_a").join(words.toDF("key_b", "words_b"), "key_b").where(
         both >= (F.size("words_a") + F.size("words_b") - both) * threshold).select(
         F.col("key_a").alias("a"), F.col("key_b").alias("b"))
 
 
-def _lines(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``line`` (its place), ``words`` (hashes of its different words) and ``key`` (a hash of its text) of every line."""
-    lines = docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
-    words = F.array_distinct(F.transform(F.split("content", " "), lambda word: F.xxhash64(word)))
-    return lines.select("doc_id", "line", words.alias("words"), F.xxhash64("content").alias("key"))
+def _words() -> Column:
+    """Hashes of the different words of ``content``."""
+    return F.array_distinct(F.transform(F.split("content", " "), lambda word: F.xxhash64(word)))
 
 
 def _bits(words: Column) -> Column:
     """A map in which each word flips one bit: lines differ in at least as many words as their maps in bits."""
     bit = F.lit(1).cast("long")
     return F.aggregate(words, F.lit(0).cast("long"), lambda bits, word: bits.bitwiseXOR(
-        F.call_function("shiftleft", bit, F.pmod(word, F.lit(64)).cast("int"))))
+        F.call_function("shiftleft", bit, word.bitwiseAND(F.lit(63)).cast("int"))))
 
 
 def _frequencies(lines: DataFrame) -> Column:
-    """How many lines hold a word, by hash slot: a constant array of ``_SLOTS`` numbers whatever the corpus."""
-    slot = F.pmod("word", F.lit(_SLOTS))
-    found = lines.select(F.explode("words").alias("word")).groupBy(slot.alias("slot")).count().toArrow()
+    """How often the lines hold a word, by hash slot: a constant array of ``_SLOTS`` numbers whatever the corpus."""
+    slot = F.xxhash64("word").bitwiseAND(F.lit(_SLOTS - 1))
+    found = lines.select(F.explode(F.split("content", " ")).alias("word")).groupBy(slot.alias("slot")).count().toArrow()
     counts = [0] * _SLOTS
     for at, count in zip(found["slot"].to_pylist(), found["count"].to_pylist(), strict=True):
-        counts[at] = count
+        counts[at] = min(count, (1 << 27) - 1)
     return F.split(F.lit(",".join(map(str, counts))), ",").cast("array<long>")
 
 
 def _rare_first(words: Column, frequencies: Column) -> Column:
     """A number for each word, in ascending order; frequent words have the larger numbers."""
     def number(word: Column) -> Column:
-        frequency = F.get(frequencies, F.pmod(word, F.lit(_SLOTS)).cast("int"))
-        return F.shiftleft(F.least(frequency, F.lit((1 << 27) - 1)), 36).bitwiseOR(F.shiftrightunsigned(word, 28))
+        frequency = F.get(frequencies, word.bitwiseAND(F.lit(_SLOTS - 1)).cast("int"))
+        return F.shiftleft(frequency, 36).bitwiseOR(F.shiftrightunsigned(word, 28))
     return F.sort_array(F.transform(words, number))

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from subtally.session import fresh_dir
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
@@ -15,8 +17,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder that all executors share, and read it back.
 
     This computes an intermediate result once, cuts its lineage, and keeps it
-    available when executors are lost.
+    available when executors are lost. The shuffle files behind it are deleted
+    as soon as it is written, so that only one step's files fill the disks.
     """
-    path = fresh_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = fresh_dir(spark, name)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
