@@ -135,7 +135,8 @@ def churn_deltas(churn: DataFrame, statuses: Sequence[tuple[str, str]] = COUNTED
     the month column; overlapping ranges of one email merge, so the email is
     counted once per run date. Status ``_all`` columns hold from the start and
     ``past_due_all`` until the email's last day plus 7. Gathering days per
-    email is bounded by the calendar, however many records an email has.
+    email is bounded by the calendar, however many records an email has. The
+    deltas of all emails are summed, so the result has one row per name and day.
     """
     d = F.col("status_date")
     entries = F.array(
@@ -173,7 +174,7 @@ def churn_deltas(churn: DataFrame, statuses: Sequence[tuple[str, str]] = COUNTED
         F.when(is_recent, delta(all_name, F.date_add(F.element_at(days, -1), 8), -1)))
     events = F.filter(F.concat(whole_history, F.flatten(F.transform(days, per_day))),
                       lambda e: e.isNotNull())
-    return per_measure.select(F.inline(events))
+    return per_measure.select(F.inline(events)).groupBy("name", "at").agg(F.sum("delta").alias("delta"))
 
 
 def churn_history_from_deltas(deltas: DataFrame, first: dt.date | str, last: dt.date | str,

@@ -162,7 +162,8 @@ def parse_documents(payloads: DataFrame, body_col: str = "body") -> DataFrame:
     items = F.try_variant_get(wrapped, "$", "array<variant>")
     enclosed = F.try_parse_json(F.concat(F.lit('{"body":'), body, F.lit(',"end":0}')))
     members = F.when((F.size(items) == 2) & enclosed.isNotNull(), F.try_variant_get(F.get(items, 0), "$", "map<string,variant>"))
-    parsed = payloads.withColumn("members", members)
+    # A generator, unlike a projection, is not copied into later filters, so each body is parsed once.
+    parsed = payloads.withColumn("members", F.explode(F.array(members)))
     rd_value = F.col("members")[REPORT_DATE_MEMBER]
     rd_text = F.when(F.schema_of_variant(rd_value) == "STRING",
                      F.try_variant_get(rd_value, "$", "string"))

@@ -15,7 +15,6 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,20 +25,13 @@ from subtally.operators.usage import usage_summary
 from subtally.session import shared_dir
 from subtally.sources.sinks import (QUARANTINE_SCHEMA, RECEIVED_METRICS_SCHEMA,
                                     USAGE_SUMMARY_SCHEMA, merge_partitions, read_partitions,
-                                    read_report, write_partitions, write_report)
+                                    read_report, stored_or_empty, write_partitions, write_report)
 from subtally.sources.tables import read_table, read_tables
 
 USAGE_TABLES = ("page_events", "feature_events", "segment_members", "audience_segments",
                 "app_pages", "feature_groups")
 
 
-def _stored_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
-    try:
-        return read_partitions(spark, path, schema)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
 def quarantine_payloads(spark: SparkSession, parsed: DataFrame, store_dir: str) -> None:
     """Keep the payloads that fail a check aside, with the reason, by day received.
 
@@ -72,7 +64,7 @@ def upsert_documents(spark: SparkSession, payloads: DataFrame, store_dir: str) -
         valid = parsed.where(F.col("reason").isNull())
         order = F.struct("received_at", "payload_id")
         incoming = valid.groupBy("report_date").agg(F.max(order).alias("w"))
-        stored = (_stored_or_empty(spark, path, RECEIVED_METRICS_SCHEMA)
+        stored = (stored_or_empty(spark, path, RECEIVED_METRICS_SCHEMA)
                   .join(incoming.select("report_date"), "report_date", "left_semi")
                   .groupBy("report_date").agg(F.max(order).alias("s")))
         # One row per covered date, materialised in the shared checkpoint
@@ -101,7 +93,7 @@ def upsert_documents(spark: SparkSession, payloads: DataFrame, store_dir: str) -
 
 def received_metrics(spark: SparkSession, store_dir: str) -> DataFrame:
     """The stored metrics of the winning document of every report date."""
-    stored = _stored_or_empty(spark, os.path.join(store_dir, "received_metrics"),
+    stored = stored_or_empty(spark, os.path.join(store_dir, "received_metrics"),
                               RECEIVED_METRICS_SCHEMA)
     return stored.where(F.col("key").isNotNull()).select(*METRIC_COLUMNS)
 

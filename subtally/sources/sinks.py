@@ -43,10 +43,7 @@ def merge_partitions(spark: SparkSession, rows: DataFrame, path: str, schema: T.
     """
     if rows.isEmpty():
         return
-    try:
-        stored = read_partitions(spark, path, schema)
-    except AnalysisException:
-        stored = spark.createDataFrame([], schema)
+    stored = stored_or_empty(spark, path, schema)
     touched = rows.select(partition_col).distinct()
     kept = stored.join(touched, partition_col, "left_semi").join(
         rows.select(*key_cols), key_cols, "left_anti")
@@ -60,6 +57,16 @@ def read_partitions(spark: SparkSession, path: str, schema: T.StructType | str,
     return spark.read.format(fmt).schema(schema).load(path)
 
 
+def stored_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The table at ``path``; an empty one when nothing is stored there yet. Other errors are raised."""
+    try:
+        return read_partitions(spark, path, schema)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def write_metrics(metrics: DataFrame, path: str) -> None:
     """Store metrics rows, one partition per report date."""
     write_partitions(metrics.select("key", "value_long", "value_double", "report_date"), path,
@@ -67,7 +74,7 @@ def write_metrics(metrics: DataFrame, path: str) -> None:
 
 
 def read_metrics(spark: SparkSession, path: str) -> DataFrame:
-    return read_partitions(spark, path, METRICS_SCHEMA).select(
+    return stored_or_empty(spark, path, METRICS_SCHEMA).select(
         "report_date", "key", "value_long", "value_double")
 
 
@@ -89,11 +96,7 @@ def stored_dates(spark: SparkSession, path: str, schema: T.StructType = METRICS_
     Used to plan a resumed run. The answer is bounded by the number of stored
     dates, and only the partition column is read.
     """
-    try:
-        stored = read_partitions(spark, path, schema)
-    except AnalysisException:
-        return set()
-    return {row[0] for row in stored.select(partition_col).distinct().collect()}
+    return {row[0] for row in stored_or_empty(spark, path, schema).select(partition_col).distinct().collect()}
 
 
 RECEIVED_METRICS_SCHEMA = T.StructType([

@@ -17,12 +17,11 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from subtally.sources.sinks import write_partitions
+from subtally.sources.sinks import stored_or_empty, write_partitions
 from subtally.sources.tables import SCHEMAS
 
 
@@ -75,7 +74,4 @@ def read_partials(spark: SparkSession, state_dir: str, schema: T.StructType) ->
     """All stored partials; an empty table before the first batch has been stored."""
     full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
     path = os.path.join(state_dir, "partials")
-    try:
-        return spark.read.schema(full).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], full)
+    return stored_or_empty(spark, path, full)

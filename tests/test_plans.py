@@ -53,3 +53,10 @@ def test_coupon_estimate_within_bounds(spark, sf001):
     assert set(approx) == set(exact)
     for code, value in exact.items():
         assert abs(approx[code] - value) <= max(0.05 * value, 3), code
+
+
+@pytest.mark.parametrize("job", ["metrics_from_documents", "payload_quarantine", "report_message"])
+def test_payloads_are_not_parsed_inside_filters(spark, sf0001, job):
+    plan = getattr(runs, job)(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    parsing = [line for line in plan.splitlines() if "parse" in line.lower() and "json" in line.lower()]
+    assert parsing and all("Generate explode" in line for line in parsing)

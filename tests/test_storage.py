@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from helpers import as_multiset, rows_of
 from subtally import runs
 from subtally.operators import metrics as M
+from subtally.operators.churn import churn_deltas
 from subtally.plans import extract, notify
 from subtally.sources import sinks
 from subtally.sources.tables import SUBSCRIPTION_TABLES, read_table, read_tables
@@ -42,6 +43,15 @@ def test_backfill_resumes_after_a_stop(spark, sf0001, scratch):
     assert got.groupBy("report_date", "key").count().where("count > 1").count() == 0
 
 
+def test_backfill_of_an_empty_range_returns_no_rows(spark, sf0001, scratch):
+    assert extract.metrics_backfill(spark, sf0001, dt.date(2026, 3, 5), dt.date(2026, 3, 4), scratch).count() == 0
+
+
+def test_churn_deltas_hold_one_row_per_measure_and_day(spark, sf0001):
+    deltas = churn_deltas(read_tables(spark, sf0001, "signup_churn")["signup_churn"])
+    assert deltas.count() == deltas.select("name", "at").distinct().count() > 0
+
+
 def test_backfill_equals_daily_extract(spark, sf0001, scratch):
     tables = read_tables(spark, sf0001, *SUBSCRIPTION_TABLES)
     stored = extract.metrics_backfill(spark, sf0001, dt.date(2026, 2, 27), dt.date(2026, 3, 2), scratch)
