@@ -25,17 +25,19 @@ def dedup_lines(docs: DataFrame, threshold: float = THRESHOLD, min_words: int =
 
     A line goes if an earlier line (by ``doc_id``, then place) is equal or
     similar to it, even where that one goes too. Lines of fewer than
-    ``min_words`` different words stay. Words are what stands between spaces.
-    A document that loses all lines keeps its row with an empty text. A null
-    text stays null. Rows without a ``doc_id`` are left as they are, and rows
-    that share one lose the lines at the same places.
+    ``min_words`` different words go only if they are equal, as one other word
+    can change their sense. Words are what stands between spaces, so a line in
+    a script without spaces is one word. Blank lines stay, as they part
+    paragraphs. A document that loses all lines keeps its row with an empty
+    text. A null text stays null. Rows without a ``doc_id`` are left as they
+    are, and rows that share one lose the lines at the same places.
     """
     places = docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content")).withColumn(
-        "key", F.xxhash64("content"))
+        "key", F.xxhash64("content")).where(F.col("content").rlike(r"\S"))
     lines = places.groupBy("key").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.any_value("content").alias("content"))
-    lines = stored(lines.where(F.size(F.array_distinct(F.split("content", " "))) >= min_words), "lines")
+    lines = stored(lines.withColumn("compared", F.size(F.array_distinct(F.split("content", " "))) >= min_words), "lines")
     first = lines.select("key", "first")
-    similar = stored(similar_lines(lines, threshold), "similar")
+    similar = stored(similar_lines(lines.where("compared"), threshold), "similar")
     later = similar.join(first.toDF("a", "first_a"), "a").join(first.toDF("b", "first_b"), "b").select(
         F.when(F.col("first_a") < F.col("first_b"), F.col("b")).otherwise(F.col("a")).alias("key")).distinct()
     first = stored(first.join(later.withColumn("near", F.lit(True)), "key", "left"), "first")

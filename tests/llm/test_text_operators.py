@@ -167,13 +167,15 @@ def test_line_dedup_equals_comparing_all_lines(spark):
                 words[draw.randrange(len(words))] = "changed"
         texts.append("\n".join(map(" ".join, chosen)))
     texts += [None, "", "a b", "a b", texts[0]]
-    seen, expected = [], []
+    seen, equal, expected = [], set(), []
     for text in texts:
         kept = []
         for line in (text or "").split("\n"):
             words = set(line.split(" "))
-            if len(words) < 5 or not any(len(words & other) >= 0.8 * len(words | other) for other in seen):
+            near = len(words) >= 5 and any(len(words & other) >= 0.8 * len(words | other) for other in seen)
+            if not line or not near and line not in equal:
                 kept.append(line)
+            equal.add(line)
             if len(words) >= 5:
                 seen.append(words)
         expected.append(None if text is None else "\n".join(kept))
@@ -182,6 +184,13 @@ def test_line_dedup_equals_comparing_all_lines(spark):
     assert line_dedup.dedup_lines(table(spark, [])).count() == 0
 
 
+def test_line_dedup_removes_equal_lines_of_any_length(spark):
+    unspaced = "天地玄黄宇宙洪荒日月盈昃辰宿列张"
+    texts = [f"Menu\n\n{unspaced}\n \nRead more now", f"Menu\n\n{unspaced}\n \nRead more here", "Menu"]
+    got = line_dedup.dedup_lines(table(spark, texts)).orderBy("doc_id").collect()
+    assert [(row["text"], row["lines_removed"]) for row in got] == [(texts[0], 0), ("\n \nRead more here", 2), ("", 1)]
+
+
 def test_near_duplicates(spark):
     base = prose(9, 200).split()
     near = [" ".join(base[:k] + ["other"] + base[k + 1:]) for k in (20, 90, 150)]
