@@ -11,7 +11,7 @@ score.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from subtally.llm.hashing import small, subwords
+from subtally.llm.storage import stored
 
 TRAINING_ROWS = 3000
 TRAINING_CHARS = 8000
@@ -68,19 +69,26 @@ class Classifier:
 def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Classifier:
     """Train on at most ``rows`` toxic and as many other documents, picked by hash, of up to ``TRAINING_CHARS`` characters.
 
+    What one kind leaves free goes to the other. Scores are probabilities at
+    the share of toxic ones among all labelled documents of that length.
     ``docs`` needs ``doc_id`` and ``text``, ``labels`` needs ``doc_id`` and
     ``toxic`` (0 or 1). Null labels and texts are left out. Without both kinds
     of labels, every score is the share of toxic ones (0 without labels).
     """
+    usable = docs.where(F.length("text") <= TRAINING_CHARS).select("doc_id", "text")
     known = labels.where("toxic in (0, 1)").select("doc_id", "toxic")
-    chosen = [known.where(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(2 * rows) for kind in (1, 0)]
-    texts = docs.where(F.length("text") <= TRAINING_CHARS).select("doc_id", "text").join(
-        F.broadcast(chosen[0].union(chosen[1])), "doc_id")
+    known = stored(usable.select("doc_id").join(known, "doc_id").distinct(), "labelled")
+    number = {0: 0, 1: 0} | dict(known.groupBy("toxic").count().collect())
+    chosen = [known.where(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(
+        max(rows, 2 * rows - number[1 - kind])) for kind in (1, 0)]
+    texts = usable.join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
     sample = texts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(2 * rows).select("text", "toxic").toArrow().combine_chunks()
     toxic = sample["toxic"].to_numpy().astype(np.float64)
     if not 0 < toxic.sum() < len(toxic):
         return Classifier(np.zeros(_SLOTS), 0.0, 30.0 if toxic.sum() else -30.0)
-    return fit(pa.concat_arrays(sample["text"].chunks), toxic)
+    model = fit(pa.concat_arrays(sample["text"].chunks), toxic)
+    odds, drawn = number[1] / number[0], toxic.sum() / (len(toxic) - toxic.sum())
+    return replace(model, shift=model.shift + np.log(odds / drawn))
 
 
 def fit(texts: pa.Array, toxic: np.ndarray) -> Classifier:

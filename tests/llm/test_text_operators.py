@@ -267,3 +267,18 @@ def test_languages_and_toxicity_on_held_out_documents(spark, sf001):
     assert ((scores >= 0.5) == np.array(toxic[500:])).mean() > 0.9
     known, unseen, plain, empty = model.scores(pa.array([*(prose(1, 20) + end for end in (" zyxxo", " zyxxoed", "")), None]))
     assert known > unseen > 10 * plain and empty <= plain
+
+
+def test_toxicity_learns_from_rare_toxic_documents(spark, monkeypatch):
+    drawn = []
+
+    def fit(texts, toxic):
+        drawn.append((int(toxic.sum()), len(toxic)))
+        return toxicity.Classifier(np.zeros(1))
+
+    monkeypatch.setattr(toxicity, "fit", fit)
+    docs = table(spark, ["some text"] * 400)
+    labels = spark.range(500).selectExpr("id as doc_id", "int(id % 20 = 0) as toxic")
+    models = [toxicity.train(docs, labels, rows) for rows in (15, 100, 300)]
+    assert drawn == [(15, 30), (20, 200), (20, 400)]
+    assert np.allclose([model.shift for model in models], np.log([20 / 380, (20 / 380) / (20 / 180), 1]))
