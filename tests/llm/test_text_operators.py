@@ -127,6 +127,16 @@ def test_benchmark_items_are_found_with_changed_words(spark):
         assert decontaminate._Item(0, np.array(a, np.uint64), 0).closest(b)[0] == edit_distance(a, b)
 
 
+def test_short_and_unspaced_benchmark_items_are_found(spark):
+    unspaced = "天地玄黄宇宙洪荒日月盈昃辰宿列张寒来暑往"
+    docs = table(spark, ["So who wrote it? Nobody knows, who wrote it.", f"見よ、{unspaced[:9]}白{unspaced[10:]}ラーメン", "Who wrote", "it", None])
+    items = spark.createDataFrame([(1, "Who wrote it?"), (2, unspaced), (3, "knows"), (4, "?!"), (5, "ラーメン"), (6, "wrote it")],
+                                  "item_id long, text string")
+    assert sorted(map(tuple, decontaminate.find_items(docs, items).collect())) == [
+        (0, 1, 1, 3, 0), (0, 3, 5, 1, 0), (0, 6, 2, 2, 0), (1, 2, 2, 20, 1), (1, 5, 22, 4, 0)]
+    assert sorted(row["doc_id"] for row in decontaminate.drop_contaminated(docs, items).collect()) == [2, 3, 4]
+
+
 def test_archives_round_trip_and_recover(spark, scratch):
     payloads = [b"", b"", b"<p>one</p>", b"<p>one</p>", "é".encode() * 90_000, None]
     rows = spark.createDataFrame([(k, None if k == 2 else f"http://x/{k}\r\n", p) for k, p in enumerate(payloads)],
