@@ -121,18 +121,26 @@ def _member(source: pa.NativeFile, offset: int) -> tuple[bytes, int]:
         start += more
     if not start.startswith(b"WARC/1.") or head < 0:
         raise _Damaged("no record begins here")
+    if _runs_on(start[:head]):
+        raise _Damaged("bad framing")
     size = re.search(rb"(?i)\r\ncontent-length: *(\d+)\r\n", start[:head + 2])
     length = head + 8 + int(size[1]) if size else 0
     start += source.read(max(0, length - len(start)))
     return start[:length], offset + length
 
 
+def _runs_on(head: bytes) -> bool:
+    """Whether a plain header was cut off and goes on with the next record's. An address may hold a version's text itself."""
+    rest = re.sub(rb"(?im)^warc-target-uri:.*$", b"", head)
+    return b"WARC/1." in rest[1:] or len(re.findall(rb"(?im)^warc-type:", rest)) > 1
+
+
 def _parsed(data: bytes) -> dict[str, object]:
     head, _, block = data.partition(b"\r\n\r\n")
     version, *lines = head.decode("utf-8", "replace").split("\r\n")
     fields = {name.lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
     length = fields.get("content-length", "")
-    if not version.startswith("WARC/1.") or b"WARC/1." in head[1:] or not length.isdecimal() or block[int(length):] != b"\r\n\r\n":
+    if not version.startswith("WARC/1.") or not length.isdecimal() or block[int(length):] != b"\r\n\r\n":
         raise _Damaged("bad framing")
     http, _, payload = block[:int(length)].partition(b"\r\n\r\n")
     if not http.startswith(b"HTTP/"):

@@ -166,6 +166,20 @@ def test_archives_round_trip_and_recover(spark, scratch):
         assert all(a[1] == b[0] for a, b in zip(spans, spans[1:]))
 
 
+def test_archives_keep_addresses_that_hold_a_version(spark, scratch):
+    digest = base64.b32encode(hashlib.sha1(b"x").digest()).decode()
+    addresses = ["http://x/WARC/1.1", "http://x/?q=WARC/1.0&b", "http://x/3"]
+    packed = [warc.record(k, address, b"x", 1, digest, None) for k, address in enumerate(addresses)]
+    plain = [zlib.decompress(one, 31) for one in packed]
+    cut = plain[2][:plain[2].index(b"/3\r\n")]  # cut off in its address on purpose
+    for name, records, ids in (("packed", packed, [0, 1, 2]), ("plain", plain, [0, 1, 2]), ("cut", [cut, *plain], [None, 0, 1, 2])):
+        file = os.path.join(scratch, name)
+        with open(file, "wb") as out:
+            out.write(b"".join(records))
+        rows = warc.read_archives(spark, [file]).orderBy("offset").collect()
+        assert [(row["record_id"], row["target_uri"]) for row in rows] == [(k, None if k is None else addresses[k]) for k in ids]
+
+
 def test_line_dedup_equals_comparing_all_lines(spark):
     draw = random.Random(8)
     lines = [prose(k, draw.randint(3, 30)) for k in range(25)]
