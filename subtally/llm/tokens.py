@@ -24,7 +24,6 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
         self._drops_space = drops_space
         self._ids: dict[str, bytes | None] = {}
 

@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from subtally.llm import (decontaminate, fingerprints, hashing, jobs, language, line_dedup, near_dedup, packing, quality,
                           token_records, toxicity, warc)
@@ -53,10 +54,10 @@ def test_words_match_a_regular_expression():
 
 @pytest.mark.parametrize("name, drops_space", [(jobs.WORD_TOKENIZER, True), (jobs.BYTE_TOKENIZER, False)])
 def test_encoding_by_words_equals_whole_texts(name, drops_space):
-    texts = [*ODD, " lead", "trail \n", "a\0b", "<|endoftext|> x", prose(2, 500) + "\nNew. Line"]
-    encoder = TextEncoder(tokenizer(name), drops_space)
+    texts = [*ODD, " lead", "trail \n", "a\0b", "<|endoftext|> x", "a  <|endoftext|>b <|endoftext|>\n", prose(2, 500) + "\nNew. Line"]
+    encoder, plain = TextEncoder(tokenizer(name), drops_space), Tokenizer.from_file(tokenizer(name))
     for text, ids in zip(texts, encoder.encode(texts)):
-        whole = encoder._tokenizer.encode(text or "", add_special_tokens=False).ids
+        whole = plain.encode(text or "", add_special_tokens=False).ids
         assert np.frombuffer(ids, "<u4").tolist() == whole
 
 
