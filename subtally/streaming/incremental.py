@@ -41,11 +41,14 @@ def read_stream(spark: SparkSession, source_dir: str, name: str, file_glob: str
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream table ``name`` of ``tables_dir``, whether ``<name>.parquet`` is a folder of files or one file."""
+    """Stream table ``name`` of ``tables_dir``, whether ``<name>.parquet`` is a folder of files or one file.
+
+    The path is a pattern that only the table matches, since Spark takes a plain path for a folder.
+    """
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(f"{tables_dir}/{name}.parquet")
+    return reader.parquet(f"{tables_dir}/{name}.parque[t]")
 
 
 def store_partials(stream: DataFrame, partial: Callable[[DataFrame], DataFrame], state_dir: str,
