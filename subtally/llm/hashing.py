@@ -29,6 +29,7 @@ def _separators(only_space: bool) -> np.ndarray:
     return np.array(letters + [True] * 128)
 
 
+_NOT_WHITE_SPACE = np.array([v not in b" \t\n\v\f\r" for v in range(256)])
 _IN_WORD = {False: _separators(False), True: _separators(True)}
 _LOWER = np.array([ord(chr(v).lower()) if v < 128 else v for v in range(256)], np.uint8)
 
@@ -98,9 +99,18 @@ def words(texts: pa.Array, fold: bool = True, only_space: bool = False) -> tuple
     Words are runs of letters and digits, in lower case with ``fold``; with
     ``only_space`` they are what stands between white space.
     """
+    return _hashed(texts, fold, _IN_WORD[only_space])
+
+
+def spaced_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """As ``words``, for what stands between ASCII white space, in its own case."""
+    return _hashed(texts, False, _NOT_WHITE_SPACE)
+
+
+def _hashed(texts: pa.Array, fold: bool, in_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = text_bytes(texts)
     found, starts_at = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-    for lo, part, starts, ends in _blocks(data, _IN_WORD[only_space]):
+    for lo, part, starts, ends in _blocks(data, in_word):
         found.append(Block(folded(part) if fold else part).hashes(starts, ends))
         starts_at.append(starts + lo)
     return np.concatenate(found), np.searchsorted(np.concatenate(starts_at), offsets)

@@ -17,6 +17,7 @@ from subtally.llm import (
     near_dedup,
     packing,
     quality,
+    repeated_passages,
     token_records,
     toxicity,
     warc,
@@ -98,3 +99,9 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     scores = toxicity.score(docs, toxicity.train(docs, read_table(spark, tables_dir, "labels").where(~held_out)))
     return scores.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
                          (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
+def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the passages of 50 words and more that an earlier one has too, as a checksum of the text left."""
+    left = repeated_passages.remove_repeated_passages(read_table(spark, tables_dir, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
