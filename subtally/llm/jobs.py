@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import zlib
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subtally.llm import (
+    alignment,
     decontaminate,
     language,
     line_dedup,
@@ -22,10 +26,11 @@ from subtally.llm import (
     toxicity,
     warc,
 )
-from subtally.llm.storage import read_table
+from subtally.llm.storage import read_table, stored
 from subtally.session import fresh_dir
 
-WORD_TOKENIZER, BYTE_TOKENIZER = "word_bpe_49k.json", "byte_bpe_50k.json"
+WORD_TOKENIZER, BYTE_TOKENIZER, PIECE_TOKENIZER = "word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"
+BROADCAST_PAIRS = 2_000_000
 
 
 def _tokenizer(name: str, folder: str | None) -> str:
@@ -105,3 +110,35 @@ def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the passages of 50 words and more that an earlier one has too, as a checksum of the text left."""
     left = repeated_passages.remove_repeated_passages(read_table(spark, tables_dir, "documents"))
     return left.select("doc_id", "n_words", "n_removed", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def align_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers match in every document, and how usual the matches are in all documents.
+
+    ``n_best`` counts links to the most frequent partner of the second
+    tokenizer's id, and ``count_sum`` adds up how often the linked ids are
+    linked anywhere.
+    """
+    aligned = alignment.align_documents(
+        read_table(spark, tables_dir, "documents"), _tokenizer(BYTE_TOKENIZER, tokenizer_dir), _tokenizer(PIECE_TOKENIZER, tokenizer_dir))
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        row = TaskContext.get().partitionId() << 40
+        for batch in batches:
+            sizes = [pa.array(np.diff(batch[name].offsets.to_numpy()).astype(np.int64)) for name in ("a_ids", "b_ids", "a_sizes")]
+            codes = [hashlib.sha256(text.encode()).hexdigest() if text else "" for text in alignment.spelt_groups(batch)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.arange(row, row + len(batch))), batch["doc_id"], *sizes, pa.array(codes, pa.string()), batch["pairs"], batch["links"]],
+                ["row", "doc_id", "n_a", "n_b", "n_groups", "groups_sha256", "pairs", "links"])
+            row += len(batch)
+    docs = stored(aligned.mapInArrow(summed, "row long, doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string, "
+                                             "pairs array<long>, links array<int>"), "aligned")
+    counts = stored(alignment.pair_counts(docs), "pair-counts")
+    if counts.count() <= BROADCAST_PAIRS:  # otherwise they are joined by a shuffle
+        counts = F.broadcast(counts)
+    links = docs.select("row", F.explode(F.arrays_zip("pairs", "links")).alias("one")).select("row", F.col("one.pairs").alias("pair"), "one.links")
+    sums = links.join(counts, "pair").groupBy("row").agg(
+        F.sum("links").alias("n_links"), F.sum(F.when(F.col("best"), F.col("links"))).alias("n_best"),
+        F.sum(F.col("links") * F.col("count")).alias("count_sum"))
+    return docs.join(sums, "row", "left").select(
+        "doc_id", "n_a", "n_b", "n_groups", *[F.coalesce(name, F.lit(0)).alias(name) for name in ("n_links", "n_best", "count_sum")], "groups_sha256")

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from subtally.llm.hashing import small
 from subtally.llm.storage import stored
-from subtally.llm.tokens import encoder
+from subtally.llm.tokens import encoder, stretches, with_end
 
 SEQUENCE_TOKENS = 4096
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, task int, rank_in_task long"
@@ -103,21 +103,25 @@ def plan(counts: dict[int, int], capacity: int) -> dict[int, np.ndarray]:
 
 def _pieces(tokenizer: str, end_id: int, capacity: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task, ranks = TaskContext.get().partitionId(), defaultdict(int)
-        end = np.array([end_id], "<u4").tobytes()
+        task, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
         for batch in small(batches):
-            rows = []
-            encoded = encoder(tokenizer, True).encode(batch["text"].to_pylist())
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded, strict=True):
-                ids += end
-                for piece, start in enumerate(range(0, len(ids) // 4, capacity)):
-                    part = ids[4 * start:4 * (start + capacity)]
-                    length = len(part) // 4
-                    rows.append((doc_id, piece, start, length, zlib.crc32(part), task, ranks[length]))
-                    ranks[length] += 1
+            ids, at = with_end(*encoder(tokenizer).encode(batch["text"]), end_id)
+            number = -(-np.diff(at) // capacity)
+            doc = np.repeat(np.arange(len(batch)), number)
+            piece = stretches(np.zeros(len(batch), np.int64), number)
+            start = piece * capacity
+            length = np.minimum(capacity, np.diff(at)[doc] - start)
+            data = memoryview(ids.astype("<u4").tobytes())
+            first = 4 * (at[doc] + start)
+            codes = [zlib.crc32(data[lo:hi]) for lo, hi in zip(first.tolist(), (first + 4 * length).tolist(), strict=True)]
+            order = np.argsort(length, kind="stable")
+            rank = np.empty(len(doc), np.int64)
+            rank[order] = np.arange(len(doc)) - np.searchsorted(length[order], length[order])
+            rank += seen[length]
+            seen += np.bincount(length, minlength=capacity + 1)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(column, kind) for column, kind in zip(
-                    zip(*rows, strict=True), [pa.int64(), pa.int32(), *[pa.int64()] * 3, pa.int32(), pa.int64()], strict=True)],
+                [batch["doc_id"].take(pa.array(doc)), pa.array(piece.astype(np.int32)), pa.array(start), pa.array(length),
+                 pa.array(codes, pa.int64()), pa.array(np.full(len(doc), task, np.int32)), pa.array(rank)],
                 ["doc_id", "piece", "start", "length", "ids_crc32", "task", "rank_in_task"])
     return pieces
 

@@ -68,16 +68,14 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     known = docs.where("doc_id is not null and text is not null").select("doc_id", F.xxhash64("text").alias("text_key"), "text")
     blocks = stored(known.mapInArrow(_blocks(window), _BLOCKS), "blocks")
     earliest = blocks.groupBy("code", "check").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"))
-    copied = blocks.join(earliest.where("earliest < latest").drop("latest"), ["code", "check"], "left").withColumn(
-        "copied", F.coalesce(F.col("earliest") < F.col("doc_id"), F.lit(False)))
+    known_blocks = stored(blocks.join(earliest.where("earliest < latest").drop("latest"), ["code", "check"], "left").select(
+        "doc_id", "text_key", "anchor", "place", "first", "last",
+        F.coalesce(F.col("earliest") < F.col("doc_id"), F.lit(False)).alias("copied")), "known-blocks")
     shared = blocks.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("anchor")
-    copied = stored(copied.join(shared, "anchor").select("doc_id", "text_key", "place", "first", "last", "copied"), "copied")
-
-    span = F.array("first", "last")
-    parsed = copied.groupBy("doc_id", "text_key").agg(
-        F.flatten(F.collect_list(F.when(F.col("copied"), span))).alias("found"),
-        F.collect_list(F.when(~F.col("copied"), F.col("place"))).alias("open"))
-    parsed = stored(parsed, "parsed")
+    factors = known_blocks.where("copied").select("doc_id", "text_key", F.array("first", "last").alias("span"), F.lit(None).cast("int").alias("place"))
+    edges = known_blocks.where("not copied").join(shared, "anchor").select("doc_id", "text_key", F.lit(None).alias("span"), "place")
+    parsed = stored(factors.unionByName(edges).groupBy("doc_id", "text_key").agg(
+        F.flatten(F.collect_list("span")).alias("found"), F.collect_list("place").alias("open")), "parsed")
     unsure = known.join(parsed.where(F.size("open") > 0), ["doc_id", "text_key"]).select("doc_id", "text_key", "text", "found", "open")
     windows = stored(unsure.mapInArrow(_windows(window), _WINDOWS), "windows")
     earliest = windows.groupBy("code", "check").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"))

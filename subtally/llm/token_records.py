@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from subtally.llm.files import opened, read_files
 from subtally.llm.hashing import small
-from subtally.llm.tokens import encoder
+from subtally.llm.tokens import encoder, with_end
 
 _DATA, _DATA_BYTES = "<qB", 9
 _MASK = 0xA282EAD8
@@ -116,22 +116,21 @@ def _written(path: str, tokenizer: str, end_id: int) -> Callable[[Iterator[pa.Re
     def written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, offset, target = TaskContext.get().partitionId(), 0, None
         file = f"{path}/data/part-{part:05d}-{uuid.uuid4().hex}.records"
-        end = np.array([end_id], "<u4").tobytes()
         for batch in small(batches):
             if target is None:
                 target = opened(file, write=True)
-            offsets, lengths = [], []
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder(tokenizer, False).encode(batch["text"].to_pylist()), strict=True):
-                tokens = np.frombuffer(ids + end, "<u4")
+            offsets = []
+            ids, at = with_end(*encoder(tokenizer).encode(batch["text"]), end_id)
+            for doc_id, lo, hi in zip(batch["doc_id"].to_pylist(), at[:-1].tolist(), at[1:].tolist(), strict=True):
+                tokens = ids[lo:hi]
                 width = 2 if tokens.max() < 1 << 16 else 4
                 record = frame(struct.pack(_DATA, _NO_ID if doc_id is None else doc_id, width) + tokens.astype(f"<u{width}").tobytes())
                 target.write(record)
                 offsets.append(offset)
-                lengths.append(len(tokens))
                 offset += len(record)
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch["doc_id"], "file": pa.array([file] * len(batch), pa.string()), "part": pa.array([part] * len(batch), pa.int32()),
-                "offset": pa.array(offsets, pa.int64()), "n_tokens": pa.array(lengths, pa.int64())})
+                "offset": pa.array(offsets, pa.int64()), "n_tokens": pa.array(np.diff(at))})
         if target is not None:
             target.close()
     return written

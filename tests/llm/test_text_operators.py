@@ -52,13 +52,17 @@ def test_words_match_a_regular_expression():
     assert codes[at[-2]] == codes[at[-2] + 1]
 
 
-@pytest.mark.parametrize("name, drops_space", [(jobs.WORD_TOKENIZER, True), (jobs.BYTE_TOKENIZER, False)])
-def test_encoding_by_words_equals_whole_texts(name, drops_space):
-    texts = [*ODD, " lead", "trail \n", "a\0b", "<|endoftext|> x", "a  <|endoftext|>b <|endoftext|>\n", prose(2, 500) + "\nNew. Line"]
-    encoder, plain = TextEncoder(tokenizer(name), drops_space), Tokenizer.from_file(tokenizer(name))
-    for text, ids in zip(texts, encoder.encode(texts)):
-        whole = plain.encode(text or "", add_special_tokens=False).ids
-        assert np.frombuffer(ids, "<u4").tolist() == whole
+@pytest.mark.parametrize("name", [jobs.WORD_TOKENIZER, jobs.BYTE_TOKENIZER])
+def test_encoding_by_words_equals_whole_texts(name):
+    draw = random.Random(5)
+    parts = [" ", "  ", "\n", "\t", "\xa0", "\u3000", "\u2003", "\x85", "\r\n", "\0", "a", "The", "'s", "é", "e\u0301", "漢", "Σ", "12", "!", "”", "<|endoftext|>"]
+    texts = [*ODD, prose(2, 500) + "\nNew. Line", *("".join(draw.choices(parts, k=12)) for _ in range(3000))]
+    whole = Tokenizer.from_file(tokenizer(name))
+    for plain in (False, True):
+        ids, at = TextEncoder(tokenizer(name), plain).encode(pa.array(texts))
+        whole.encode_special_tokens = plain
+        assert [ids[lo:hi].tolist() for lo, hi in zip(at[:-1], at[1:])] == [
+            whole.encode(text or "", add_special_tokens=False).ids for text in texts]
 
 
 def best_fit_decreasing(counts, capacity):
@@ -97,7 +101,13 @@ def test_packing(spark):
     for row in rows:
         lengths[row["length"]] += 1
     assert len(filled) == best_fit_decreasing(lengths, 64)
-    assert {row["doc_id"] for row in rows} == set(range(len(ODD) + 1))
+    whole = Tokenizer.from_file(tokenizer(jobs.WORD_TOKENIZER))
+    expected = []
+    for doc_id, text in enumerate([*ODD, prose(3, 200)]):
+        ids = np.array([*whole.encode(text or "", add_special_tokens=False).ids, 1], "<u4")
+        expected += [(doc_id, start // 64, start, len(ids[start:start + 64]), zlib.crc32(ids[start:start + 64].tobytes()))
+                     for start in range(0, len(ids), 64)]
+    assert sorted((row["doc_id"], row["piece"], row["start"], row["length"], row["ids_crc32"]) for row in rows) == expected
     assert packing.pack_documents(table(spark, []), tokenizer(jobs.WORD_TOKENIZER), 1).count() == 0
 
 
@@ -238,10 +248,11 @@ def test_token_records_round_trip(spark, scratch):
     texts = [*ODD, prose(12, 100)]
     path = os.path.join(scratch, "records")
     token_records.write_documents(table(spark, texts), path, tokenizer(jobs.BYTE_TOKENIZER), 0)
-    encoder, start = TextEncoder(tokenizer(jobs.BYTE_TOKENIZER), False), 0
+    whole, start = Tokenizer.from_file(tokenizer(jobs.BYTE_TOKENIZER)), 0
     rows = token_records.read_documents(spark, path).orderBy("doc_id").collect()
-    for row, ids in zip(rows, encoder.encode(texts), strict=True):
-        assert (row["start"], bytes(row["ids"])) == (start, ids + bytes(4))
+    for row, text in zip(rows, texts, strict=True):
+        ids = whole.encode(text or "", add_special_tokens=False).ids
+        assert (row["start"], np.frombuffer(bytes(row["ids"]), "<u4").tolist()) == (start, [*ids, 0])
         start += len(row["ids"]) // 4
     place = token_records.read_index(spark, path).where("doc_id = 4").first()
     doc_id, ids = token_records.read_record(place["file"], place["offset"])
