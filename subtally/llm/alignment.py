@@ -41,7 +41,7 @@ def align_documents(docs: DataFrame, byte_tokenizer: str, piece_tokenizer: str)
     empty, or that the tokens of one tokenizer do not spell byte for byte, have
     empty lists.
     """
-    return docs.select("doc_id", "text").mapInArrow(_aligned(byte_tokenizer, piece_tokenizer), _ALIGNED)
+    return docs.select("doc_id", "text").mapInArrow(aligner(byte_tokenizer, piece_tokenizer), _ALIGNED)
 
 
 def pair_counts(aligned: DataFrame) -> DataFrame:
@@ -121,7 +121,8 @@ class _Spelling:
         return right
 
 
-def _aligned(byte_tokenizer: str, piece_tokenizer: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def aligner(byte_tokenizer: str, piece_tokenizer: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The work of ``align_documents`` within a task, for jobs that sum up its results before they leave the task."""
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoders = encoder(byte_tokenizer, True), encoder(piece_tokenizer)
         spellings = [_Spelling(one) for one in encoders]

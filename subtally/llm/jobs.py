@@ -119,19 +119,19 @@ def align_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None
     tokenizer's id, and ``count_sum`` adds up how often the linked ids are
     linked anywhere.
     """
-    aligned = alignment.align_documents(
-        read_table(spark, tables_dir, "documents"), _tokenizer(BYTE_TOKENIZER, tokenizer_dir), _tokenizer(PIECE_TOKENIZER, tokenizer_dir))
+    aligned = alignment.aligner(_tokenizer(BYTE_TOKENIZER, tokenizer_dir), _tokenizer(PIECE_TOKENIZER, tokenizer_dir))
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 40
-        for batch in batches:
+        for batch in aligned(batches):
             sizes = [pa.array(np.diff(batch[name].offsets.to_numpy()).astype(np.int64)) for name in ("a_ids", "b_ids", "a_sizes")]
             codes = [hashlib.sha256(text.encode()).hexdigest() if text else "" for text in alignment.spelt_groups(batch)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.arange(row, row + len(batch))), batch["doc_id"], *sizes, pa.array(codes, pa.string()), batch["pairs"], batch["links"]],
                 ["row", "doc_id", "n_a", "n_b", "n_groups", "groups_sha256", "pairs", "links"])
             row += len(batch)
-    docs = stored(aligned.mapInArrow(summed, "row long, doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string, "
+    texts = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    docs = stored(texts.mapInArrow(summed, "row long, doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string, "
                                              "pairs array<long>, links array<int>"), "aligned")
     counts = stored(alignment.pair_counts(docs), "pair-counts")
     if counts.count() <= BROADCAST_PAIRS:  # otherwise they are joined by a shuffle

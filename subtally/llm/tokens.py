@@ -16,7 +16,7 @@ import pyarrow as pa
 
 from subtally.llm.hashing import Block
 
-KEPT_WORDS = 1 << 20
+KEPT_WORDS = 1 << 21
 _PART_BYTES = 1 << 20
 _WHITE = np.array([v in b" \t\n\v\f\r" for v in range(256)])
 # White space outside ASCII, as the last two or three bytes before a cut.
