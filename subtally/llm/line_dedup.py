@@ -1,11 +1,16 @@
 """Remove lines that repeat an earlier line, word for word or nearly.
 
-An exact set-similarity join finds the lines whose sets of words have a Jaccard
-similarity of ``threshold`` or more. The words of a line are ordered from rare
-to frequent. Two similar lines must then share one of their first words (the
-prefix), have similar sizes, and have enough words left after the shared one.
-Pairs that pass these filters are compared in full. All of it is DataFrame
-functions.
+Lines are compared as sets of words. Lines of the same set are grouped first.
+An exact set-similarity join then finds sets with a Jaccard similarity of
+``threshold`` or more: the words of a line are ordered from rare to frequent,
+two similar lines must share one of their first words (the prefix), have similar
+sizes, and have enough words left after the shared one. What passes these
+filters is compared in full. All of it is DataFrame functions.
+
+A line needs only one earlier line like it. So each line is first compared with
+the earliest line of each of its prefix words and its size, which settles
+nearly all members of a large group of copies at one comparison each. Only
+lines that are still open are joined with all earlier ones.
 """
 
 from __future__ import annotations
@@ -16,70 +21,81 @@ from pyspark.sql import functions as F
 from subtally.llm.storage import stored
 
 THRESHOLD = 0.8
-MIN_WORDS = 5
-_SLOTS = 1 << 18
+_SLOTS = 1 << 16
 
 
-def dedup_lines(docs: DataFrame, threshold: float = THRESHOLD, min_words: int = MIN_WORDS) -> DataFrame:
-    """``docs`` with the later ones of similar lines taken out of ``text``, and their number as ``lines_removed``.
+def dedup_lines(docs: DataFrame, threshold: float = THRESHOLD, count_as: str | None = "lines_removed") -> DataFrame:
+    """``docs`` with the later ones of similar lines taken out of ``text``, and their number in the column ``count_as``.
 
-    A line goes if an earlier line (by ``doc_id``, then place) is equal or
-    similar to it, even where that one goes too. Lines of fewer than
-    ``min_words`` different words go only if they are equal, as one other word
-    can change their sense. Words are what stands between spaces, so a line in
-    a script without spaces is one word. Blank lines stay, as they part
-    paragraphs. A document that loses all lines keeps its row with an empty
-    text. A null text stays null. Rows without a ``doc_id`` are left as they
-    are, and rows that share one lose the lines at the same places.
+    A line goes if an earlier line (by ``doc_id``, then place) has the same
+    words or is similar, even where that one goes too. Words are what stands
+    between spaces, so a line in a script without spaces is one word. Blank
+    lines stay, as they part paragraphs. A document that loses all lines keeps
+    its row with an empty text. A null text stays null. Rows without a
+    ``doc_id`` are left as they are, and rows that share one lose the lines at
+    the same places. A column of ``docs`` that is called ``count_as`` is
+    replaced; with None there is no such column.
     """
-    places = docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content")).withColumn(
-        "key", F.xxhash64("content")).where(F.col("content").rlike(r"\S"))
-    lines = places.groupBy("key").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.any_value("content").alias("content"))
-    lines = stored(lines.withColumn("compared", F.size(F.array_distinct(F.split("content", " "))) >= min_words), "lines")
-    first = lines.select("key", "first")
-    similar = stored(similar_lines(lines.where("compared"), threshold), "similar")
-    later = similar.join(first.toDF("a", "first_a"), "a").join(first.toDF("b", "first_b"), "b").select(
-        F.when(F.col("first_a") < F.col("first_b"), F.col("b")).otherwise(F.col("a")).alias("key")).distinct()
-    first = stored(first.join(later.withColumn("near", F.lit(True)), "key", "left"), "first")
-    removed = places.select("doc_id", "line", "key").join(first, "key").where(
-        F.col("near").isNotNull() | (F.struct("doc_id", "line") != F.col("first"))).groupBy("doc_id").agg(
-        F.collect_set("line").alias("_removed"))
-    kept = F.filter(F.split("text", "\n"), lambda _, at: ~F.array_contains("_removed", at))
-    text = F.when(F.col("_removed").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    return docs.join(removed, "doc_id", "left").select(
-        *[text.alias("text") if name == "text" else F.col(name) for name in docs.columns],
-        F.coalesce(F.size("_removed"), F.lit(0)).alias("lines_removed"))
-
-
-def similar_lines(lines: DataFrame, threshold: float) -> DataFrame:
-    """Pairs ``a < b`` of the ``key`` of lines, each there once, whose words in ``content`` are similar."""
-    words = lines.select("key", _words().alias("words"))
-    ordered = words.select("key", _bits(F.col("words")).alias("bits"), _rare_first(F.col("words"), _frequencies(lines)).alias("tokens"))
+    words = F.array_sort(F.array_distinct(F.transform(F.split("content", " "), lambda word: F.xxhash64(word))))
+    places = docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content")).where(
+        F.col("content").rlike(r"\S")).select(F.struct("doc_id", "line").alias("place"), words.alias("words"))
+    places = places.select("place", "words", F.xxhash64("words").alias("code"), F.xxhash64(F.lit(1), "words").alias("check"))
+    lines = stored(places.groupBy("code", "check").agg(
+        F.min("place").alias("first"), F.any_value("words").alias("words"), F.count("*").alias("places")), "lines")
+    near = later_lines(lines.select("first", "words"), threshold).withColumn("near", F.lit(True))
+    repeated = lines.select("code", "check", "first", "places").join(near, "first", "left").where("near or places > 1")
+    removed = stored(places.select("place", "code", "check").join(repeated, ["code", "check"]).where("near or place != first").groupBy(
+        F.col("place.doc_id").alias("removed_from")).agg(F.collect_set("place.line").alias("removed")), "removed")
+
+    rows = docs.select(F.struct("*").alias("row")).join(removed, F.col("row.doc_id") == F.col("removed_from"), "left")
+    all_lines = F.split("row.text", "\n")
+    kept = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), "removed")
+    text = F.when(F.col("removed").isNull(), F.col("row.text")).otherwise(
+        F.array_join(F.transform(kept, lambda at: F.get(all_lines, at)), "\n"))
+    columns = [text.alias(name) if name == "text" else F.col("row").getField(name).alias(name) for name in docs.columns if name != count_as]
+    if count_as:
+        columns.append(F.when(F.col("row.text").isNull() | F.col("removed").isNull(), 0).otherwise(F.size("removed")).alias(count_as))
+    return rows.select(*columns)
+
+
+def later_lines(lines: DataFrame, threshold: float) -> DataFrame:
+    """The ``first`` places of the lines to which an earlier one is similar; ``lines`` holds each set of ``words`` once."""
     size = F.size("tokens")
-    prefix = ordered.select("key", "bits", size.alias("size"), F.posexplode(F.slice(
-        "tokens", 1, size - F.ceil(size * F.lit(threshold)).cast("int") + 1)).alias("place", "token"))
-    a, b = (prefix.select("token", *[F.col(c).alias(f"{c}_{side}") for c in ("key", "size", "place", "bits")]) for side in "ab")
-    sizes = F.col("size_a") + F.col("size_b")
-    shared = F.least(F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b"))  # from this word on
+    ordered = lines.select("first", _bits(F.col("words")).alias("bits"), _rare_first(F.col("words"), _frequencies(lines)).alias("tokens"))
+    prefix = stored(ordered.select("first", "bits", size.alias("size"), F.posexplode(F.slice(
+        "tokens", 1, size - F.ceil(size * F.lit(threshold)).cast("int") + 1)).alias("at", "token")), "prefixes")
+
+    earliest = prefix.groupBy("token", "size").agg(F.min(F.struct("first", "bits", "at")).alias("e"), F.count("*").alias("n")).where("n > 1")
+    earliest = earliest.select("token", "size", "e.*")
+    settled = stored(_verified(_candidates(earliest, prefix, ["token", "size"], threshold), lines, threshold), "settled")
+    still_open = prefix.join(settled, "first", "left_anti")
+    return settled.union(_verified(_candidates(prefix, still_open, ["token"], threshold), lines, threshold)).distinct()
+
+
+def _candidates(earlier: DataFrame, later: DataFrame, keys: list[str], threshold: float) -> DataFrame:
+    """Pairs ``a``, ``b`` of first places that share a prefix word, ``a`` being earlier, and pass the filters."""
+    a, b = (rows.select(*keys, *[F.col(c).alias(f"{c}_{side}") for c in ("first", "size", "at", "bits") if c not in keys])
+            for rows, side in ((earlier, "a"), (later, "b")))
+    size_a, size_b = (F.col("size" if "size" in keys else f"size_{side}") for side in "ab")
+    sizes = size_a + size_b
+    shared = F.least(size_a - F.col("at_a"), size_b - F.col("at_b"))  # from this word on
     differing = F.bit_count(F.col("bits_a").bitwiseXOR(F.col("bits_b")))
-    pairs = a.join(b, "token").where(
-        (F.col("key_a") < F.col("key_b"))
-        & (F.least("size_a", "size_b") >= F.greatest("size_a", "size_b") * threshold)
+    return a.join(b, keys).where(
+        (F.col("first_a") < F.col("first_b"))
+        & (F.least(size_a, size_b) >= F.greatest(size_a, size_b) * threshold)
         & (shared * (1 + threshold) >= sizes * threshold - 1e-9)
-        & (differing * (1 + threshold) <= sizes * (1 - threshold) + 1e-9))
-    pairs = stored(pairs.select("key_a", "key_b").distinct(), "pairs")
-    wanted = pairs.select(F.explode(F.array("key_a", "key_b")).alias("key")).distinct()
-    codes = F.transform("words", lambda word: F.shiftright(word, 32).cast("int"))  # enough to tell the words of two lines apart
-    words = stored(words.select("key", codes.alias("words")).join(wanted, "key", "left_semi"), "words")
-    both = F.size(F.array_intersect("words_a", "words_b"))
-    return pairs.join(words.toDF("key_a", "words_a"), "key_a").join(words.toDF("key_b", "words_b"), "key_b").where(
-        both >= (F.size("words_a") + F.size("words_b") - both) * threshold).select(
-        F.col("key_a").alias("a"), F.col("key_b").alias("b"))
+        & (differing * (1 + threshold) <= sizes * (1 - threshold) + 1e-9)).select(
+        F.col("first_a").alias("a"), F.col("first_b").alias("b")).distinct()
 
 
-def _words() -> Column:
-    """Hashes of the different words of ``content``."""
-    return F.array_distinct(F.transform(F.split("content", " "), lambda word: F.xxhash64(word)))
+def _verified(pairs: DataFrame, lines: DataFrame, threshold: float) -> DataFrame:
+    """The ``b`` of all pairs whose words are similar, as ``first``."""
+    pairs = stored(pairs, "pairs")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("first")).distinct()
+    words = stored(lines.join(wanted, "first", "left_semi"), "words")
+    both = F.size(F.array_intersect("words_a", "words_b"))
+    return pairs.join(words.toDF("a", "words_a"), "a").join(words.toDF("b", "words_b"), "b").where(
+        both >= (F.size("words_a") + F.size("words_b") - both) * threshold).select(F.col("b").alias("first")).distinct()
 
 
 def _bits(words: Column) -> Column:
@@ -89,19 +105,22 @@ def _bits(words: Column) -> Column:
         F.call_function("shiftleft", bit, word.bitwiseAND(F.lit(63)).cast("int"))))
 
 
+def _slot(word: Column) -> Column:
+    return word.bitwiseAND(F.lit(_SLOTS - 1)).cast("int")
+
+
 def _frequencies(lines: DataFrame) -> Column:
-    """How often the lines hold a word, by hash slot: a constant array of ``_SLOTS`` numbers whatever the corpus."""
-    slot = F.xxhash64("word").bitwiseAND(F.lit(_SLOTS - 1))
-    found = lines.select(F.explode(F.split("content", " ")).alias("word")).groupBy(slot.alias("slot")).count().toArrow()
-    counts = [0] * _SLOTS
+    """How often lines hold a word, as the number of its binary digits: a constant of a byte for each hash slot."""
+    found = lines.select(F.explode("words").alias("word")).groupBy(_slot(F.col("word")).alias("slot")).count().toArrow()
+    digits = bytearray(_SLOTS)
     for at, count in zip(found["slot"].to_pylist(), found["count"].to_pylist(), strict=True):
-        counts[at] = min(count, (1 << 27) - 1)
-    return F.split(F.lit(",".join(map(str, counts))), ",").cast("array<long>")
+        digits[at] = count.bit_length()
+    return F.lit(digits)
 
 
 def _rare_first(words: Column, frequencies: Column) -> Column:
     """A number for each word, in ascending order; frequent words have the larger numbers."""
     def number(word: Column) -> Column:
-        frequency = F.get(frequencies, word.bitwiseAND(F.lit(_SLOTS - 1)).cast("int"))
-        return F.shiftleft(frequency, 36).bitwiseOR(F.shiftrightunsigned(word, 28))
-    return F.sort_array(F.transform(words, number))
+        digits = F.ascii(F.substring(frequencies, _slot(word) + 1, 1).cast("string")).cast("long")
+        return F.shiftleft(digits, 56).bitwiseOR(F.shiftrightunsigned(word, 8))
+    return F.array_sort(F.transform(words, number))

@@ -201,21 +201,23 @@ def test_line_dedup_equals_comparing_all_lines(spark):
             if draw.random() < 0.5:
                 words[draw.randrange(len(words))] = "changed"
         texts.append("\n".join(map(" ".join, chosen)))
-    texts += [None, "", "a b", "a b", texts[0]]
-    seen, equal, expected = [], set(), []
+    texts += [None, "", "a b", "b  a b", "a c d e", "a b c d e", "e d c a", texts[0]]
+    seen, expected = [], []
     for text in texts:
         kept = []
         for line in (text or "").split("\n"):
             words = set(line.split(" "))
-            near = len(words) >= 5 and any(len(words & other) >= 0.8 * len(words | other) for other in seen)
-            if not line or not near and line not in equal:
+            if not line or not any(len(words & other) >= 0.8 * len(words | other) for other in seen):
                 kept.append(line)
-            equal.add(line)
-            if len(words) >= 5:
+            if line:
                 seen.append(words)
         expected.append(None if text is None else "\n".join(kept))
-    got = line_dedup.dedup_lines(table(spark, texts)).orderBy("doc_id").collect()
-    assert [row["text"] for row in got] == expected
+    docs = table(spark, texts).withColumns({name: F.lit(7) for name in ("removed", "lines_removed", "row", "first")})
+    got = line_dedup.dedup_lines(docs).orderBy("doc_id").collect()
+    assert [row["text"] for row in got] == expected and got[0]["removed"] == got[0]["row"] == 7
+    assert sum(row["lines_removed"] for row in got) == sum((a or "").count("\n") - (b or "").count("\n") + (bool(a) and not b)
+                                                           for a, b in zip(texts, expected))
+    assert line_dedup.dedup_lines(docs, count_as=None).columns == docs.columns
     assert line_dedup.dedup_lines(table(spark, [])).count() == 0
 
 
