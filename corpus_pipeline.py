@@ -24,7 +24,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Take lines that repeat an earlier one out of the texts."""
-    return line_dedup.dedup_lines(docs).drop("lines_removed").withColumn("n_chars", F.length("text").cast("long"))
+    return line_dedup.dedup_lines(docs, count_as=None).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
