@@ -85,3 +85,8 @@ def run_dates(first: dt.date | str, last: dt.date | str) -> Column:
     lo, hi = day_lit(first), day_lit(last)
     return F.when(lo <= hi, F.sequence(lo, hi, F.expr("INTERVAL 1 DAY"))).otherwise(
         F.array().cast("array<date>"))
+
+
+def day_array(days: list[int]) -> Column:
+    """A constant array of the dates that lie so many days after 1970-01-01."""
+    return F.array(*[F.date_from_unix_date(F.lit(day)) for day in sorted(days)]).cast("array<date>")

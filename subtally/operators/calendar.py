@@ -9,43 +9,43 @@ intervals times run dates.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from subtally.functions.dates import day_lit, run_dates
 
+def running_totals_at(deltas: DataFrame, dates: Column, names: Sequence[str]) -> DataFrame:
+    """Per run date of ``dates``: the sum of each measure's deltas ``(name, at, delta)`` dated on or before it.
 
-def run_date_grid(spark: SparkSession, first: dt.date | str, last: dt.date | str,
-                  name: str = "as_of") -> DataFrame:
-    """One row per date from ``first`` to ``last`` inclusive, generated from the two bounds."""
-    return spark.range(1).select(F.explode(run_dates(first, last)).alias(name))
-
-
-def running_totals(deltas: DataFrame, first: dt.date | str, last: dt.date | str,
-                   names: Sequence[str], name_col: str = "name", at_col: str = "at",
-                   delta_col: str = "delta") -> DataFrame:
-    """Per run date from ``first`` to ``last``: the sum of each measure's deltas dated on or before it.
-
-    ``deltas`` holds ``(name, at, delta)``; deltas before ``first`` count from
-    ``first`` on and deltas after ``last`` are dropped. The result has
-    ``as_of`` plus one LONG column per name, 0 where nothing applies.
+    ``dates`` is a constant array of ascending dates, however far apart. A
+    delta counts from the first of them that it is not after, so only the
+    wanted dates are summed over. The result has ``as_of`` plus one LONG column
+    per name, 0 where nothing applies.
     """
-    lo, hi = day_lit(first), day_lit(last)
-    clipped = (deltas
-               .select(F.col(name_col).alias("name"),
-                       F.greatest(F.col(at_col), lo).alias("at"),
-                       F.col(delta_col).cast("long").alias("delta"))
-               .where(F.col("at") <= hi))
-    grid = run_date_grid(deltas.sparkSession, first, last, "at").select(
-        F.lit(None).cast("string").alias("name"), "at", F.lit(0).cast("long").alias("delta"))
-    per_day = clipped.unionByName(grid).groupBy("at").agg(*[
+    first_at = F.get(F.filter(dates, lambda d: d >= F.col("at")), F.lit(0))
+    moved = deltas.select("name", first_at.alias("at"), F.col("delta").cast("long").alias("delta")).where(F.col("at").isNotNull())
+    grid = deltas.sparkSession.range(1).select(
+        F.lit(None).cast("string").alias("name"), F.explode(dates).alias("at"), F.lit(0).cast("long").alias("delta"))
+    per_day = moved.unionByName(grid).groupBy("at").agg(*[
         F.coalesce(F.sum(F.when(F.col("name") == n, F.col("delta"))), F.lit(0)).alias(n)
         for n in names])
-    # One row per run date of the requested range: the ordering window only
-    # ever holds the calendar range, however large the input tables are.
+    # One row per wanted run date, however large the input tables are.
     upto = Window.orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return per_day.select(F.col("at").alias("as_of"),
                           *[F.sum(n).over(upto).alias(n) for n in names])
+
+
+def latest_before(rows: DataFrame, date_col: str, dates: Column, keys: Sequence[str] = ()) -> DataFrame:
+    """For each run date of ``dates``, the rows of the greatest ``date_col`` before it, per ``keys``.
+
+    Each row holds until the next date found for its keys, that date
+    included, so it is laid over the run dates in between: no row is compared
+    with others date by date. Several rows of one date all stay; rows without
+    a date are never used. Adds the column ``as_of``.
+    """
+    day = F.unix_date(date_col)
+    later = Window.partitionBy(*keys).orderBy(day).rangeBetween(1, Window.unboundedFollowing)
+    until = rows.where(F.col(date_col).isNotNull()).withColumn("until", F.min(date_col).over(later))
+    held = F.filter(dates, lambda d: (d > F.col(date_col)) & (F.col("until").isNull() | (d <= F.col("until"))))
+    return until.select(F.explode(held).alias("as_of"), *rows.columns)

@@ -26,8 +26,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from subtally.functions.dates import (day_lit, in_period, last_run_in_month, month_start,
-                                      week_start)
-from subtally.operators.calendar import running_totals
+                                      run_dates, week_start)
+from subtally.operators.calendar import running_totals_at
 
 # Column label and exact status text of each counted status.
 COUNTED_STATUSES: tuple[tuple[str, str], ...] = (
@@ -177,13 +177,13 @@ def churn_deltas(churn: DataFrame, statuses: Sequence[tuple[str, str]] = COUNTED
     return per_measure.select(F.inline(events)).groupBy("name", "at").agg(F.sum("delta").alias("delta"))
 
 
-def churn_history_from_deltas(deltas: DataFrame, first: dt.date | str, last: dt.date | str,
-                              statuses: Sequence[tuple[str, str]] = COUNTED_STATUSES) -> DataFrame:
-    """Churn counts per run date from the output of ``churn_deltas``."""
-    return running_totals(deltas, first, last, churn_columns(statuses))
+def churn_at_dates(deltas: DataFrame, dates: Column,
+                   statuses: Sequence[tuple[str, str]] = COUNTED_STATUSES) -> DataFrame:
+    """Churn counts per run date of the constant array ``dates``, from the output of ``churn_deltas``."""
+    return running_totals_at(deltas, dates, churn_columns(statuses))
 
 
 def churn_by_period_history(churn: DataFrame, first: dt.date | str, last: dt.date | str,
                             statuses: Sequence[tuple[str, str]] = COUNTED_STATUSES) -> DataFrame:
     """``churn_by_period`` for every run date from ``first`` to ``last``, one row per ``as_of``."""
-    return churn_history_from_deltas(churn_deltas(churn, statuses), first, last, statuses)
+    return churn_at_dates(churn_deltas(churn, statuses), run_dates(first, last), statuses)

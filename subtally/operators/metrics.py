@@ -18,8 +18,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from subtally.functions.dates import (day_lit, parse_report_label, report_date, report_label,
-                                      run_dates)
+from subtally.functions.dates import day_lit, parse_report_label, report_date, report_label
 from subtally.functions.keys import RATE_SUFFIX
 from subtally.operators.churn import churn_columns
 from subtally.operators.coupons import flatten_coupon_keys
@@ -72,27 +71,37 @@ def metrics_flatten(snapshot_keys: DataFrame, churn: DataFrame, conversion: Data
                                 dated(flatten_period_keys(periods)))
 
 
-def metrics_flatten_range(snapshot_keys: DataFrame, churn_history: DataFrame,
-                          coupon_keys: DataFrame, period_history: DataFrame,
-                          first: dt.date | str, last: dt.date | str) -> DataFrame:
-    """``metrics_flatten`` for every run date from ``first`` to ``last`` in one job.
-
-    ``churn_history`` and ``period_history`` carry an ``as_of`` column;
-    ``coupon_keys`` is ``flatten_coupon_keys`` output. The snapshot and
-    coupon inputs carry no date, so their keys repeat unchanged
-    on every date; they are laid over the run dates by generating the dates
-    from the two bounds.
-    """
-    def repeated(df: DataFrame) -> DataFrame:
-        per_day = df.select(F.explode(run_dates(first, last)).alias("as_of"), *df.columns)
-        return per_day.withColumn("report_date", report_date(F.col("as_of"))).drop("as_of")
-
+def metrics_flatten_dated(snapshot_keys: DataFrame, churn_history: DataFrame,
+                          coupon_keys: DataFrame, period_history: DataFrame) -> DataFrame:
+    """``metrics_flatten`` for many run dates at once; every source carries its run date as ``as_of``."""
     def dated(df: DataFrame) -> DataFrame:
         return df.withColumn("report_date", report_date(F.col("as_of"))).drop("as_of")
 
-    periods = flatten_period_keys(period_history, ids=("as_of",))
-    return merge_metric_sources(repeated(snapshot_keys), dated(churn_keys(churn_history, ("as_of",))),
-                                repeated(coupon_keys), dated(periods))
+    return merge_metric_sources(dated(snapshot_keys), dated(churn_keys(churn_history, ("as_of",))), dated(coupon_keys),
+                                dated(flatten_period_keys(period_history, ids=("as_of",))))
+
+
+def on_every_date(keys: DataFrame, dates: Column) -> DataFrame:
+    """Keys that carry no date, repeated for each run date of the constant array ``dates``."""
+    return keys.select(F.explode(dates).alias("as_of"), *keys.columns)
+
+
+def metrics_reconcile(received: DataFrame, recomputed: DataFrame) -> DataFrame:
+    """Every figure on which two sets of metrics disagree, with both values.
+
+    ``difference`` is ``not_received`` or ``not_recomputed`` for a key that one
+    side lacks, else ``changed``. NULL equals NULL and differs from every
+    number.
+    """
+    keys = ["report_date", "key"]
+    sides = {"received": received, "recomputed": recomputed}
+    a, b = (side.select(*keys, F.col("value_long").alias(f"{name}_long"), F.col("value_double").alias(f"{name}_double"),
+                        F.lit(True).alias(f"in_{name}")) for name, side in sides.items())
+    changed = ~(F.col("received_long").eqNullSafe(F.col("recomputed_long")) & F.col("received_double").eqNullSafe(F.col("recomputed_double")))
+    difference = (F.when(F.col("in_received").isNull(), "not_received").when(F.col("in_recomputed").isNull(), "not_recomputed")
+                  .when(changed, "changed"))
+    return a.join(b, keys, "full").withColumn("difference", difference).where(F.col("difference").isNotNull()).select(
+        *keys, "difference", "received_long", "received_double", "recomputed_long", "recomputed_double")
 
 
 def metric_value(value_long: Column, value_double: Column) -> Column:
@@ -215,15 +224,11 @@ def payload_quarantine(payloads: DataFrame) -> DataFrame:
 def latest_documents(parsed: DataFrame) -> DataFrame:
     """Per report date the importable payload received last, ties to the larger ``payload_id``.
 
-    The winner per date is found with a partial aggregate of the ordering
-    key, then kept by a semi join, so the documents themselves are never
-    gathered per date.
+    The documents are read once, and each task passes on one document per date.
     """
     valid = parsed.where(F.col("reason").isNull())
-    winners = (valid.groupBy("report_date")
-               .agg(F.max(F.struct("received_at", "payload_id")).alias("w"))
-               .select(F.col("w.payload_id").alias("payload_id")))
-    return valid.join(winners, "payload_id", "left_semi")
+    latest = F.max_by(F.struct("payload_id", "received_at", "members", "reason"), F.struct("received_at", "payload_id"))
+    return valid.groupBy("report_date").agg(latest.alias("latest")).select("report_date", "latest.*")
 
 
 def metrics_document_upsert(payloads: DataFrame) -> DataFrame:

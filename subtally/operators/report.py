@@ -23,12 +23,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from subtally.functions.dates import report_label
-from subtally.functions.keys import ACTIVE_SUFFIX, TRIALS_SUFFIX, is_no_coupon_spelling, strip_suffix
+from subtally.functions.dates import report_date, report_label
+from subtally.functions.keys import (ACTIVE_SUFFIX, CONVERSIONS_SUFFIX, RATE_SUFFIX, TRIALS_SUFFIX, is_no_coupon_spelling,
+                                     strip_suffix)
+from subtally.operators.churn import churn_columns
 
 SUMMARY_COLUMNS = ("report_date", "total", "total_active_users", "trials_without_coupon",
                    "trials_with_coupon")
 TOTAL_KEY = "total"
+DOWNLOAD_METRICS = ("ios_first_time_downloads", "ios_total_downloads", "google_play_active_installs")
 
 
 def filter_key_suffix(metrics: DataFrame) -> DataFrame:
@@ -138,3 +141,21 @@ def metrics_day_over_day(metrics: DataFrame) -> DataFrame:
         F.lag("report_date").over(w).alias("previous_report_date"),
         (F.col("value_long") - prev_long).alias("change_long"),
         (F.col("value_double") - prev_double).alias("change_double"))
+
+
+def report_sections(metrics: DataFrame, usage: DataFrame) -> DataFrame:
+    """The figures behind the full report: ``report_date, section, segment, item, value_long, value_double``.
+
+    ``metrics`` are the received metrics, of which the churn, download and
+    coupon keys make a section each. ``usage`` is the output of
+    ``usage_until_dates`` and gives the sections of page views and feature clicks.
+    """
+    key = F.col("key")
+    is_coupon = key.endswith(ACTIVE_SUFFIX) | key.endswith(TRIALS_SUFFIX) | key.endswith(CONVERSIONS_SUFFIX) | key.endswith(RATE_SUFFIX)
+    section = (F.when(key.isin(*churn_columns()), "churn").when(key.isin(*DOWNLOAD_METRICS), "downloads").when(is_coupon, "coupons"))
+    figures = metrics.select("report_date", section.alias("section"), F.lit("").alias("segment"), key.alias("item"),
+                             "value_long", "value_double").where(F.col("section").isNotNull())
+    return figures.unionByName(usage.select(
+        report_date(F.col("as_of")).alias("report_date"),
+        F.when(F.col("measure") == "views", "page_views").otherwise("feature_clicks").alias("section"), "segment", "item",
+        F.col("value").alias("value_long"), F.lit(None).cast("double").alias("value_double")))

@@ -17,9 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from subtally.functions.dates import (day_lit, in_period, last_run_in_month, month_start,
-                                      report_date, week_start)
+                                      report_date, run_dates, week_start)
 from subtally.functions.keys import without_coupon
-from subtally.operators.calendar import running_totals
+from subtally.operators.calendar import running_totals_at
 
 SIGNUP_PERIODS = ("all", "last_week", "last_month")
 SIGNUP_MEASURES = ("new_signups_without_coupon", "new_signups_with_coupon", "total_new_signups")
@@ -95,14 +95,14 @@ def flatten_period_keys(periods: DataFrame, ids: tuple[str, ...] = ()) -> DataFr
 _SPLITS = ("w", "c", "t")
 
 
-def signup_deltas(signups: DataFrame) -> DataFrame:
+def signup_deltas(daily: DataFrame) -> DataFrame:
     """Interval deltas ``(name, at, delta)`` whose running sums give the period splits per run date.
 
-    Signups are first reduced to one row per day; a day d counts for run
-    dates from d + 1 on (``all``), ``d+1 .. d+7`` (``last_week``) and
-    ``d+1 .. last_run_in_month(d)`` (``last_month``).
+    ``daily`` is the output of ``signups_by_coupon_daily``; a day may have
+    several rows. A day d counts for run dates from d + 1 on (``all``),
+    ``d+1 .. d+7`` (``last_week``) and ``d+1 .. last_run_in_month(d)``
+    (``last_month``).
     """
-    daily = signups_by_coupon_daily(signups)
     d = F.col("signup_day")
     start = F.date_add(d, 1)
     ends = {"all": None, "last_week": F.date_add(d, 8),
@@ -119,11 +119,10 @@ def signup_deltas(signups: DataFrame) -> DataFrame:
     return daily.select(F.inline(F.array(*events)))
 
 
-def signup_history_from_deltas(deltas: DataFrame, first: dt.date | str,
-                               last: dt.date | str) -> DataFrame:
-    """Per run date the three period rows, from the output of ``signup_deltas``."""
+def signups_at_dates(deltas: DataFrame, dates: Column) -> DataFrame:
+    """Per run date of the constant array ``dates`` the three period rows, from the output of ``signup_deltas``."""
     names = [f"{p}_{tag}" for p in SIGNUP_PERIODS for tag in _SPLITS]
-    totals = running_totals(deltas, first, last, names)
+    totals = running_totals_at(deltas, dates, names)
     rows = F.array(*[period_row(p, F.col(f"{p}_w"), F.col(f"{p}_c"), F.col(f"{p}_t"))
                      for p in SIGNUP_PERIODS])
     return totals.select("as_of", F.inline(rows))
@@ -135,4 +134,4 @@ def signups_by_coupon_history(signups: DataFrame, first: dt.date | str,
 
     Returns ``as_of`` and the three period rows' columns.
     """
-    return signup_history_from_deltas(signup_deltas(signups), first, last)
+    return signups_at_dates(signup_deltas(signups_by_coupon_daily(signups)), run_dates(first, last))

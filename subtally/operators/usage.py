@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from subtally.functions.dates import day_lit, epoch_ms, run_dates
@@ -199,6 +199,51 @@ def usage_summary(events_pages: DataFrame, events_features: DataFrame, members:
     return views.unionByName(clicks)
 
 
+def usage_by_period(page_events: DataFrame, feature_events: DataFrame, members: DataFrame, segments: DataFrame,
+                    pages: DataFrame, groups: DataFrame, period: Column, periods: Column) -> DataFrame:
+    """The usage summary of many periods from one scan of each event table: ``period`` and its columns.
+
+    ``period`` is the period that a ``day`` belongs to and ``periods`` is a
+    constant array of all of them; each has a row for every segment and item. Events
+    are summed by day before they are dealt to periods.
+    """
+    entries = dimension_table(groups).select("feature_group", "feature_id")
+    views = segment_item_totals(page_events, members, "page_id", pages, segments, by_day=True).select(
+        "segment_id", "day", "n", F.lit("views").alias("measure"), F.col("page_id").alias("item_id"))
+    clicks = segment_item_totals(feature_events, members, "feature_id", entries, segments, by_day=True).join(
+        entries, "feature_id").select("segment_id", "day", "n", F.lit("clicks").alias("measure"), F.col("feature_group").alias("item_id"))
+    totals = views.unionByName(clicks).groupBy("segment_id", "measure", "item_id", period.alias("period")).agg(F.sum("n").alias("n"))
+    items = pages.select(F.lit("views").alias("measure"), F.col("page").alias("item"), F.col("page_id").alias("item_id")).unionByName(
+        groups.select(F.lit("clicks").alias("measure"), F.col("feature_group").alias("item"), F.col("feature_group").alias("item_id")))
+    grid = segments.select("segment", "segment_id").crossJoin(items).withColumn("period", F.explode(periods))
+    return _zero_filled(grid, totals, ["segment_id", "measure", "item_id", "period"], "value").select(
+        "period", "segment", "measure", "item", "value")
+
+
+def usage_summary_history(page_events: DataFrame, feature_events: DataFrame, members: DataFrame, segments: DataFrame,
+                          pages: DataFrame, groups: DataFrame, start: dt.date | str, end: dt.date | str) -> DataFrame:
+    """``usage_summary`` for every seven days counted from ``start``; the last week ends at ``end``."""
+    week = F.date_add(day_lit(start), (F.floor(F.datediff("day", day_lit(start)) / 7) * 7).cast("int"))
+    weeks = F.filter(run_dates(start, end), lambda d: F.datediff(d, day_lit(start)) % 7 == 0)
+    # Days become their week at once, so that visitors are summed by week.
+    weekly = [events.where(_in_range(start, end)).withColumn("day", week) for events in (page_events, feature_events)]
+    return usage_by_period(*weekly, members, segments, pages, groups, F.col("day"), weeks).withColumnRenamed("period", "week_start")
+
+
+def usage_until_dates(page_events: DataFrame, feature_events: DataFrame, members: DataFrame, segments: DataFrame,
+                      pages: DataFrame, groups: DataFrame, start: dt.date | str, dates: Column) -> DataFrame:
+    """``usage_summary`` from ``start`` through each run date ``as_of`` of the constant array ``dates``.
+
+    A day counts for the first run date that it is not after, and running sums
+    carry it on to later ones.
+    """
+    in_reach = (F.col("day") >= day_lit(start)) & (F.col("day") <= F.element_at(dates, -1))
+    period = F.get(F.filter(dates, lambda d: d >= F.col("day")), F.lit(0))
+    found = usage_by_period(page_events.where(in_reach), feature_events.where(in_reach), members, segments, pages, groups, period, dates)
+    upto = Window.partitionBy("segment", "measure", "item").orderBy("period")
+    return found.select(F.col("period").alias("as_of"), "segment", "measure", "item", F.sum("value").over(upto).alias("value"))
+
+
 def usage_fact(page_events: DataFrame, feature_events: DataFrame) -> DataFrame:
     """Page and feature events as one fact ``kind, visitor_id, item_id, day, num_events, loaded_at``."""
     cols = ["visitor_id", "day", "num_events", "loaded_at"]

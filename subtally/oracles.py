@@ -67,6 +67,14 @@ JOB_STATEMENTS = {
     "signups_by_coupon_history": "signup_period_history",
     "metrics_document_upsert_stream": "latest_document_metrics",
     "coupon_rate_check": "coupon_rate_agreement",
+    "coupon_conversion_history": "coupon_conversion_history",
+    "metrics_backfill_as_of": "metrics_history_as_of",
+    "coupon_rates_rebuild": "coupon_rate_table",
+    "trial_cohort_outcomes": "trial_cohorts",
+    "usage_summary_history": "usage_summary_weeks",
+    "daily_report_sections": "report_section_figures",
+    "report_message_stream": "covered_report_lines",
+    "daily_metrics_stream": "metrics_history",
     "metrics_day_over_day": "metric_changes",
 }
 

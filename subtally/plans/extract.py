@@ -15,20 +15,23 @@ import datetime as dt
 import os
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subtally.functions.dates import day_lit, report_date, to_date
-from subtally.operators.churn import churn_by_period, churn_deltas, churn_history_from_deltas
-from subtally.operators.coupons import coupon_conversion, flatten_coupon_keys
-from subtally.operators.metrics import metrics_flatten, metrics_flatten_range, metrics_to_documents
-from subtally.operators.signups import (signup_deltas, signup_history_from_deltas,
+from subtally.functions.dates import day_array, day_lit, report_date, run_dates, to_date
+from subtally.operators.churn import churn_at_dates, churn_by_period, churn_deltas
+from subtally.operators.coupons import (coupon_conversion, coupon_conversion_at_dates, first_activity_days,
+                                        flatten_coupon_keys)
+from subtally.operators.metrics import (document_rows, latest_documents, metrics_flatten, metrics_flatten_dated,
+                                        metrics_to_documents, on_every_date, parse_documents)
+from subtally.operators.metrics import metrics_reconcile as reconcile
+from subtally.operators.signups import (signup_deltas, signups_at_dates, signups_by_coupon_daily,
                                         signups_by_coupon_period)
+from subtally.operators.snapshot import daily_snapshot, snapshot_keys_at_dates, unpivot_row
 from subtally.session import shared_dir
-from subtally.operators.snapshot import daily_snapshot, unpivot_row
 from subtally.sources.sinks import (read_metrics, stored_dates, write_metrics,
                                     write_metrics_json)
-from subtally.sources.tables import SUBSCRIPTION_TABLES, read_tables
+from subtally.sources.tables import HISTORY_TABLES, SUBSCRIPTION_TABLES, read_tables
 
 
 def metrics_at(tables: dict[str, DataFrame], as_of: dt.date | str) -> DataFrame:
@@ -41,37 +44,50 @@ def metrics_at(tables: dict[str, DataFrame], as_of: dt.date | str) -> DataFrame:
         as_of)
 
 
-class RangeInputs:
+class CurrentFigures:
     """What the metrics of many run dates are computed from, prepared once.
 
-    The snapshot and coupon keys carry no date and the interval deltas cover
-    every run date, so they are computed and checkpointed once; each range
-    of run dates then only sums deltas and lays the constant keys over its
-    dates.
+    The snapshot and coupon keys carry no date, so today's repeat on every run
+    date. The interval deltas cover every run date. With ``materialise`` all of
+    it is checkpointed, and each set of run dates then only sums deltas.
     """
 
-    def __init__(self, tables: dict[str, DataFrame], as_of: dt.date | str,
-                 materialise: bool = False):
-        def keep(df: DataFrame) -> DataFrame:
-            return df.checkpoint() if materialise else df
+    tables = SUBSCRIPTION_TABLES
 
-        self.snapshot_keys = keep(unpivot_row(daily_snapshot(tables["stats_daily"], as_of)))
-        self.coupon_keys = keep(flatten_coupon_keys(
-            coupon_conversion(tables["coupon_activity"], tables["coupon_rates"])))
-        self.churn_deltas = keep(churn_deltas(tables["signup_churn"]))
-        self.signup_deltas = keep(signup_deltas(tables["trial_signups"]))
+    def __init__(self, tables: dict[str, DataFrame], materialise: bool = False):
+        self.keep = (lambda df: df.checkpoint()) if materialise else (lambda df: df)
+        self.churn_deltas = self.keep(churn_deltas(tables["signup_churn"]))
+        self.signup_deltas = self.keep(signup_deltas(signups_by_coupon_daily(tables["trial_signups"])))
+        self.prepare(tables)
 
-    def metrics_between(self, first: dt.date | str, last: dt.date | str) -> DataFrame:
-        return metrics_flatten_range(
-            self.snapshot_keys, churn_history_from_deltas(self.churn_deltas, first, last),
-            self.coupon_keys, signup_history_from_deltas(self.signup_deltas, first, last),
-            first, last)
+    def prepare(self, tables: dict[str, DataFrame]) -> None:
+        # The run date only labels the snapshot; its keys are dated later.
+        self.snapshot_keys = self.keep(unpivot_row(daily_snapshot(tables["stats_daily"], "1970-01-01")))
+        self.coupon_keys = self.keep(flatten_coupon_keys(coupon_conversion(tables["coupon_activity"], tables["coupon_rates"])))
 
+    def undated(self, dates: Column) -> tuple[DataFrame, DataFrame]:
+        """Snapshot and coupon keys with their run date, ``as_of``."""
+        return on_every_date(self.snapshot_keys, dates), on_every_date(self.coupon_keys, dates)
 
-def metrics_between(tables: dict[str, DataFrame], first: dt.date | str,
-                    last: dt.date | str) -> DataFrame:
-    """The metrics of every run date from ``first`` to ``last``, computed in one job."""
-    return RangeInputs(tables, first).metrics_between(first, last)
+    def metrics_at(self, dates: Column) -> DataFrame:
+        """The metrics of every run date in the constant array ``dates``."""
+        snapshot_keys, coupon_keys = self.undated(dates)
+        return metrics_flatten_dated(snapshot_keys, churn_at_dates(self.churn_deltas, dates), coupon_keys,
+                                     signups_at_dates(self.signup_deltas, dates))
+
+
+class PastFigures(CurrentFigures):
+    """As ``CurrentFigures``, with the snapshot and coupon figures as they stood on each run date."""
+
+    tables = HISTORY_TABLES
+
+    def prepare(self, tables: dict[str, DataFrame]) -> None:
+        self.snapshots, self.rates = tables["stats_daily_history"], tables["coupon_rates_history"]
+        self.first_days = self.keep(first_activity_days(tables["coupon_activity_history"]))
+
+    def undated(self, dates: Column) -> tuple[DataFrame, DataFrame]:
+        conversion = coupon_conversion_at_dates(self.first_days, self.rates, dates)
+        return snapshot_keys_at_dates(self.snapshots, dates), flatten_coupon_keys(conversion, ("as_of",))
 
 
 def daily_metrics_extract(spark: SparkSession, tables_dir: str, as_of: dt.date | str,
@@ -105,13 +121,16 @@ def _runs(days: list[dt.date], limit: int) -> Iterator[tuple[dt.date, dt.date]]:
 
 
 def metrics_backfill(spark: SparkSession, tables_dir: str, first: dt.date | str,
-                     last: dt.date | str, store_dir: str, days_per_job: int = 31) -> DataFrame:
+                     last: dt.date | str, store_dir: str, days_per_job: int = 31,
+                     figures: type[CurrentFigures] = CurrentFigures) -> DataFrame:
     """Store the metrics of every run date from ``first`` to ``last``; resumable.
 
     Run dates whose report date is already stored are skipped, and the rest
     are computed in jobs of up to ``days_per_job`` consecutive dates, each
     committing its partitions. A stopped backfill restarts where it stopped
-    and never stores a date twice. Returns the stored rows of the range.
+    and never stores a date twice. ``figures`` tells whether today's snapshot
+    and coupon figures repeat on every date or past ones are looked up.
+    Returns the stored rows of the range.
     """
     lo, hi = to_date(first), to_date(last)
     metrics_path = os.path.join(store_dir, "metrics")
@@ -120,10 +139,25 @@ def metrics_backfill(spark: SparkSession, tables_dir: str, first: dt.date | str,
     todo = [d for d in wanted if d - dt.timedelta(days=1) not in done]
     if todo:
         shared_dir(spark)
-        inputs = RangeInputs(read_tables(spark, tables_dir, *SUBSCRIPTION_TABLES), lo,
-                             materialise=True)
+        inputs = figures(read_tables(spark, tables_dir, *figures.tables), materialise=True)
         for run_first, run_last in _runs(todo, days_per_job):
-            write_metrics(inputs.metrics_between(run_first, run_last), metrics_path)
+            write_metrics(inputs.metrics_at(run_dates(run_first, run_last)), metrics_path)
     return read_metrics(spark, metrics_path).where(
         F.col("report_date").between(day_lit(lo - dt.timedelta(days=1)),
                                      day_lit(hi - dt.timedelta(days=1))))
+
+
+def metrics_reconcile(payloads: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+    """Every received figure that differs from the one recomputed for its date from ``HISTORY_TABLES``.
+
+    Only the report dates that a valid document covers are recomputed, however
+    far apart they lie. Their number is bounded by the calendar.
+    """
+    latest = latest_documents(parse_documents(payloads))
+    dates = covered_run_dates(latest)
+    return reconcile(document_rows(latest, keep=()), PastFigures(tables).metrics_at(dates))
+
+
+def covered_run_dates(documents: DataFrame) -> Column:
+    """The run dates of the ``report_date``s found, as a constant array."""
+    return day_array([row[0] for row in documents.select(F.unix_date("report_date") + 1).distinct().collect()])

@@ -19,13 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subtally.functions.dates import day_lit
-from subtally.operators.metrics import METRIC_COLUMNS, document_rows, parse_documents
-from subtally.operators.report import active_user_summary, report_message
-from subtally.operators.usage import usage_summary
+from subtally.operators.metrics import METRIC_COLUMNS, document_rows, latest_documents, parse_documents
+from subtally.operators.report import active_user_summary, report_message, report_sections
+from subtally.operators.usage import usage_summary, usage_until_dates
+from subtally.plans.extract import covered_run_dates
 from subtally.session import shared_dir
 from subtally.sources.sinks import (QUARANTINE_SCHEMA, RECEIVED_METRICS_SCHEMA,
-                                    USAGE_SUMMARY_SCHEMA, merge_partitions, read_partitions,
-                                    read_report, stored_or_empty, write_partitions, write_report)
+                                    REPORT_SCHEMA, USAGE_SUMMARY_SCHEMA, read_partitions,
+                                    stored_or_empty, write_partitions, write_report)
 from subtally.sources.tables import read_table, read_tables
 
 USAGE_TABLES = ("page_events", "feature_events", "segment_members", "audience_segments",
@@ -35,14 +36,21 @@ USAGE_TABLES = ("page_events", "feature_events", "segment_members", "audience_se
 def quarantine_payloads(spark: SparkSession, parsed: DataFrame, store_dir: str) -> None:
     """Keep the payloads that fail a check aside, with the reason, by day received.
 
-    Rows are merged by ``payload_id`` into the days they touch, so payloads
-    that arrive in several batches of one day are all kept, once each.
+    Rows are only ever added, and only those of payloads not stored yet, so a
+    stop at any point loses nothing and a replayed batch adds what is missing.
     """
+    path = os.path.join(store_dir, "quarantine")
     bad = parsed.where(F.col("reason").isNotNull()).select(
         "payload_id", "received_at", "reason",
         F.col("received_at").cast("date").alias("received_day"))
-    merge_partitions(spark, bad, os.path.join(store_dir, "quarantine"), QUARANTINE_SCHEMA,
-                     "received_day", ["payload_id"])
+    known = stored_or_empty(spark, path, QUARANTINE_SCHEMA).select("payload_id")
+    bad.join(known, "payload_id", "left_anti").write.mode("append").partitionBy("received_day").parquet(path)
+
+
+def quarantined(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The payloads kept aside, once each: ``payload_id, received_at, reason``."""
+    rows = stored_or_empty(spark, os.path.join(store_dir, "quarantine"), QUARANTINE_SCHEMA)
+    return rows.select("payload_id", "received_at", "reason").distinct()
 
 
 def upsert_documents(spark: SparkSession, payloads: DataFrame, store_dir: str) -> DataFrame:
@@ -123,6 +131,11 @@ def daily_report_notify(spark: SparkSession, tables_dir: str, start: dt.date | s
     """
     covered = upsert_documents(spark, read_table(spark, tables_dir, "metric_payloads"), store_dir)
     usage_summary_extract(spark, tables_dir, start, end, store_dir)
+    return store_reports(spark, covered, store_dir).join(covered, "report_date", "left_semi")
+
+
+def store_reports(spark: SparkSession, covered: DataFrame, store_dir: str) -> DataFrame:
+    """Write the reports of the ``covered`` report dates from the stored metrics; return all stored reports."""
     metrics = received_metrics(spark, store_dir).join(covered, "report_date", "left_semi")
     # A covered date whose document holds no metrics still gets a report, all figures 0.
     found = active_user_summary(metrics).withColumn("found", F.lit(True))
@@ -131,7 +144,18 @@ def daily_report_notify(spark: SparkSession, tables_dir: str, start: dt.date | s
     summary = covered.join(found, "report_date", "left").select(
         "report_date",
         *[F.when(missing, F.lit(0)).otherwise(F.col(c)).cast("long").alias(c) for c in figures])
-    reports_path = os.path.join(store_dir, "reports")
-    write_report(report_message(summary), reports_path)
-    return (read_report(spark, reports_path).join(covered, "report_date", "left_semi")
-            .select("report_date", F.get_json_object("payload", "$.text").alias("message")))
+    write_report(report_message(summary), os.path.join(store_dir, "reports"))
+    return stored_reports(spark, store_dir)
+
+
+def stored_reports(spark: SparkSession, store_dir: str) -> DataFrame:
+    """``report_date, message`` of every stored report."""
+    return stored_or_empty(spark, os.path.join(store_dir, "reports"), REPORT_SCHEMA).select(
+        "report_date", F.get_json_object("payload", "$.text").alias("message"))
+
+
+def daily_report_sections(payloads: DataFrame, usage_tables: dict[str, DataFrame], start: dt.date | str) -> DataFrame:
+    """The figures behind the full report of every date with a valid document; usage counts from ``start`` through the run date."""
+    latest = latest_documents(parse_documents(payloads))
+    usage = usage_until_dates(*[usage_tables[name] for name in USAGE_TABLES], start, covered_run_dates(latest))
+    return report_sections(document_rows(latest, keep=()), usage)

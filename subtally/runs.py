@@ -15,8 +15,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subtally.functions.dates import report_label
+from subtally.functions.dates import report_label, run_dates
 from subtally.operators import churn as churn_ops
+from subtally.operators import cohorts
 from subtally.operators import coupons as coupon_ops
 from subtally.operators import metrics as metric_ops
 from subtally.operators import report as report_ops
@@ -26,7 +27,7 @@ from subtally.operators import usage as usage_ops
 from subtally.plans import extract, notify
 from subtally.session import fresh_dir
 from subtally.sources import sinks
-from subtally.sources.tables import SUBSCRIPTION_TABLES, read_table, read_tables
+from subtally.sources.tables import HISTORY_TABLES, SUBSCRIPTION_TABLES, read_table, read_tables
 from subtally.streaming import incremental, jobs as stream_jobs
 
 # Default run date, usage range and history range.
@@ -372,6 +373,52 @@ def date_epoch_ms(spark: SparkSession, tables_dir: str) -> DataFrame:
     return usage_ops.date_epoch_ms(read_table(spark, tables_dir, "page_events"))
 
 
+# --- figures over time -------------------------------------------------------------
+
+def coupon_conversion_history(spark: SparkSession, tables_dir: str, first: dt.date = HISTORY_FIRST,
+                              last: dt.date = HISTORY_LAST) -> DataFrame:
+    """The coupon conversion rows as they stood on every run date from ``first`` to ``last``."""
+    first_days = coupon_ops.first_activity_days(read_table(spark, tables_dir, "coupon_activity_history"))
+    return coupon_ops.coupon_conversion_at_dates(first_days, read_table(spark, tables_dir, "coupon_rates_history"),
+                                                 run_dates(first, last))
+
+
+def metrics_backfill_as_of(spark: SparkSession, tables_dir: str, first: dt.date = HISTORY_FIRST,
+                           last: dt.date = HISTORY_LAST, store_dir: str | None = None) -> DataFrame:
+    """As ``metrics_backfill``, with the snapshot and coupon figures as they stood on each run date."""
+    return extract.metrics_backfill(spark, tables_dir, first, last, _store(spark, "metrics-backfill-as-of", store_dir),
+                                    figures=extract.PastFigures)
+
+
+def metrics_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every received figure that differs from the one recomputed for its date."""
+    return extract.metrics_reconcile(read_table(spark, tables_dir, "metric_payloads"),
+                                     read_tables(spark, tables_dir, *HISTORY_TABLES))
+
+
+def coupon_rates_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The all-time conversion table per coupon, built from signups and status records."""
+    return coupon_ops.coupon_rates_rebuild(read_table(spark, tables_dir, "trial_signups"),
+                                           read_table(spark, tables_dir, "signup_churn"))
+
+
+def trial_cohort_outcomes(spark: SparkSession, tables_dir: str, as_of: dt.date = RUN_DATE) -> DataFrame:
+    """Conversions and cancellations of each month's new subscribers by every later month."""
+    return cohorts.trial_cohort_outcomes(read_table(spark, tables_dir, "trial_signups"),
+                                         read_table(spark, tables_dir, "signup_churn"), as_of)
+
+
+def usage_summary_history(spark: SparkSession, tables_dir: str, start: dt.date = USAGE_START,
+                          end: dt.date = USAGE_END) -> DataFrame:
+    """Views and clicks per segment for every seven days from ``start``."""
+    return usage_ops.usage_summary_history(*_usage(spark, tables_dir).values(), start, end)
+
+
+def daily_report_sections(spark: SparkSession, tables_dir: str, start: dt.date = USAGE_START) -> DataFrame:
+    """Churn, downloads, coupons, page views and feature clicks of every received report date."""
+    return notify.daily_report_sections(read_table(spark, tables_dir, "metric_payloads"), _usage(spark, tables_dir), start)
+
+
 # --- streaming jobs ----------------------------------------------------------------
 
 def page_views_by_segment_stream(spark: SparkSession, tables_dir: str, start: dt.date = USAGE_START,
@@ -428,3 +475,22 @@ def coupon_rate_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 def metrics_day_over_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each received metric beside its previous report date's value and the change."""
     return report_ops.metrics_day_over_day(_upserted(spark, tables_dir))
+
+
+def report_message_stream(spark: SparkSession, tables_dir: str, store_dir: str | None = None,
+                          files_per_batch: int | None = None) -> DataFrame:
+    """The daily reports, kept current from streamed metric payloads."""
+    payloads = incremental.stream_table(spark, tables_dir, "metric_payloads", files_per_batch)
+    return stream_jobs.report_stream(spark, payloads, _store(spark, "report-stream", store_dir))
+
+
+def daily_metrics_stream(spark: SparkSession, tables_dir: str, first: dt.date = HISTORY_FIRST,
+                         last: dt.date = HISTORY_LAST, state_dir: str | None = None,
+                         files_per_batch: int | None = None) -> DataFrame:
+    """The metrics of every run date of a range, kept current from streamed records, activity and signups."""
+    state = stream_jobs.DailyMetricsState(spark, _store(spark, "metrics-stream", state_dir))
+    state.store(**{name: incremental.stream_table(spark, tables_dir, table, files_per_batch) for name, table in (
+        ("records", "signup_churn"), ("activity", "coupon_activity"), ("signups", "trial_signups"))})
+    state.compact()
+    return state.metrics_at(read_table(spark, tables_dir, "stats_daily"), read_table(spark, tables_dir, "coupon_rates"),
+                            run_dates(first, last))

@@ -32,25 +32,6 @@ def write_partitions(df: DataFrame, path: str, partition_cols: str | list[str],
      .option("partitionOverwriteMode", "dynamic").partitionBy(*cols).save(path))
 
 
-def merge_partitions(spark: SparkSession, rows: DataFrame, path: str, schema: T.StructType,
-                     partition_col: str, key_cols: list[str]) -> None:
-    """Add ``rows`` to the partitions they touch, keeping the rows already stored there.
-
-    A stored row with the same ``key_cols`` is replaced, so merging the same
-    rows twice changes nothing. The merged partitions are checkpointed into
-    the shared folder before they replace the stored ones, so the write never
-    reads the files it overwrites. Nothing is read or written when ``rows`` is empty.
-    """
-    if rows.isEmpty():
-        return
-    stored = stored_or_empty(spark, path, schema)
-    touched = rows.select(partition_col).distinct()
-    kept = stored.join(touched, partition_col, "left_semi").join(
-        rows.select(*key_cols), key_cols, "left_anti")
-    merged = kept.unionByName(rows.select(*schema.fieldNames())).checkpoint()
-    write_partitions(merged, path, partition_col)
-
-
 def read_partitions(spark: SparkSession, path: str, schema: T.StructType | str,
                     fmt: str = "parquet") -> DataFrame:
     """Read a partitioned table with its declared schema (partition column included)."""

@@ -47,6 +47,13 @@ SCHEMAS: dict[str, T.StructType] = {
     "metric_payloads": _schema(("payload_id", L), ("received_at", TS), ("body", S)),
 }
 
+# Figures as they stood on past days: the tables they come from, with a date.
+SCHEMAS["stats_daily_history"] = _schema(("snapshot_date", D), *((name, L) for name in SNAPSHOT_METRICS))
+SCHEMAS["coupon_activity_history"] = _schema(("coupon_code", S), ("email", S), ("activity_date", D))
+SCHEMAS["coupon_rates_history"] = _schema(("as_of_date", D), *((f.name, f.dataType) for f in SCHEMAS["coupon_rates"].fields))
+
+HISTORY_TABLES = ("stats_daily_history", "signup_churn", "coupon_activity_history", "coupon_rates_history",
+                  "trial_signups")
 SUBSCRIPTION_TABLES = ("stats_daily", "signup_churn", "coupon_activity", "coupon_rates",
                        "trial_signups")
 

@@ -74,7 +74,46 @@ def store_partials(stream: DataFrame, partial: Callable[[DataFrame], DataFrame],
 
 
 def read_partials(spark: SparkSession, state_dir: str, schema: T.StructType) -> DataFrame:
-    """All stored partials; an empty table before the first batch has been stored."""
+    """All that is stored of the partials; an empty table before the first batch has been stored.
+
+    After a compaction these are the compacted rows and the partials of later batches.
+    """
     full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
-    path = os.path.join(state_dir, "partials")
-    return stored_or_empty(spark, path, full)
+    partials = stored_or_empty(spark, os.path.join(state_dir, "partials"), full)
+    through = _compacted_through(spark, state_dir)
+    if through is None:
+        return partials
+    compacted = stored_or_empty(spark, os.path.join(state_dir, "compacted"), full)
+    return compacted.where(F.col("batch_id") == through).unionByName(partials.where(F.col("batch_id") > through))
+
+
+def compact_partials(spark: SparkSession, state_dir: str, schema: T.StructType,
+                     merge: Callable[[DataFrame], DataFrame]) -> None:
+    """Store ``merge`` of everything kept so far; later reads take it in place of the partials it holds.
+
+    The merged rows are stored under the number of the last batch in them, and
+    count only once that number is noted. A stop before that leaves all reads
+    as they were, and the next compaction replaces what is unfinished. A batch
+    that is replayed afterwards is already in the merged rows and is not
+    read again. The partials stay in place.
+    """
+    kept = read_partials(spark, state_dir, schema)
+    last = kept.agg(F.max("batch_id")).first()[0]
+    if last is None or last == _compacted_through(spark, state_dir):
+        return
+    merged = merge(kept.drop("batch_id")).select(*schema.fieldNames())
+    write_partitions(merged.withColumn("batch_id", F.lit(last).cast("long")), os.path.join(state_dir, "compacted"), "batch_id")
+    _note_compaction(spark, state_dir, last)
+
+
+_NOTES = T.StructType([T.StructField("through", T.LongType())])
+
+
+def _note_compaction(spark: SparkSession, state_dir: str, through: int) -> None:
+    spark.range(1).select(F.lit(through).cast("long").alias("through")).write.mode("append").parquet(
+        os.path.join(state_dir, "compactions"))
+
+
+def _compacted_through(spark: SparkSession, state_dir: str) -> int | None:
+    """The last batch of the newest finished compaction."""
+    return stored_or_empty(spark, os.path.join(state_dir, "compactions"), _NOTES).agg(F.max("through")).first()[0]

@@ -10,18 +10,23 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from subtally.functions.dates import day_lit
-from subtally.operators.churn import churn_by_period, filter_known_identity
-from subtally.operators.signups import (SIGNUP_PERIODS, period_conditions, period_row,
-                                        signups_by_coupon_daily)
+from subtally.operators.churn import churn_at_dates, churn_by_period, churn_deltas, filter_known_identity
+from subtally.operators.coupons import coupon_conversion, flatten_coupon_keys
+from subtally.operators.metrics import metrics_flatten_dated, on_every_date
+from subtally.operators.signups import (SIGNUP_PERIODS, period_conditions, period_row, signup_deltas,
+                                        signups_at_dates, signups_by_coupon_daily)
+from subtally.operators.snapshot import daily_snapshot, unpivot_row
 from subtally.operators.usage import (dimension_table, join_dimension_grid, segment_item_totals)
 from subtally.sources.tables import SCHEMAS
-from subtally.streaming.incremental import read_partials, store_partials
+from subtally.streaming.incremental import compact_partials, read_partials, store_partials
 
+_SIGNUP_COUNTS = ("without_coupon", "with_coupon", "total")
+_SIGNUP_DAYS = T.StructType([T.StructField("signup_day", T.DateType())] + [T.StructField(n, T.LongType()) for n in _SIGNUP_COUNTS])
 _CELL = T.StructType([T.StructField("segment_id", T.StringType()),
                       T.StructField("item", T.StringType()), T.StructField("day", T.DateType()),
                       T.StructField("n", T.LongType())])
@@ -71,6 +76,10 @@ def feature_group_clicks_stream(spark: SparkSession, feature_events: DataFrame,
                     F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("clicks")))
 
 
+def _distinct_records(batch: DataFrame) -> DataFrame:
+    return filter_known_identity(batch).select("email", "status", "status_date").distinct()
+
+
 def churn_stream(spark: SparkSession, status_records: DataFrame, as_of: dt.date | str,
                  state_dir: str) -> DataFrame:
     """Exact churn counts from streamed status records.
@@ -78,22 +87,17 @@ def churn_stream(spark: SparkSession, status_records: DataFrame, as_of: dt.date
     A batch stores its distinct records, so a record repeated in later batches
     still counts once.
     """
-    def partial(batch: DataFrame) -> DataFrame:
-        return filter_known_identity(batch).select("email", "status", "status_date").distinct()
-
-    store_partials(status_records, partial, state_dir)
+    store_partials(status_records, _distinct_records, state_dir)
     return churn_by_period(read_partials(spark, state_dir, SCHEMAS["signup_churn"]), as_of)
 
 
 def signups_stream(spark: SparkSession, signups: DataFrame, as_of: dt.date | str,
                    state_dir: str) -> DataFrame:
     """Signup counts by coupon and period from streamed trial signups; every row counts."""
-    schema = T.StructType([T.StructField("signup_day", T.DateType())] + [
-        T.StructField(n, T.LongType()) for n in ("without_coupon", "with_coupon", "total")])
     store_partials(signups, signups_by_coupon_daily, state_dir)
-    days = read_partials(spark, state_dir, schema).withColumnRenamed("signup_day", "signup_date")
+    days = read_partials(spark, state_dir, _SIGNUP_DAYS).withColumnRenamed("signup_day", "signup_date")
     sums = {(p, n): F.coalesce(F.sum(F.when(inside, F.col(n))), F.lit(0)).cast("long")
-            for p, inside in period_conditions(as_of).items() for n in ("without_coupon", "with_coupon", "total")}
+            for p, inside in period_conditions(as_of).items() for n in _SIGNUP_COUNTS}
     totals = days.agg(*[total.alias(f"{p}_{n}") for (p, n), total in sums.items()])
     rows = F.array(*[period_row(p, F.col(f"{p}_without_coupon"), F.col(f"{p}_with_coupon"), F.col(f"{p}_total"))
                      for p in SIGNUP_PERIODS])
@@ -115,3 +119,57 @@ def upsert_stream(spark: SparkSession, payloads: DataFrame, store_dir: str) -> D
      .option("checkpointLocation", os.path.join(store_dir, "payload_checkpoint"))
      .trigger(availableNow=True).start().awaitTermination())
     return received_metrics(spark, store_dir)
+
+
+def report_stream(spark: SparkSession, payloads: DataFrame, store_dir: str) -> DataFrame:
+    """The report of every date with a valid document, kept current while payloads arrive.
+
+    A batch is merged into the stored documents, then the reports of all dates
+    that its documents name are written from what is stored. A batch that
+    is replayed after a stop between the two names the same dates, so no stored
+    report stays behind its document.
+    """
+    from subtally.plans.notify import store_reports, stored_reports, upsert_documents
+
+    def report_batch(batch: DataFrame, batch_id: int) -> None:
+        store_reports(spark, upsert_documents(spark, batch, store_dir), store_dir)
+
+    (payloads.writeStream.foreachBatch(report_batch)
+     .option("checkpointLocation", os.path.join(store_dir, "payload_checkpoint"))
+     .trigger(availableNow=True).start().awaitTermination())
+    return stored_reports(spark, store_dir)
+
+
+class DailyMetricsState:
+    """What is kept of streamed status records, coupon activity and signups to answer for any run date.
+
+    Kept are distinct status records with an email, distinct pairs of coupon
+    code and email, and signups per day, so no run date needs old input again.
+    """
+
+    def __init__(self, spark: SparkSession, state_dir: str):
+        self._spark = spark
+        self._parts = {
+            "records": (SCHEMAS["signup_churn"], _distinct_records, _distinct_records),
+            "activity": (SCHEMAS["coupon_activity"], DataFrame.distinct, DataFrame.distinct),
+            "signups": (_SIGNUP_DAYS, signups_by_coupon_daily, lambda days: days.groupBy("signup_day").agg(
+                *[F.sum(n).alias(n) for n in _SIGNUP_COUNTS]))}
+        self._dirs = {name: os.path.join(state_dir, name) for name in self._parts}
+
+    def store(self, **streams: DataFrame) -> None:
+        """Take in what ``records``, ``activity`` and ``signups`` have to offer since the last call."""
+        for name, stream in streams.items():
+            store_partials(stream, self._parts[name][1], self._dirs[name])
+
+    def compact(self) -> None:
+        for name, (schema, _, merge) in self._parts.items():
+            compact_partials(self._spark, self._dirs[name], schema, merge)
+
+    def metrics_at(self, stats: DataFrame, rates: DataFrame, dates: Column) -> DataFrame:
+        """The metrics of every run date of the constant array ``dates``."""
+        records, activity, signups = (read_partials(self._spark, self._dirs[name], schema)
+                                      for name, (schema, *_) in self._parts.items())
+        snapshot_keys = unpivot_row(daily_snapshot(stats, "1970-01-01"))
+        coupon_keys = flatten_coupon_keys(coupon_conversion(activity, rates))
+        return metrics_flatten_dated(on_every_date(snapshot_keys, dates), churn_at_dates(churn_deltas(records), dates),
+                                     on_every_date(coupon_keys, dates), signups_at_dates(signup_deltas(signups), dates))
