@@ -7,10 +7,10 @@ two similar lines must share one of their first words (the prefix), have similar
 sizes, and have enough words left after the shared one. What passes these
 filters is compared in full. All of it is DataFrame functions.
 
-A line needs only one earlier line like it. So each line is first compared with
-the earliest line of each of its prefix words and its size, which settles
-nearly all members of a large group of copies at one comparison each. Only
-lines that are still open are joined with all earlier ones.
+A line needs only one earlier line like it. Where very many lines share a
+prefix word, each of them is first compared with the earliest one of its size,
+which settles nearly all members of a large group of copies at one comparison
+each. Only lines that are still open are then joined with all earlier ones.
 """
 
 from __future__ import annotations
@@ -18,9 +18,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from subtally.llm.storage import stored
+from subtally.llm.storage import discard, stored
 
 THRESHOLD = 0.8
+LARGE_GROUP = 32
 _SLOTS = 1 << 16
 
 
@@ -36,16 +37,17 @@ def dedup_lines(docs: DataFrame, threshold: float = THRESHOLD, count_as: str | N
     the same places. A column of ``docs`` that is called ``count_as`` is
     replaced; with None there is no such column.
     """
-    words = F.array_sort(F.array_distinct(F.transform(F.split("content", " "), lambda word: F.xxhash64(word))))
+    words = F.sort_array(F.array_distinct(F.transform(F.split("content", " "), lambda word: F.xxhash64(word))))
     places = docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content")).where(
         F.col("content").rlike(r"\S")).select(F.struct("doc_id", "line").alias("place"), words.alias("words"))
-    places = places.select("place", "words", F.xxhash64("words").alias("code"), F.xxhash64(F.lit(1), "words").alias("check"))
+    places = stored(places.select("place", "words", F.xxhash64("words").alias("code"), F.xxhash64(F.lit(1), "words").alias("check")), "places")
     lines = stored(places.groupBy("code", "check").agg(
         F.min("place").alias("first"), F.any_value("words").alias("words"), F.count("*").alias("places")), "lines")
     near = later_lines(lines.select("first", "words"), threshold).withColumn("near", F.lit(True))
     repeated = lines.select("code", "check", "first", "places").join(near, "first", "left").where("near or places > 1")
     removed = stored(places.select("place", "code", "check").join(repeated, ["code", "check"]).where("near or place != first").groupBy(
         F.col("place.doc_id").alias("removed_from")).agg(F.collect_set("place.line").alias("removed")), "removed")
+    discard(places, lines)
 
     rows = docs.select(F.struct("*").alias("row")).join(removed, F.col("row.doc_id") == F.col("removed_from"), "left")
     all_lines = F.split("row.text", "\n")
@@ -64,12 +66,14 @@ def later_lines(lines: DataFrame, threshold: float) -> DataFrame:
     ordered = lines.select("first", _bits(F.col("words")).alias("bits"), _rare_first(F.col("words"), _frequencies(lines)).alias("tokens"))
     prefix = stored(ordered.select("first", "bits", size.alias("size"), F.posexplode(F.slice(
         "tokens", 1, size - F.ceil(size * F.lit(threshold)).cast("int") + 1)).alias("at", "token")), "prefixes")
-
-    earliest = prefix.groupBy("token", "size").agg(F.min(F.struct("first", "bits", "at")).alias("e"), F.count("*").alias("n")).where("n > 1")
-    earliest = earliest.select("token", "size", "e.*")
-    settled = stored(_verified(_candidates(earliest, prefix, ["token", "size"], threshold), lines, threshold), "settled")
-    still_open = prefix.join(settled, "first", "left_anti")
-    return settled.union(_verified(_candidates(prefix, still_open, ["token"], threshold), lines, threshold)).distinct()
+    large = stored(prefix.groupBy("token").count().where(F.col("count") > LARGE_GROUP).select("token"), "large")
+    few, many = prefix.join(large, "token", "left_anti"), prefix.join(large, "token")
+    earliest = many.groupBy("token", "size").agg(F.min(F.struct("first", "bits", "at")).alias("e")).select("token", "size", "e.*")
+    pairs = _candidates(few, few, ["token"], threshold).union(_candidates(earliest, many, ["token", "size"], threshold))
+    settled = _verified(pairs, lines, threshold)
+    rest = _verified(_candidates(many, many.join(settled, "first", "left_anti"), ["token"], threshold), lines, threshold)
+    discard(prefix, large)
+    return settled.union(rest).distinct()
 
 
 def _candidates(earlier: DataFrame, later: DataFrame, keys: list[str], threshold: float) -> DataFrame:
@@ -94,8 +98,10 @@ def _verified(pairs: DataFrame, lines: DataFrame, threshold: float) -> DataFrame
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("first")).distinct()
     words = stored(lines.join(wanted, "first", "left_semi"), "words")
     both = F.size(F.array_intersect("words_a", "words_b"))
-    return pairs.join(words.toDF("a", "words_a"), "a").join(words.toDF("b", "words_b"), "b").where(
-        both >= (F.size("words_a") + F.size("words_b") - both) * threshold).select(F.col("b").alias("first")).distinct()
+    similar = stored(pairs.join(words.toDF("a", "words_a"), "a").join(words.toDF("b", "words_b"), "b").where(
+        both >= (F.size("words_a") + F.size("words_b") - both) * threshold).select(F.col("b").alias("first")).distinct(), "similar")
+    discard(pairs, words)
+    return similar
 
 
 def _bits(words: Column) -> Column:
@@ -123,4 +129,4 @@ def _rare_first(words: Column, frequencies: Column) -> Column:
     def number(word: Column) -> Column:
         digits = F.ascii(F.substring(frequencies, _slot(word) + 1, 1).cast("string")).cast("long")
         return F.shiftleft(digits, 56).bitwiseOR(F.shiftrightunsigned(word, 8))
-    return F.array_sort(F.transform(words, number))
+    return F.sort_array(F.transform(words, number))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from subtally.session import fresh_dir
 
+_made: set[str] = set()  # folders that this process has written and not deleted
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -28,4 +29,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
         df.write.parquet(path)
     finally:
         spark.conf.set(SHUFFLE_CLEANUP, before)
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    table.stored_path = path
+    _made.add(path)
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete the files of tables from ``stored`` once all that is computed from them is stored itself."""
+    for table in tables:
+        path = table.stored_path
+        if path in _made:
+            _made.remove(path)
+            spark = table.sparkSession
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
