@@ -22,10 +22,10 @@ from subtally.llm.hashing import small, subwords
 from subtally.llm.storage import stored
 
 TRAINING_ROWS = 3000
-TRAINING_CHARS = 8000
 PASSAGE_WORDS = 4
 _SIZES = range(3, 8)
-_SLOTS = 1 << 16
+_SLOTS = 1 << 16  # n-grams are kept as 16-bit numbers
+_AT_ONCE = 1 << 16
 _DIMENSIONS = 8
 _EPOCHS, _RATE, _BATCH = 8, 0.3, 1024
 
@@ -62,20 +62,22 @@ class Classifier:
         return out
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        """The probability that each text is toxic; 0 for a text without words."""
-        return _sigmoid(self.scale * self.logits(texts) + self.shift)
+        """The probability that each text is toxic; a text without words gets the lowest one."""
+        logits = self.logits(texts)
+        some = np.isfinite(logits)
+        return np.where(some, _sigmoid(self.scale * np.where(some, logits, 0) + self.shift), 0.0 if self.scale else _sigmoid(self.shift))
 
 
 def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Classifier:
-    """Train on at most ``rows`` toxic and as many other documents, picked by hash, of up to ``TRAINING_CHARS`` characters.
+    """Train on at most ``rows`` toxic and as many other documents, picked by hash.
 
     What one kind leaves free goes to the other. Scores are probabilities at
-    the share of toxic ones among all labelled documents of that length.
+    the share of toxic ones among all labelled documents.
     ``docs`` needs ``doc_id`` and ``text``, ``labels`` needs ``doc_id`` and
     ``toxic`` (0 or 1). Null labels and texts are left out. Without both kinds
     of labels, every score is the share of toxic ones (0 without labels).
     """
-    usable = docs.where(F.length("text") <= TRAINING_CHARS).select("doc_id", "text")
+    usable = docs.where(F.col("text").isNotNull()).select("doc_id", "text")
     known = labels.where("toxic in (0, 1)").select("doc_id", "toxic")
     known = stored(usable.select("doc_id").join(known, "doc_id").distinct(), "labelled")
     number = {0: 0, 1: 0} | dict(known.groupBy("toxic").count().collect())
@@ -129,18 +131,34 @@ class _Passages:
     """The n-grams of the training texts by passage. A passage belongs to one text."""
 
     def __init__(self, texts: pa.Array, toxic: np.ndarray):
-        found, at = subwords(texts, _SIZES)
-        text = np.repeat(np.arange(len(texts)), np.diff(at))
-        within = (np.arange(at[-1]) - at[:-1][text]) // PASSAGE_WORDS
-        new = np.ones(len(text), bool)
-        new[1:] = (text[1:] != text[:-1]) | (within[1:] != within[:-1])
-        passage = np.cumsum(new) - 1
-        self._text, self._toxic = text[new], toxic
-        pairs = [(passage[word].astype(np.int32), (code & np.uint64(_SLOTS - 1)).astype(np.int32)) for word, code in found]
-        owner, slots = (np.concatenate(part) for part in zip(*pairs, strict=True))
-        order = np.argsort(owner, kind="stable")
-        self._slots = slots[order]
-        self._at = np.searchsorted(owner[order], np.arange(len(self._text) + 1))
+        self._toxic = toxic
+        text_of, sizes, slots, before = [], [], [], 0
+        for some in small([pa.RecordBatch.from_arrays([texts], ["text"])]):  # only two bytes an n-gram are kept
+            found, at = subwords(some["text"], _SIZES)
+            text = np.repeat(np.arange(len(some)), np.diff(at))
+            within = (np.arange(at[-1]) - at[:-1][text]) // PASSAGE_WORDS
+            new = np.ones(len(text), bool)
+            new[1:] = (text[1:] != text[:-1]) | (within[1:] != within[:-1])
+            passage = (np.cumsum(new) - 1).astype(np.int32)
+            pairs = [(passage[word], code.astype(np.uint16)) for word, code in found]
+            if pairs:
+                owner, codes = (np.concatenate(part) for part in zip(*pairs, strict=True))
+                slots.append(codes[np.argsort(owner, kind="stable")])
+                sizes.append(np.bincount(owner, minlength=int(new.sum())))
+                text_of.append(text[new] + before)
+            before += len(some)
+        self._text, sizes = (np.concatenate([np.zeros(0, np.int64), *part]) for part in (text_of, sizes))
+        self._slots = np.concatenate([np.zeros(0, np.uint16), *slots])
+        self._at = np.concatenate([[0], np.cumsum(sizes)])
+
+    def _logits(self, ngram: np.ndarray) -> np.ndarray:
+        """The mean over the n-grams of each passage."""
+        out = np.zeros(len(self._text))
+        for lo in range(0, len(out), _AT_ONCE):
+            edges = self._at[lo:lo + _AT_ONCE + 1]
+            values = ngram[self._slots[edges[0]:edges[-1]]]
+            out[lo:lo + _AT_ONCE] = np.add.reduceat(values, edges[:-1] - edges[0]) / np.diff(edges)
+        return out
 
     def ngrams(self, passages: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Slots of the passages' n-grams, the place of their passage in ``passages``, and their share of it."""
@@ -159,9 +177,7 @@ class _Passages:
         toxic = self._toxic[self._text] == 1
         weight = np.ones(len(self._text))
         if epoch >= 3:
-            sums = np.concatenate([[0.0], np.cumsum(ngram[self._slots])])
-            logit = (sums[self._at[1:]] - sums[self._at[:-1]]) / np.maximum(1, np.diff(self._at))
-            order = np.lexsort((-logit, self._text))
+            order = np.lexsort((-self._logits(ngram), self._text))
             worst = order[np.flatnonzero(np.diff(self._text[order], prepend=-1))]
             weight[toxic] = 0
             weight[worst[toxic[worst]]] = 1

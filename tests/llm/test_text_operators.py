@@ -307,6 +307,14 @@ def test_languages_and_toxicity_on_held_out_documents(spark, sf001):
     assert known > unseen > 10 * plain and empty <= plain
 
 
+@pytest.mark.parametrize("kinds, expected", [((1,), 1), ((0,), 0), ((), 0)])
+def test_toxicity_without_both_kinds_of_labels(spark, kinds, expected):
+    docs = table(spark, ODD)
+    labels = spark.createDataFrame([(4, kind) for kind in kinds], "doc_id long, toxic int")
+    scores = [row["toxicity"] for row in toxicity.score(docs, toxicity.train(docs, labels)).collect()]
+    assert len(scores) == len(ODD) and np.allclose(scores, expected)
+
+
 def test_toxicity_learns_from_rare_toxic_documents(spark, monkeypatch):
     drawn = []
 
