@@ -3,13 +3,16 @@
 A shingle weighs its count times the mean inverse document frequency of its
 words. ``sampling`` turns the shingles of a document into a signature that
 agrees with another at the rate of their weighted Jaccard similarity. Texts
-that agree in a whole band of samples are compared exactly, and those with a
-similarity of ``threshold`` or more are linked. Linked documents form a class.
+that agree in a whole band of samples are compared by all their samples, then,
+if those leave a chance, exactly. Texts with a similarity of ``threshold`` or
+more are linked, and linked documents form a class.
 
 Equal texts are collapsed first, so a text is compared once however many
 copies it has. Within a band, documents are compared with a few pivots, then
-with more pivots as long as they belong to different classes. A band of many
-near copies is thus linked by a number of comparisons in proportion to its
+with more pivots as long as they belong to different classes. The first pivots
+are the texts that share bands with most others: the original of many edited
+copies is nearer to all of them than they are to each other. A band of many near
+copies is thus mostly linked by a number of comparisons in proportion to its
 size, and no pair whose link could join two classes is left out.
 """
 
@@ -20,11 +23,12 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from subtally.llm.hashing import mix, small, windows, words
 from subtally.llm.sampling import sampler
-from subtally.llm.storage import stored
+from subtally.llm.storage import discard, stored
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -44,11 +48,11 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     known = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
     rarity = word_rarity(known)
     sketches = stored(known.select("doc_id", "text", F.md5("text").alias("text_key")).mapInArrow(
-        _sketch(rarity), "doc_id long, text_key string, bands array<long>"), "sketches")
+        _sketch(rarity), "doc_id long, text_key string, bands array<long>, marks binary"), "sketches")
     text_key = F.coalesce("text_key", F.col("doc_id").cast("string"))
     texts = stored(sketches.groupBy(text_key.alias("text_key")).agg(
-        F.min("doc_id").alias("node"), F.any_value("bands").alias("bands")), "texts")
-    roots = _linked(known, texts.select("node", "bands"), rarity, threshold)
+        F.min("doc_id").alias("node"), F.any_value("bands").alias("bands"), F.any_value("marks").alias("marks")), "texts")
+    roots = _linked(known, texts, rarity, threshold)
     same_text = texts.join(roots, "node", "left").select("text_key", F.coalesce("root", "node").alias("root"))
     classes = sketches.select("doc_id", text_key.alias("text_key")).join(same_text, "text_key")
     return classes.groupBy("doc_id").agg(F.min("root").alias("class_id"))
@@ -110,7 +114,7 @@ def _sketch(rarity: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator
         samples = sampler(BANDS * SAMPLES_PER_BAND)
         band = np.arange(BANDS, dtype=np.uint64)
         for batch in small(batches):
-            bands = []
+            bands, marks = [], []
             for terms, weights in _shingles(batch["text"], rarity):
                 if len(terms):
                     taken = samples.sample(terms, weights).reshape(BANDS, SAMPLES_PER_BAND)
@@ -118,11 +122,13 @@ def _sketch(rarity: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator
                     for k in range(SAMPLES_PER_BAND):
                         together = mix(together ^ taken[:, k])
                     bands.append(together.view(np.int64))
+                    marks.append((taken >> np.uint64(48)).astype(np.uint16).tobytes())
                 else:
                     bands.append(None)
+                    marks.append(None)
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["text_key"], pa.array(bands, pa.list_(pa.int64()))],
-                ["doc_id", "text_key", "bands"])
+                [batch["doc_id"], batch["text_key"], pa.array(bands, pa.list_(pa.int64())), pa.array(marks, pa.binary())],
+                ["doc_id", "text_key", "bands", "marks"])
     return sketch
 
 
@@ -158,36 +164,65 @@ def _similar(threshold: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
     return similar
 
 
+def _likely(threshold: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Pairs whose samples agree often enough: a pair at the threshold misses this by four standard deviations."""
+    size = BANDS * SAMPLES_PER_BAND
+    least = size * threshold - 4 * (size * threshold * (1 - threshold)) ** 0.5
+
+    def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b = (np.frombuffer(b"".join(batch[f"marks_{side}"].to_pylist()), np.uint16).reshape(-1, size) for side in "ab")
+            yield batch.select(_PAIR).filter(pa.array((a == b).sum(1) >= least))
+    return likely
+
+
+_PAIR = ["node_a", "node_b", "root_a", "root_b"]
+
+
 def _linked(docs: DataFrame, texts: DataFrame, rarity: np.ndarray, threshold: float) -> DataFrame:
     """The class of every text that shares a band with another: ``node``, ``root``."""
     in_band = texts.select("node", F.explode("bands").alias("band"))
     shared = in_band.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
     members = stored(in_band.join(shared, "band").withColumn("rank", F.col("members") * _unit("node")), "members")
-    nodes = members.select("node").distinct()
-    vectors = stored(docs.join(nodes, docs["doc_id"] == nodes["node"], "left_semi").dropDuplicates(["doc_id"])
-                     .select("doc_id", "text").mapInArrow(_vectors(rarity), "node long, terms binary, weights binary"),
-                     "vectors")
-    roots = vectors.select("node", F.col("node").alias("root"))
+    central = members.groupBy("node").agg(F.sum("members").alias("met"))
+    place = F.row_number().over(W.partitionBy("band").orderBy(F.desc("met"), "node"))
+    first = stored(members.where(F.col("members") > FIRST_PIVOTS).join(central, "node").withColumn("place", place).where(
+        F.col("place") <= FIRST_PIVOTS).select("band", "node", (-F.col("place")).cast("double").alias("rank")), "first-pivots")
+    roots = stored(central.select("node", F.col("node").alias("root")), "roots")
     largest = members.agg(F.max("members")).first()[0] or 0
-    lowest, highest = 0, FIRST_PIVOTS
+    lowest, highest = 0, 0
     while lowest < largest:
         placed = members.join(roots, "node")
-        pivot = placed.where((F.col("rank") >= lowest) & (F.col("rank") < highest)).select(
+        pivot = (placed.where((F.col("rank") >= lowest) & (F.col("rank") < highest)) if highest else first.join(roots, "node")).select(
             "band", F.col("node").alias("node_b"), F.col("root").alias("root_b"), F.col("rank").alias("rank_b"))
         pairs = placed.withColumnsRenamed({"node": "node_a", "root": "root_a"}).join(pivot, "band").where(
-            "root_a != root_b and (rank_b < rank or (rank_b = rank and node_b < node_a))").select(
-            "node_a", "node_b", "root_a", "root_b").distinct()
-        for side in "ab":
-            pairs = pairs.join(vectors.toDF(f"node_{side}", f"terms_{side}", f"weights_{side}"), f"node_{side}")
-        links = stored(pairs.mapInArrow(_similar(threshold), "root_a long, root_b long"), "links")
+            "root_a != root_b and (rank_b < rank or (rank_b = rank and node_b < node_a))").select(*_PAIR).distinct()
+        links = _compared(pairs, docs, texts, rarity, threshold)
         if not links.isEmpty():
             merged = components(links).toDF("root", "merged")
             roots = stored(roots.join(merged, "root", "left").select(
                 "node", F.coalesce("merged", "root").alias("root")), "roots")
-        lowest, highest = highest, highest * PIVOT_GROWTH
+        lowest, highest = highest, highest * PIVOT_GROWTH or FIRST_PIVOTS
+    discard(members, first)
     return roots
 
 
+def _compared(pairs: DataFrame, docs: DataFrame, texts: DataFrame, rarity: np.ndarray, threshold: float) -> DataFrame:
+    """The classes ``root_a``, ``root_b`` of the pairs that are similar."""
+    for side in "ab":
+        pairs = pairs.join(texts.select(F.col("node").alias(f"node_{side}"), F.col("marks").alias(f"marks_{side}")), f"node_{side}")
+    pairs = stored(pairs.mapInArrow(_likely(threshold), ", ".join(f"{name} long" for name in _PAIR)), "likely")
+    nodes = pairs.select(F.explode(F.array("node_a", "node_b")).alias("node")).distinct()
+    vectors = stored(docs.join(nodes, docs["doc_id"] == nodes["node"], "left_semi").dropDuplicates(["doc_id"]).select("doc_id", "text").mapInArrow(
+        _vectors(rarity), "node long, terms binary, weights binary"), "vectors")
+    both = pairs
+    for side in "ab":
+        both = both.join(vectors.toDF(f"node_{side}", f"terms_{side}", f"weights_{side}"), f"node_{side}")
+    links = stored(both.mapInArrow(_similar(threshold), "root_a long, root_b long").distinct(), "links")
+    discard(pairs, vectors)
+    return links
+
+
 def _unit(column: str) -> Column:
     """A number from 0 to 1 that depends on the value only."""
     return F.shiftrightunsigned(F.xxhash64(column), 11) / F.lit(float(1 << 53))

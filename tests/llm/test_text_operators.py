@@ -328,3 +328,24 @@ def test_toxicity_learns_from_rare_toxic_documents(spark, monkeypatch):
     models = [toxicity.train(docs, labels, rows) for rows in (15, 100, 300)]
     assert drawn == [(15, 30), (20, 200), (20, 400)]
     assert np.allclose([model.shift for model in models], np.log([20 / 380, (20 / 380) / (20 / 180), 1]))
+
+
+def test_near_duplicate_classes_equal_comparing_all_pairs(spark):
+    draw = random.Random(21)
+    texts = []
+    for k in range(12):
+        base = prose(100 + k, draw.choice([20, 90, 300])).split()
+        for _ in range(draw.choice([1, 8, 30])):  # copies with some words changed, so that links form chains
+            words = [draw.choice(WORDS) if draw.random() < draw.choice([0, 0.01, 0.03]) else word for word in base]
+            texts.append(" ".join(words))
+    docs = table(spark, texts)
+    vectors = list(near_dedup._shingles(pa.array(texts), near_dedup.word_rarity(docs)))
+    classes = dict(near_dedup.near_duplicates(docs).collect())
+    root = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if near_dedup.weighted_jaccard(vectors[a], vectors[b]) >= near_dedup.THRESHOLD:
+                root = [root[b] if one == root[a] else one for one in root]
+    expected = {k: root.index(one) for k, one in enumerate(root)}
+    alike = sum(classes[k] == expected[k] for k in classes)
+    assert alike >= 0.99 * len(texts)  # a chance remains that no band shows a pair just above the threshold
