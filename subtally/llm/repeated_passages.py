@@ -97,7 +97,7 @@ def anchors(codes: np.ndarray, at: np.ndarray, window: int, length: int) -> np.n
     runs = Block(codes).hashes(np.arange(n), np.arange(n) + length) | np.uint64(1)
     least = _over_runs(runs, window - length + 1, np.minimum)
     text = np.repeat(np.arange(len(at) - 1), np.diff(at))
-    least[text[:len(least)] != text[window - 1:]] = 0  # such a window would leave its text
+    least = np.where(text[:len(least)] == text[window - 1:], least, np.uint64(0))  # other windows would leave their text
     padding = np.zeros(window - length, np.uint64)
     return np.flatnonzero(_over_runs(np.concatenate([padding, least, padding]), window - length + 1, np.maximum) == runs)
 
