@@ -1,4 +1,4 @@
-"""What became of trial subscribers, month by month after they signed up."""
+"""What became of trial subscribers after they signed up, by month of signup and by coupon."""
 
 from __future__ import annotations
 
@@ -48,6 +48,30 @@ def trial_cohort_outcomes(signups: DataFrame, churn: DataFrame, as_of: dt.date |
         "cohort_month", "months_since", *[F.coalesce(F.sum(name).over(so_far), F.lit(0)).alias(name) for name in names])
 
 
+def coupon_conversion_curve(signups: DataFrame, churn: DataFrame, as_of: dt.date | str) -> DataFrame:
+    """Per coupon and number of days after signup, the estimated share of trials converted by then.
+
+    A trial is a subscriber's use of a coupon code, from their first signup
+    with it to their next conversion. Trials that have not converted are
+    followed up to the day before the run date and count as at risk until then
+    (the Kaplan-Meier estimate), so young trials do not lower the share. Only
+    lengths at which a trial converted have a row.
+    """
+    run = day_lit(as_of)
+    start = F.col("signup_date").cast("date")
+    trials = signups.where(F.col("email").isNotNull() & (start < run)).groupBy("coupon_code", "email").agg(F.min(start).alias("start"))
+    conversions = churn.where((F.col("status") == OUTCOMES["converted"]) & F.col("email").isNotNull() & (F.col("status_date") < run)).groupBy(
+        "email").agg(F.collect_set("status_date").alias("converted"))  # distinct days, bounded by the calendar
+    followed = trials.join(conversions, "email", "left").withColumn(
+        "converted", F.array_min(F.filter("converted", lambda d: d >= F.col("start"))))
+    lengths = followed.groupBy("coupon_code", F.datediff(F.coalesce("converted", report_date(run)), "start").alias("days")).agg(
+        F.count("*").alias("trials"), F.count("converted").alias("conversions"))
+    by_length = Window.partitionBy("coupon_code")
+    at_risk = lengths.withColumn("at_risk", F.sum("trials").over(by_length.orderBy(F.desc("days")))).where("conversions > 0")
+    left = F.product(1 - F.col("conversions") / F.col("at_risk")).over(by_length.orderBy("days"))
+    return at_risk.select("coupon_code", "days", "at_risk", "conversions", (1 - left).alias("converted_share"))
+
+
 def _months(first: Column, then: Column) -> Column:
     """Calendar months from the month of one date to that of another."""
     return (F.year(then) - F.year(first)) * 12 + F.month(then) - F.month(first)

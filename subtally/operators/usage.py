@@ -25,7 +25,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from subtally.functions.dates import day_lit, epoch_ms, run_dates
+from subtally.functions.dates import day_lit, epoch_ms, run_dates, to_date
 
 
 def _in_range(start: dt.date | str, end: dt.date | str) -> Column:
@@ -244,6 +244,67 @@ def usage_until_dates(page_events: DataFrame, feature_events: DataFrame, members
     return found.select(F.col("period").alias("as_of"), "segment", "measure", "item", F.sum("value").over(upto).alias("value"))
 
 
+def usage_restatements(page_events: DataFrame, feature_events: DataFrame, members: DataFrame, segments: DataFrame,
+                       pages: DataFrame, groups: DataFrame, start: dt.date | str, dates: Column) -> DataFrame:
+    """The usage from ``start`` through each report date of ``dates``: as published the day after, as known now, and the difference.
+
+    An event counts now from its own day on. It was published from the first
+    report that was made on or after the day it was loaded. Both are sums up
+    to a date, so each event goes to one date for either, and each event table
+    is read once.
+    """
+    loaded = F.col("loaded_at").cast("date")
+    seen = {"current": F.col("day"), "published": F.when(loaded.isNotNull(), F.greatest("day", F.date_sub(loaded, 1)))}
+
+    def counted(kind: Column, date: Column) -> Column:
+        return F.struct(kind.alias("kind"), date.alias("date"))
+
+    def first_from(day: Column) -> Column:
+        return F.get(F.filter(dates, lambda d: d >= day), F.lit(0))
+
+    def all_dates(kind: str) -> Column:
+        return F.transform(dates, lambda d: counted(F.lit(kind), d))
+
+    def dealt(events: DataFrame) -> DataFrame:
+        first = [counted(F.lit(kind), first_from(day)) for kind, day in seen.items()]
+        in_reach = (F.col("day") >= day_lit(start)) & (F.col("day") <= F.element_at(dates, -1))
+        return events.where(in_reach).withColumn("day", F.explode(F.array(*first))).where("day.date is not null")
+
+    periods = F.concat(*map(all_dates, seen))
+    found = usage_by_period(dealt(page_events), dealt(feature_events), members, segments, pages, groups, F.col("day"), periods)
+    per_date = found.groupBy(F.col("period.date").alias("report_date"), "segment", "measure", "item").agg(
+        *[F.sum(F.when(F.col("period.kind") == kind, F.col("value"))).alias(kind) for kind in seen])
+    upto = Window.partitionBy("segment", "measure", "item").orderBy("report_date")
+    return per_date.select("report_date", "segment", "measure", "item", *[F.sum(kind).over(upto).alias(kind) for kind in ("published", "current")]
+                           ).withColumn("late", F.col("current") - F.col("published"))
+
+
+def usage_retention_by_segment(page_events: DataFrame, feature_events: DataFrame, members: DataFrame, segments: DataFrame,
+                               start: dt.date | str, end: dt.date | str) -> DataFrame:
+    """Of each segment's visitors first seen in a week, how many were seen again in each later week.
+
+    Weeks are seven whole days counted from ``start``. Visitors seen before it
+    are never new. Each visitor is reduced to the set of their weeks before
+    segments are looked up.
+    """
+    weeks = ((to_date(end) - to_date(start)).days + 1) // 7
+    first_day = day_lit(start)
+    days = page_events.select("visitor_id", "day").unionByName(feature_events.select("visitor_id", "day")).where(
+        F.col("day") < F.date_add(first_day, 7 * max(weeks, 0)))
+    # All days before the start are one week, -1.
+    week = F.greatest(F.floor(F.datediff("day", first_day) / 7), F.lit(-1)).cast("int")
+    visitors = days.groupBy("visitor_id").agg(F.collect_set(week).alias("weeks")).withColumn("cohort", F.array_min("weeks")).where("cohort >= 0")
+    counts = visitors.join(members_of(members, segments), "visitor_id").select(
+        "segment_id", "cohort", F.explode("weeks").alias("week")).groupBy("segment_id", "cohort", "week").agg(F.count("*").alias("n"))
+    span = segments.sparkSession.range(max(weeks, 0))
+    grid = segments.select("segment", "segment_id").crossJoin(span.select(F.col("id").cast("int").alias("cohort"))).withColumn(
+        "week", F.explode(F.sequence("cohort", F.lit(weeks - 1))))
+    new = F.first("returned").over(Window.partitionBy("segment_id", "cohort").orderBy("week"))
+    return _zero_filled(grid, counts, ["segment_id", "cohort", "week"], "returned").select(
+        "segment", F.date_add(first_day, F.col("cohort") * 7).alias("cohort_week"), (F.col("week") - F.col("cohort")).alias("weeks_since"),
+        new.alias("visitors"), "returned")
+
+
 def usage_fact(page_events: DataFrame, feature_events: DataFrame) -> DataFrame:
     """Page and feature events as one fact ``kind, visitor_id, item_id, day, num_events, loaded_at``."""
     cols = ["visitor_id", "day", "num_events", "loaded_at"]

@@ -76,6 +76,13 @@ JOB_STATEMENTS = {
     "report_message_stream": "covered_report_lines",
     "daily_metrics_stream": "metrics_history",
     "metrics_day_over_day": "metric_changes",
+    "stats_daily_rebuild": "lifetime_totals",
+    "subscriber_movements": "monthly_movements",
+    "subscriber_profiles": "mailbox_profiles",
+    "coupon_conversion_curve": "coupon_conversion_shares",
+    "usage_retention_by_segment": "segment_retention",
+    "usage_restatements": "usage_restated",
+    "extract_input_audit": "input_issues",
 }
 
 

@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 
 from subtally.functions.dates import report_label, run_dates
 from subtally.operators import churn as churn_ops
-from subtally.operators import cohorts
+from subtally.operators import audit, cohorts
 from subtally.operators import coupons as coupon_ops
 from subtally.operators import metrics as metric_ops
 from subtally.operators import report as report_ops
 from subtally.operators import signups as signup_ops
 from subtally.operators import snapshot as snapshot_ops
+from subtally.operators import subscribers
 from subtally.operators import usage as usage_ops
 from subtally.plans import extract, notify
 from subtally.session import fresh_dir
@@ -419,6 +420,50 @@ def daily_report_sections(spark: SparkSession, tables_dir: str, start: dt.date =
     return notify.daily_report_sections(read_table(spark, tables_dir, "metric_payloads"), _usage(spark, tables_dir), start)
 
 
+def stats_daily_rebuild(spark: SparkSession, tables_dir: str, first: dt.date = HISTORY_FIRST,
+                        last: dt.date = HISTORY_LAST) -> DataFrame:
+    """The lifetime subscriber totals of every day from ``first`` to ``last``, built from signups and status records."""
+    return subscribers.lifetime_totals(read_table(spark, tables_dir, "trial_signups"),
+                                       read_table(spark, tables_dir, "signup_churn"), run_dates(first, last))
+
+
+def subscriber_movements(spark: SparkSession, tables_dir: str, first: dt.date = HISTORY_FIRST,
+                         last: dt.date = HISTORY_LAST) -> DataFrame:
+    """Subscribers gained, won back and lost in every month from that of ``first`` to that of ``last``."""
+    return subscribers.subscriber_movements(read_table(spark, tables_dir, "signup_churn"), first, last)
+
+
+def subscriber_profiles(spark: SparkSession, tables_dir: str, as_of: dt.date = RUN_DATE) -> DataFrame:
+    """One row per mailbox with its signups, coupons and latest status."""
+    return subscribers.subscriber_profiles(
+        *read_tables(spark, tables_dir, "trial_signups", "signup_churn", "coupon_activity_history").values(), as_of)
+
+
+def coupon_conversion_curve(spark: SparkSession, tables_dir: str, as_of: dt.date = RUN_DATE) -> DataFrame:
+    """The share of each coupon's trials converted within so many days of signup."""
+    return cohorts.coupon_conversion_curve(read_table(spark, tables_dir, "trial_signups"),
+                                           read_table(spark, tables_dir, "signup_churn"), as_of)
+
+
+def usage_retention_by_segment(spark: SparkSession, tables_dir: str, start: dt.date = USAGE_START,
+                               end: dt.date = USAGE_END) -> DataFrame:
+    """How many of each week's new visitors came back in each later week, per segment."""
+    t = _usage(spark, tables_dir)
+    return usage_ops.usage_retention_by_segment(t["page_events"], t["feature_events"], t["segment_members"],
+                                                t["audience_segments"], start, end)
+
+
+def usage_restatements(spark: SparkSession, tables_dir: str, start: dt.date = USAGE_START, first: dt.date = HISTORY_FIRST,
+                       last: dt.date = HISTORY_LAST) -> DataFrame:
+    """How far late events have changed the usage of every report from ``first`` to ``last``."""
+    return usage_ops.usage_restatements(*_usage(spark, tables_dir).values(), start, run_dates(first, last))
+
+
+def extract_input_audit(spark: SparkSession, tables_dir: str, as_of: dt.date = RUN_DATE) -> DataFrame:
+    """Rows of the daily extract's inputs that its figures would drop, misfile or count twice."""
+    return audit.extract_input_audit(*read_tables(spark, tables_dir, *SUBSCRIPTION_TABLES).values(), as_of)
+
+
 # --- streaming jobs ----------------------------------------------------------------
 
 def page_views_by_segment_stream(spark: SparkSession, tables_dir: str, start: dt.date = USAGE_START,
