@@ -3,9 +3,11 @@
 A shingle weighs its count times the mean inverse document frequency of its
 words. ``sampling`` turns the shingles of a document into a signature that
 agrees with another at the rate of their weighted Jaccard similarity. Texts
-that agree in a whole band of samples are compared by all their samples, then,
-if those leave a chance, exactly. Texts with a similarity of ``threshold`` or
-more are linked, and linked documents form a class.
+that agree in a whole band of samples meet. Those that meet any other take
+``MARKS`` further samples and keep two bits of each, which are compared where
+the texts meet, so that only likely pairs leave the join to be compared exactly.
+Texts with a similarity of ``threshold`` or more are linked, and linked
+documents form a class.
 
 Equal texts are collapsed first, so a text is compared once however many
 copies it has. Within a band, documents are compared with a few pivots, then
@@ -34,6 +36,9 @@ SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 BANDS, SAMPLES_PER_BAND = 25, 5
 WORD_SLOTS = 1 << 16
+MARK_ROUNDS = 4
+MARKS = MARK_ROUNDS * BANDS * SAMPLES_PER_BAND
+MARK_WORDS = -(-MARKS * 2 // 64)
 FIRST_PIVOTS, PIVOT_GROWTH = 4, 16
 
 
@@ -48,10 +53,10 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     known = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
     rarity = word_rarity(known)
     sketches = stored(known.select("doc_id", "text", F.md5("text").alias("text_key")).mapInArrow(
-        _sketch(rarity), "doc_id long, text_key string, bands array<long>, marks binary"), "sketches")
+        _sketch(rarity), "doc_id long, text_key string, bands array<long>"), "sketches")
     text_key = F.coalesce("text_key", F.col("doc_id").cast("string"))
     texts = stored(sketches.groupBy(text_key.alias("text_key")).agg(
-        F.min("doc_id").alias("node"), F.any_value("bands").alias("bands"), F.any_value("marks").alias("marks")), "texts")
+        F.min("doc_id").alias("node"), F.any_value("bands").alias("bands")), "texts")
     roots = _linked(known, texts, rarity, threshold)
     same_text = texts.join(roots, "node", "left").select("text_key", F.coalesce("root", "node").alias("root"))
     classes = sketches.select("doc_id", text_key.alias("text_key")).join(same_text, "text_key")
@@ -114,7 +119,7 @@ def _sketch(rarity: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator
         samples = sampler(BANDS * SAMPLES_PER_BAND)
         band = np.arange(BANDS, dtype=np.uint64)
         for batch in small(batches):
-            bands, marks = [], []
+            bands = []
             for terms, weights in _shingles(batch["text"], rarity):
                 if len(terms):
                     taken = samples.sample(terms, weights).reshape(BANDS, SAMPLES_PER_BAND)
@@ -122,16 +127,47 @@ def _sketch(rarity: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator
                     for k in range(SAMPLES_PER_BAND):
                         together = mix(together ^ taken[:, k])
                     bands.append(together.view(np.int64))
-                    marks.append((taken >> np.uint64(48)).astype(np.uint16).tobytes())
                 else:
                     bands.append(None)
-                    marks.append(None)
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["text_key"], pa.array(bands, pa.list_(pa.int64())), pa.array(marks, pa.binary())],
-                ["doc_id", "text_key", "bands", "marks"])
+                [batch["doc_id"], batch["text_key"], pa.array(bands, pa.list_(pa.int64()))], ["doc_id", "text_key", "bands"])
     return sketch
 
 
+def _marked(rarity: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Two bits of each of ``MARKS`` samples, as ``MARK_WORDS`` numbers.
+
+    Each round renames the terms, so that they reach other draws of the same table.
+    """
+    def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        samples = sampler(BANDS * SAMPLES_PER_BAND)
+        for batch in small(batches):
+            marks = np.zeros((len(batch), MARK_WORDS * 8), np.uint8)
+            for k, (terms, weights) in enumerate(_shingles(batch["text"], rarity)):
+                taken = []
+                for turn in range(1, MARK_ROUNDS + 1):
+                    renamed = mix(terms ^ np.uint64(turn))
+                    order = renamed.argsort()
+                    taken.append(samples.sample(renamed[order], weights[order]))
+                bits = (np.concatenate(taken)[:, None] >> np.array([62, 63], np.uint64)).astype(np.uint8) & 1
+                packed = np.packbits(bits.ravel())
+                marks[k, :len(packed)] = packed
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], pa.array(list(marks.view(np.int64)), pa.list_(pa.int64()))], ["node", "marks"])
+    return marked
+
+
+def _likely(threshold: float) -> Column:
+    """Whether few enough marks differ: a pair at the threshold misses this by three standard deviations."""
+    differing = (1 - threshold) * 3 / 4  # different samples share their two bits in one of four cases
+    most = MARKS * differing + 3 * (MARKS * differing * (1 - differing)) ** 0.5
+    found = F.lit(0)
+    for k in range(MARK_WORDS):
+        changed = F.get("marks_a", F.lit(k)).bitwiseXOR(F.get("marks_b", F.lit(k)))
+        found += F.bit_count(changed.bitwiseOR(F.shiftrightunsigned(changed, 1)).bitwiseAND(F.lit(0x5555555555555555)))
+    return found <= most
+
+
 def _vectors(rarity: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small(batches):
@@ -164,18 +200,6 @@ def _similar(threshold: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
     return similar
 
 
-def _likely(threshold: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Pairs whose samples agree often enough: a pair at the threshold misses this by four standard deviations."""
-    size = BANDS * SAMPLES_PER_BAND
-    least = size * threshold - 4 * (size * threshold * (1 - threshold)) ** 0.5
-
-    def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            a, b = (np.frombuffer(b"".join(batch[f"marks_{side}"].to_pylist()), np.uint16).reshape(-1, size) for side in "ab")
-            yield batch.select(_PAIR).filter(pa.array((a == b).sum(1) >= least))
-    return likely
-
-
 _PAIR = ["node_a", "node_b", "root_a", "root_b"]
 
 
@@ -188,33 +212,36 @@ def _linked(docs: DataFrame, texts: DataFrame, rarity: np.ndarray, threshold: fl
     place = F.row_number().over(W.partitionBy("band").orderBy(F.desc("met"), "node"))
     first = stored(members.where(F.col("members") > FIRST_PIVOTS).join(central, "node").withColumn("place", place).where(
         F.col("place") <= FIRST_PIVOTS).select("band", "node", (-F.col("place")).cast("double").alias("rank")), "first-pivots")
-    roots = stored(central.select("node", F.col("node").alias("root")), "roots")
+    roots = stored(_texts_of(docs, central).mapInArrow(_marked(rarity), "node long, marks array<long>").withColumn(
+        "root", F.col("node")), "roots")
     largest = members.agg(F.max("members")).first()[0] or 0
     lowest, highest = 0, 0
     while lowest < largest:
         placed = members.join(roots, "node")
         pivot = (placed.where((F.col("rank") >= lowest) & (F.col("rank") < highest)) if highest else first.join(roots, "node")).select(
-            "band", F.col("node").alias("node_b"), F.col("root").alias("root_b"), F.col("rank").alias("rank_b"))
-        pairs = placed.withColumnsRenamed({"node": "node_a", "root": "root_a"}).join(pivot, "band").where(
-            "root_a != root_b and (rank_b < rank or (rank_b = rank and node_b < node_a))").select(*_PAIR).distinct()
-        links = _compared(pairs, docs, texts, rarity, threshold)
+            "band", F.col("node").alias("node_b"), F.col("root").alias("root_b"), F.col("marks").alias("marks_b"), F.col("rank").alias("rank_b"))
+        pairs = placed.withColumnsRenamed({"node": "node_a", "root": "root_a", "marks": "marks_a"}).join(pivot, "band").where(
+            "root_a != root_b and (rank_b < rank or (rank_b = rank and node_b < node_a))").where(_likely(threshold)).select(*_PAIR).distinct()
+        links = _compared(pairs, docs, rarity, threshold)
         if not links.isEmpty():
             merged = components(links).toDF("root", "merged")
             roots = stored(roots.join(merged, "root", "left").select(
-                "node", F.coalesce("merged", "root").alias("root")), "roots")
+                "node", "marks", F.coalesce("merged", "root").alias("root")), "roots")
         lowest, highest = highest, highest * PIVOT_GROWTH or FIRST_PIVOTS
     discard(members, first)
     return roots
 
 
-def _compared(pairs: DataFrame, docs: DataFrame, texts: DataFrame, rarity: np.ndarray, threshold: float) -> DataFrame:
+def _texts_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` of the documents in ``nodes``, each once."""
+    return docs.join(nodes, docs["doc_id"] == nodes["node"], "left_semi").dropDuplicates(["doc_id"]).select("doc_id", "text")
+
+
+def _compared(pairs: DataFrame, docs: DataFrame, rarity: np.ndarray, threshold: float) -> DataFrame:
     """The classes ``root_a``, ``root_b`` of the pairs that are similar."""
-    for side in "ab":
-        pairs = pairs.join(texts.select(F.col("node").alias(f"node_{side}"), F.col("marks").alias(f"marks_{side}")), f"node_{side}")
-    pairs = stored(pairs.mapInArrow(_likely(threshold), ", ".join(f"{name} long" for name in _PAIR)), "likely")
+    pairs = stored(pairs, "likely")
     nodes = pairs.select(F.explode(F.array("node_a", "node_b")).alias("node")).distinct()
-    vectors = stored(docs.join(nodes, docs["doc_id"] == nodes["node"], "left_semi").dropDuplicates(["doc_id"]).select("doc_id", "text").mapInArrow(
-        _vectors(rarity), "node long, terms binary, weights binary"), "vectors")
+    vectors = stored(_texts_of(docs, nodes).mapInArrow(_vectors(rarity), "node long, terms binary, weights binary"), "vectors")
     both = pairs
     for side in "ab":
         both = both.join(vectors.toDF(f"node_{side}", f"terms_{side}", f"weights_{side}"), f"node_{side}")
