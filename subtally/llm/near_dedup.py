@@ -212,26 +212,37 @@ def _linked(docs: DataFrame, texts: DataFrame, rarity: np.ndarray, threshold: fl
     place = F.row_number().over(W.partitionBy("band").orderBy(F.desc("met"), "node"))
     first = stored(members.where(F.col("members") > FIRST_PIVOTS).join(central, "node").withColumn("place", place).where(
         F.col("place") <= FIRST_PIVOTS).select("band", "node", (-F.col("place")).cast("double").alias("rank")), "first-pivots")
-    roots = stored(_texts_of(docs, central).mapInArrow(_marked(rarity), "node long, marks array<long>").withColumn(
-        "root", F.col("node")), "roots")
+    roots = stored(_texts_of(docs, central).mapInArrow(_marked(rarity), "node long, marks array<long>").join(
+        texts.select("node", "bands"), "node").withColumn("root", F.col("node")), "roots")
     largest = members.agg(F.max("members")).first()[0] or 0
     lowest, highest = 0, 0
     while lowest < largest:
         placed = members.join(roots, "node")
         pivot = (placed.where((F.col("rank") >= lowest) & (F.col("rank") < highest)) if highest else first.join(roots, "node")).select(
-            "band", F.col("node").alias("node_b"), F.col("root").alias("root_b"), F.col("marks").alias("marks_b"), F.col("rank").alias("rank_b"))
-        pairs = placed.withColumnsRenamed({"node": "node_a", "root": "root_a", "marks": "marks_a"}).join(pivot, "band").where(
-            "root_a != root_b and (rank_b < rank or (rank_b = rank and node_b < node_a))").where(_likely(threshold)).select(*_PAIR).distinct()
+            "band", F.col("node").alias("node_b"), F.col("root").alias("root_b"), F.col("marks").alias("marks_b"),
+            F.col("bands").alias("bands_b"), F.col("rank").alias("rank_b"))
+        pairs = placed.withColumnsRenamed({"node": "node_a", "root": "root_a", "marks": "marks_a", "bands": "bands_a"}).join(pivot, "band").where(
+            "root_a != root_b and (rank_b < rank or (rank_b = rank and node_b < node_a))").where(
+                _likely(threshold) & (_first_met() if highest else F.lit(True))).select(*_PAIR).distinct()
         links = _compared(pairs, docs, rarity, threshold)
         if not links.isEmpty():
             merged = components(links).toDF("root", "merged")
             roots = stored(roots.join(merged, "root", "left").select(
-                "node", "marks", F.coalesce("merged", "root").alias("root")), "roots")
+                "node", "marks", "bands", F.coalesce("merged", "root").alias("root")), "roots")
         lowest, highest = highest, highest * PIVOT_GROWTH or FIRST_PIVOTS
     discard(members, first)
     return roots
 
 
+def _first_met() -> Column:
+    """Whether a pair's band is the first that the two texts share, so that later rounds join a pair once."""
+    shared = [F.get("bands_a", F.lit(k)) == F.get("bands_b", F.lit(k)) for k in range(BANDS)]
+    first = F.lit(None).cast("long")
+    for k in reversed(range(BANDS)):
+        first = F.when(shared[k], F.get("bands_a", F.lit(k))).otherwise(first)
+    return first == F.col("band")
+
+
 def _texts_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     """``doc_id`` and ``text`` of the documents in ``nodes``, each once."""
     return docs.join(nodes, docs["doc_id"] == nodes["node"], "left_semi").dropDuplicates(["doc_id"]).select("doc_id", "text")
