@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from subtally.llm import (decontaminate, fingerprints, hashing, jobs, language, line_dedup, near_dedup, packing, quality,
-                          token_records, toxicity, warc)
+                          storage, token_records, toxicity, warc)
 from subtally.llm.tokens import TextEncoder
 
 ODD = [None, "", " ", "\n\n", "One", "...", "a  b\t c", "it's\xa0odd 　", "x" * 30_000]
@@ -228,6 +228,23 @@ def test_line_dedup_removes_equal_lines_of_any_length(spark):
     assert [(row["text"], row["lines_removed"]) for row in got] == [(texts[0], 0), ("\n \nRead more here", 2), ("", 1)]
 
 
+def test_line_dedup_stores_less_than_the_texts(spark, monkeypatch):
+    draw, sizes = random.Random(17), []
+
+    def stored(df, name):
+        table = storage.stored(df, name)
+        sizes.append(sum(os.path.getsize(os.path.join(table.stored_path, file)) for file in os.listdir(table.stored_path)))
+        return table
+
+    monkeypatch.setattr(line_dedup, "stored", stored)
+    lines = [[f"{draw.getrandbits(32):08x}" for _ in range(size)] for size in [60] * 2000 + [100, 66]]  # made-up words
+    lines += [["changed", *lines[-2][5:]], lines[-1][:60]]
+    texts = [" ".join(words) for words in lines]
+    got = line_dedup.dedup_lines(table(spark, texts)).where("lines_removed > 0")
+    assert sorted(row["doc_id"] for row in got.collect()) == [2002, 2003]
+    assert max(sizes) < sum(map(len, texts)) / 2
+
+
 def test_near_duplicates(spark):
     base = prose(9, 200).split()
     near = [" ".join(base[:k] + ["other"] + base[k + 1:]) for k in (20, 90, 150)]
