@@ -245,6 +245,27 @@ def test_line_dedup_stores_less_than_the_texts(spark, monkeypatch):
     assert max(sizes) < sum(map(len, texts)) / 2
 
 
+def test_line_dedup_compares_few_pairs_of_many_near_copies(spark, monkeypatch):
+    draw, rows = random.Random(23), []
+
+    def stored(df, name):
+        table = storage.stored(df, name)
+        rows.append(table.count())
+        return table
+
+    monkeypatch.setattr(line_dedup, "stored", stored)
+    base = [f"word{k}" for k in range(40)]
+    copies = []
+    for k in range(150):  # made up: each is similar to the base, but hardly any to each other
+        copies.append(list(base))
+        for at in draw.sample(range(40), 3):
+            copies[-1][at] = f"other{k}at{at}"
+    texts = [" ".join(words) for words in [copies[0], base, base, *copies[1:]]]
+    got = line_dedup.dedup_lines(table(spark, texts)).where("lines_removed = 0")
+    assert [row["doc_id"] for row in got.collect()] == [0]
+    assert max(rows) <= 2 * len(texts)
+
+
 def test_near_duplicates(spark):
     base = prose(9, 200).split()
     near = [" ".join(base[:k] + ["other"] + base[k + 1:]) for k in (20, 90, 150)]
