@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import hashlib
 import os
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -82,14 +81,8 @@ def write_token_records(spark: SparkSession, tables_dir: str, tokenizer_dir: str
     """Write all documents as token records and sum up what is read back."""
     path = fresh_dir(spark, "token-records")
     token_records.write_documents(read_table(spark, tables_dir, "documents"), path, _tokenizer(BYTE_TOKENIZER, tokenizer_dir), end_id=0)
-
-    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch["ids"].to_pylist()
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["start"], pa.array([len(x) // 4 for x in ids], pa.int64()),
-                 pa.array([zlib.crc32(x) for x in ids], pa.int64())], ["doc_id", "start", "n_tokens", "ids_crc32"])
-    return token_records.read_documents(spark, path).mapInArrow(summed, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return token_records.read_documents(spark, path).select(
+        "doc_id", "start", F.expr("length(ids) div 4").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
 
 
 def quality_weights(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -284,6 +284,16 @@ def test_components_of_a_chain(spark):
     assert dict(near_dedup.components(chain).collect()) == {**{k: 0 for k in range(1, 21)}, 31: 30}
 
 
+def test_token_records_are_summed_up_by_the_worker_that_reads_them(spark, sf0001, capsys):
+    got = jobs.write_token_records(spark, sf0001, os.path.dirname(tokenizer(jobs.BYTE_TOKENIZER)))
+    got.explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1  # a second one would start more Python workers
+    first = storage.read_table(spark, sf0001, "documents").orderBy("doc_id").first()
+    whole = Tokenizer.from_file(tokenizer(jobs.BYTE_TOKENIZER))
+    ids = np.array([*whole.encode(first["text"] or "", add_special_tokens=False).ids, 0], "<u4")
+    assert tuple(got.orderBy("start").first()) == (first["doc_id"], 0, len(ids), zlib.crc32(ids.tobytes()))
+
+
 def test_token_records_round_trip(spark, scratch):
     texts = [*ODD, prose(12, 100)]
     path = os.path.join(scratch, "records")
