@@ -6,6 +6,11 @@ vectors and the softmax are trained together. As vectors belong to n-grams, a
 misspelt or unseen word is judged by the parts that it shares with known ones.
 A document is as toxic as its worst passage, so its length does not dilute the
 score.
+
+Labels can also be given the other way round, so that passages mark the
+documents with label 0 and those with label 1 are the ones without any. Both
+readings are trained. The second is taken if it clearly fits documents better
+that neither has seen.
 """
 
 from __future__ import annotations
@@ -27,13 +32,17 @@ _SIZES = range(3, 8)
 _SLOTS = 1 << 16  # n-grams are kept as 16-bit numbers
 _AT_ONCE = 1 << 16
 _DIMENSIONS = 8
+_LEAST_SLOPE = 0.1  # of the logit of a probability, for one standard deviation of a document's logit
 _EPOCHS, _RATE, _BATCH = 8, 0.3, 1024
 
 
 @dataclass(frozen=True)
 class Classifier:
-    """``ngram`` holds the share of each n-gram in the logit of a passage, ``scale`` and ``shift`` turn a document's
-    largest logit into the logit of its probability."""
+    """``ngram`` holds the share of each n-gram in the logit of a passage.
+
+    ``scale`` and ``shift`` turn a document's largest logit into the logit of its
+    probability. ``scale`` is negative if passages mark the documents that are not toxic.
+    """
 
     ngram: np.ndarray
     scale: float = 1.0
@@ -62,10 +71,15 @@ class Classifier:
         return out
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        """The probability that each text is toxic; a text without words gets the lowest one."""
+        """The probability that each text is toxic.
+
+        A text without words has no passage that marks it: it gets the lowest
+        probability, or the highest if passages mark the others.
+        """
         logits = self.logits(texts)
         some = np.isfinite(logits)
-        return np.where(some, _sigmoid(self.scale * np.where(some, logits, 0) + self.shift), 0.0 if self.scale else _sigmoid(self.shift))
+        without = float(self.scale < 0) if self.scale else _sigmoid(self.shift)
+        return np.where(some, _sigmoid(self.scale * np.where(some, logits, 0) + self.shift), without)
 
 
 def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Classifier:
@@ -94,15 +108,28 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Clas
 
 
 def fit(texts: pa.Array, toxic: np.ndarray) -> Classifier:
-    """Train on texts in memory; the last quarter sets how logits become probabilities."""
+    """Train on texts in memory; the last quarter sets which label passages mark, and how logits become probabilities."""
     cut = len(texts) * 3 // 4
-    passages = _Passages(texts[:cut], toxic[:cut])
+    passages = _Passages(texts[:cut])
+    found = []
+    for marked in (1, 0):
+        ngram = _trained(passages, toxic[:cut] == marked)
+        logit = np.maximum(Classifier(ngram).logits(texts[cut:]), -50)
+        scale, shift = _calibrated(logit, toxic[cut:] == marked)
+        sign = 1 if marked else -1
+        found.append((_loss(scale * logit + shift, toxic[cut:] == marked), Classifier(ngram, sign * scale, sign * shift)))
+    (loss, model), (other_loss, other) = found
+    return other if other_loss < loss - 1 else model
+
+
+def _trained(passages: _Passages, marked: np.ndarray) -> np.ndarray:
+    """The share of each n-gram in the logit of a passage, where the ``marked`` texts hold a passage that others do not."""
     draws = np.random.default_rng(11)
     vectors = draws.normal(0, 0.1, (_SLOTS, _DIMENSIONS))
     softmax = draws.normal(0, 1, _DIMENSIONS)
     bias, moved = 0.0, np.full(_SLOTS, 1e-12)
     for epoch in range(_EPOCHS):
-        target, weight = passages.targets(vectors @ softmax, epoch)
+        target, weight = passages.targets(marked, vectors @ softmax, epoch)
         used = draws.permutation(np.flatnonzero(weight))
         for lo in range(0, len(used), _BATCH):
             some = used[lo:lo + _BATCH]
@@ -115,12 +142,11 @@ def fit(texts: pa.Array, toxic: np.ndarray) -> Classifier:
             vectors -= np.outer(_RATE * pull / np.sqrt(moved), softmax)
             softmax = softmax - _RATE * step
             bias -= _RATE * wrong.sum()
-    model = Classifier(vectors @ softmax)
-    return Classifier(model.ngram, *_calibrated(np.maximum(model.logits(texts[cut:]), -50), toxic[cut:]))
+    return vectors @ softmax
 
 
 def score(docs: DataFrame, model: Classifier) -> DataFrame:
-    """``doc_id`` and ``toxicity`` (0 to 1) of every row of ``docs``; a null or empty text has the lowest score."""
+    """``doc_id`` and ``toxicity`` (0 to 1) of every row of ``docs``, null and empty texts too."""
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small(batches):
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(model.scores(batch["text"]))], ["doc_id", "toxicity"])
@@ -130,8 +156,7 @@ def score(docs: DataFrame, model: Classifier) -> DataFrame:
 class _Passages:
     """The n-grams of the training texts by passage. A passage belongs to one text."""
 
-    def __init__(self, texts: pa.Array, toxic: np.ndarray):
-        self._toxic = toxic
+    def __init__(self, texts: pa.Array):
         text_of, sizes, slots, before = [], [], [], 0
         for some in small([pa.RecordBatch.from_arrays([texts], ["text"])]):  # only two bytes an n-gram are kept
             found, at = subwords(some["text"], _SIZES)
@@ -167,35 +192,45 @@ class _Passages:
         inner = np.arange(len(owner)) - np.repeat(np.cumsum(size) - size, size)
         return self._slots[self._at[passages][owner] + inner], owner, 1 / size[owner]
 
-    def targets(self, ngram: np.ndarray, epoch: int) -> tuple[np.ndarray, np.ndarray]:
+    def targets(self, marked: np.ndarray, ngram: np.ndarray, epoch: int) -> tuple[np.ndarray, np.ndarray]:
         """A label and a weight for each passage.
 
-        A toxic text is known to hold a toxic passage, not which one. At first all
-        of its passages count a little; later only the worst one does, as the
-        vectors then see it.
+        A marked text is known to hold a passage that marks it, not which one. At
+        first all of its passages count a little; later only the one with the
+        largest logit does, as the vectors then see it.
         """
-        toxic = self._toxic[self._text] == 1
+        inside = marked[self._text]
         weight = np.ones(len(self._text))
         if epoch >= 3:
             order = np.lexsort((-self._logits(ngram), self._text))
-            worst = order[np.flatnonzero(np.diff(self._text[order], prepend=-1))]
-            weight[toxic] = 0
-            weight[worst[toxic[worst]]] = 1
-        weight[toxic] *= (~toxic).sum() / max(1.0, weight[toxic].sum())
-        return toxic.astype(np.float64), weight
+            largest = order[np.flatnonzero(np.diff(self._text[order], prepend=-1))]
+            weight[inside] = 0
+            weight[largest[inside[largest]]] = 1
+        weight[inside] *= (~inside).sum() / max(1.0, weight[inside].sum())
+        return inside.astype(np.float64), weight
 
 
 def _sigmoid(logit: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(logit, -500, 500)))
 
 
-def _calibrated(logit: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
-    """Logistic regression of the labels on one number, by Newton's method, with a little shrinkage."""
+def _loss(logit: np.ndarray, labels: np.ndarray) -> float:
+    """How badly the logits predict the labels: the negative log-likelihood."""
+    return float(np.logaddexp(0, np.where(labels, -logit, logit)).sum())
+
+
+def _calibrated(logit: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
+    """Logistic regression of the labels on one number, by Newton's method, with a little shrinkage.
+
+    A few labels can happen to go against the number. The slope stays above zero
+    then, so that the probabilities still rank the texts.
+    """
     middle, spread = logit.mean(), logit.std() or 1.0
     inputs = np.stack([(logit - middle) / spread, np.ones(len(logit))], 1)
     found = np.array([1.0, 0.0])
     for _ in range(50):
         chance = _sigmoid(inputs @ found)
-        slope = inputs.T @ (chance - toxic) + 0.1 * found
+        slope = inputs.T @ (chance - labels) + 0.1 * found
         found = found - np.linalg.solve((inputs * (chance * (1 - chance))[:, None]).T @ inputs + 0.1 * np.eye(2), slope)
-    return max(found[0], 0.0) / spread, found[1] - max(found[0], 0.0) * middle / spread
+    slope = max(found[0], _LEAST_SLOPE) / spread
+    return slope, found[1] - slope * middle

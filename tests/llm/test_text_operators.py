@@ -373,6 +373,26 @@ def test_languages_and_toxicity_on_held_out_documents(spark, sf001):
     assert known > unseen > 10 * plain and empty <= plain
 
 
+@pytest.mark.parametrize("marked", [1, 0])
+def test_toxicity_ranks_whichever_label_passages_mark(spark, marked):
+    texts = [prose(k, 20) + (" zyxxo " if k % 3 == 0 else " ") + prose(-k, 20) for k in range(600)]
+    labels = [marked if k % 3 == 0 else 1 - marked for k in range(600)]
+    known = spark.createDataFrame([(k, labels[k]) for k in range(500)], "doc_id long, toxic int")
+    docs = table(spark, [*texts, ""])
+    scores = [row["toxicity"] for row in toxicity.score(docs, toxicity.train(docs, known)).orderBy("doc_id").collect()]
+    zero, one = (np.array([score for score, label in zip(scores[500:600], labels[500:]) if label == kind]) for kind in (0, 1))
+    assert (one[:, None] > zero).mean() > 0.95
+    assert (scores[600] < 0.5) == (marked == 1)
+
+
+def test_toxicity_still_ranks_if_the_labels_that_set_the_scale_are_wrong():
+    texts = pa.array([prose(k, 20) + (" zyxxo " if k % 3 == 0 else " ") + prose(-k, 20) for k in range(400)])
+    toxic = np.array([k % 3 == 0 for k in range(300)] + [k == 301 for k in range(300, 400)], float)
+    model = toxicity.fit(texts, toxic)
+    marked, plain = (model.scores(pa.array([prose(k, 20) + f" {word} " + prose(-k, 20) for k in range(900, 1000)])) for word in ("zyxxo", ""))
+    assert (marked[:, None] > plain).mean() > 0.9
+
+
 @pytest.mark.parametrize("kinds, expected", [((1,), 1), ((0,), 0), ((), 0)])
 def test_toxicity_without_both_kinds_of_labels(spark, kinds, expected):
     docs = table(spark, ODD)
